@@ -19,4 +19,4 @@ def grouped_integer(value: Column) -> Column:
 
 def percent_text(value: Column) -> Column:
     """A decimal already rounded to two places, with a percent sign: ``27.35%``."""
-    return F.format_string("%.2f%%", value)
+    return F.concat(value.cast("string"), F.lit("%"))

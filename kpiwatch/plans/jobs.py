@@ -1,22 +1,45 @@
 """Runnable jobs over a folder of extracts.
 
 Each function takes a session and the folder holding the extracts
-(``<root>/<table>.parquet``) and returns the job's result as a lazy
-DataFrame.  Jobs that write (loads, monitoring runs, triage) put their
-tables in a new folder under the session's checkpoint root and return what
-they read back.
+(``<root>/<table>.parquet``) and returns the job's result as a DataFrame.
+Jobs that write (loads, monitoring runs, triage, streams) keep their tables
+in a new warehouse folder under the session's checkpoint root, seeded from
+the extracts where the job changes an existing table, and return what they
+read back from it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiwatch.config import DetectionConfig
-from kpiwatch.operators import attribution, detection
-from kpiwatch.sources.tables import Tables
+from kpiwatch.operators import attribution, detection, drivers, pricing, quality, reports, triage
+from kpiwatch.plans import dashboard, loads, monitoring, views
+from kpiwatch.schemas import ANOMALY_LOG, ROOT_CAUSE_DRIVERS
+from kpiwatch.sources.tables import Tables, table_path
+from kpiwatch.sources.warehouse import Warehouse, run_folder
+from kpiwatch.streaming import ingest as streaming
 
-# The last business date of the warehouse extracts the reports default to.
+# The last business date of the extracts; reports measured "up to today"
+# default to it so that results do not depend on the wall clock.
 DEFAULT_AS_OF = "2024-12-31"
+DEFAULT_START = "2023-01-01"
+
+
+def _now_after(as_of: str) -> dt.datetime:
+    """The detection time of a run for ``as_of``: midnight after it."""
+    return dt.datetime.combine(dt.date.fromisoformat(as_of) + dt.timedelta(days=1), dt.time())
+
+
+def _warehouse(spark: SparkSession, purpose: str, seed: Tables | None = None, tables=()) -> Warehouse:
+    """A new warehouse folder, with ``tables`` copied in from the extracts."""
+    wh = Warehouse(spark, run_folder(spark, purpose))
+    for name in tables:
+        wh.replace(name, seed(name))
+    return wh
 
 
 # -- detection --------------------------------------------------------------
@@ -38,12 +61,12 @@ def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def _root_causes(spark: SparkSession, root: str, baseline: str) -> DataFrame:
     t = Tables(spark, root)
+    config = DetectionConfig()
     facts = t.facts
     daily = detection.daily_kpi_totals(facts)
-    scored = detection.rolling_baseline(daily, DetectionConfig())
-    anomalies = detection.flag(scored, DetectionConfig().threshold)
+    anomalies = detection.flag(detection.rolling_baseline(daily, config), config.threshold)
     return attribution.find_root_causes(
-        facts, daily, anomalies, t.stores, t.products, t.regions, baseline=baseline
+        facts, daily, anomalies, t.stores, t.products, t.regions, config, baseline=baseline
     )
 
 
@@ -53,3 +76,352 @@ def find_root_causes(spark: SparkSession, root: str) -> DataFrame:
 
 def find_root_causes_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     return _root_causes(spark, root, "mean")
+
+
+# -- anomaly log and drivers ------------------------------------------------
+def kpi_trend_with_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dashboard.kpi_trend_with_anomalies(t.facts, t.anomaly_log)
+
+
+def headline_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.headline_drivers(Tables(spark, root).drivers)
+
+
+def root_cause_text(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.root_cause_text(Tables(spark, root).drivers)
+
+
+def primary_driver(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.primary_driver(Tables(spark, root).drivers)
+
+
+def driver_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.driver_breakdown(Tables(spark, root).drivers)
+
+
+def anomaly_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dashboard.anomaly_dashboard(t.anomaly_log, t.drivers)
+
+
+def anomaly_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return drivers.anomaly_drilldown(t.anomaly_log, t.drivers)
+
+
+def recent_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dashboard.recent_anomalies(t.anomaly_log, t.drivers, DEFAULT_AS_OF, 30)
+
+
+def recent_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
+    # Noon on the last business date: the boundary date 30 days back is excluded.
+    return dashboard.recent_anomaly_log(Tables(spark, root).anomaly_log, f"{DEFAULT_AS_OF} 12:00:00", 30)
+
+
+def slice_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.slice_anomalies(Tables(spark, root).anomaly_log)
+
+
+def anomaly_trends(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.anomaly_trends(Tables(spark, root).anomaly_log)
+
+
+def anomalies_by_severity(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.anomalies_by_severity(Tables(spark, root).anomaly_log)
+
+
+def anomalies_by_kpi(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.anomalies_by_kpi(Tables(spark, root).anomaly_log)
+
+
+def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return dashboard.kpi_cards(t.facts, t.anomaly_log, DEFAULT_START, DEFAULT_AS_OF)
+
+
+# -- loads ------------------------------------------------------------------
+def refresh_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "refresh_dimensions")
+    return loads.refresh_dimensions(wh, t.regions, t.stores, t.products)
+
+
+def dimension_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loads.dimension_rejects(t.regions, t.stores, t.products)
+
+
+def ingest_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "ingest_facts")
+    return loads.ingest_facts(wh, t.facts, t.regions, t.stores, t.products)
+
+
+def fact_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loads.fact_rejects(t.facts, t.regions, t.stores, t.products)
+
+
+def load_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "load_price_changes")
+    return loads.load_price_changes(wh, t.price_changes, t.products)
+
+
+def _feed_glob(root: str) -> str:
+    # A file stream source needs a folder or a glob; the glob matches the
+    # landed feed whether it is one file or a folder of files.
+    return table_path(root, "fact_kpi_metrics") + "*"
+
+
+def stream_ingest_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "stream_ingest_facts")
+    q = streaming.stream_ingest_facts(
+        spark, _feed_glob(root), wh, f"{wh.root}/_checkpoint",
+        t.regions, t.stores, t.products,
+    )
+    q.awaitTermination()
+    return wh.read("fact_kpi_metrics").select(*loads.FACT_COLUMNS)
+
+
+def stream_daily_kpi_totals(spark: SparkSession, root: str) -> DataFrame:
+    wh = _warehouse(spark, "stream_daily_kpi_totals")
+    q = streaming.stream_daily_kpi_totals(
+        spark, _feed_glob(root), wh, f"{wh.root}/_checkpoint"
+    )
+    q.awaitTermination()
+    return streaming.current_daily_totals(wh)
+
+
+# -- monitoring and triage --------------------------------------------------
+def run_detection(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "run_detection", t, ("anomaly_log", "root_cause_drivers"))
+    out = monitoring.run_detection(
+        wh, t.facts, t.stores, t.products, t.regions, DEFAULT_AS_OF, _now_after(DEFAULT_AS_OF)
+    )
+    return out["anomalies"]
+
+
+def repair_missing_drivers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "repair_missing_drivers", t, ("anomaly_log", "root_cause_drivers"))
+    return monitoring.repair_missing_drivers(
+        wh, t.facts, t.stores, t.products, t.regions, now=_now_after(DEFAULT_AS_OF)
+    )
+
+
+def apply_status_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "apply_status_updates", t, ("anomaly_log",))
+    snapshot, changed = triage.apply_status_updates(wh.read("anomaly_log", ANOMALY_LOG), t.status_updates)
+    wh.replace("status_update_rejects", triage.status_update_rejects(wh.read("anomaly_log"), t.status_updates))
+    wh.replace("status_update_results", changed)
+    wh.replace("anomaly_log", snapshot)
+    return wh.read("status_update_results")
+
+
+def status_update_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return triage.status_update_rejects(t.anomaly_log, t.status_updates)
+
+
+def dedupe_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "dedupe_anomaly_log", t, ("anomaly_log", "root_cause_drivers"))
+    kept, kept_drivers = triage.dedupe_anomaly_log(
+        wh.read("anomaly_log", ANOMALY_LOG), wh.read("root_cause_drivers", ROOT_CAUSE_DRIVERS))
+    wh.replace("anomaly_log", kept)
+    wh.replace("root_cause_drivers", kept_drivers)
+    return wh.read("anomaly_log", ANOMALY_LOG)
+
+
+def purge_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Purges the anomalies triaged as false positives."""
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "purge_anomalies", t, ("anomaly_log", "root_cause_drivers"))
+    log = wh.read("anomaly_log", ANOMALY_LOG)
+    ids = log.where(F.col("status") == "false_positive").select("anomaly_id")
+    return monitoring_purge(wh, ids)
+
+
+def monitoring_purge(wh: Warehouse, ids: DataFrame) -> DataFrame:
+    """Delete ``ids`` from the warehouse log and drivers; report rows lost per table."""
+    log = wh.read("anomaly_log", ANOMALY_LOG)
+    drv = wh.read("root_cause_drivers", ROOT_CAUSE_DRIVERS)
+    before = {"anomaly_log": log, "root_cause_drivers": drv}
+    wh.replace("purge_ids", ids.select("anomaly_id").distinct())
+    kept_log, kept_drivers = triage.purge_anomalies(log, drv, wh.read("purge_ids"))
+    wh.replace("anomaly_log", kept_log)
+    wh.replace("root_cause_drivers", kept_drivers)
+    after = {"anomaly_log": wh.read("anomaly_log"), "root_cause_drivers": wh.read("root_cause_drivers")}
+    rows = None
+    for name in ("anomaly_log", "root_cause_drivers"):
+        b = before[name].agg(F.count(F.lit(1)).alias("rows_before"))
+        a = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
+        r = b.crossJoin(a).select(
+            F.lit(name).alias("table_name"), "rows_before",
+            (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after")
+        rows = r if rows is None else rows.unionByName(r)
+    return rows
+
+
+def register_reporting_views(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return views.register_reporting_views(t.facts, t.stores, t.products, t.regions, t.anomaly_log, t.drivers)
+
+
+# -- pricing ----------------------------------------------------------------
+def pricing_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.pricing_by_reason(Tables(spark, root).price_changes)
+
+
+def price_change_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_change_histogram(Tables(spark, root).price_changes)
+
+
+def latest_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pricing.latest_price_changes(t.price_changes, t.products)
+
+
+def most_repriced_products(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pricing.most_repriced_products(t.price_changes, t.products)
+
+
+# -- reporting --------------------------------------------------------------
+def daily_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_kpi_summary(Tables(spark, root).facts)
+
+
+def approx_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_daily_activity(Tables(spark, root).facts)
+
+
+def store_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.store_performance(t.facts, t.stores, t.regions)
+
+
+def product_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.product_performance(t.facts, t.products)
+
+
+def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.category_performance(t.facts, t.products)
+
+
+def regional_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.regional_performance(t.facts, t.stores, t.regions)
+
+
+def store_distribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.store_distribution(t.stores, t.regions)
+
+
+def product_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_distribution(Tables(spark, root).products)
+
+
+def latest_days(spark: SparkSession, root: str) -> DataFrame:
+    return reports.latest_days(Tables(spark, root).facts, 7)
+
+
+def recent_days_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recent_days_report(Tables(spark, root).facts, DEFAULT_AS_OF, 5)
+
+
+def top_stores(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.top_stores(t.facts, t.stores, t.regions, 5)
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.top_products(t.facts, t.products, 5)
+
+
+def latest_facts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.latest_facts(Tables(spark, root).facts, 5)
+
+
+def store_preview(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.store_preview(t.stores, t.regions, 10)
+
+
+def product_preview(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_preview(Tables(spark, root).products, 10)
+
+
+def region_list(spark: SparkSession, root: str) -> DataFrame:
+    return reports.region_list(Tables(spark, root).regions)
+
+
+def backfill_measures(spark: SparkSession, root: str) -> DataFrame:
+    return reports.backfill_measures(Tables(spark, root).facts, "100.00")
+
+
+# -- quality ----------------------------------------------------------------
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orphan_rows(t.regions, t.stores, t.products, t.facts, t.price_changes)
+
+
+def row_count_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    names = ("dim_regions", "dim_stores", "dim_products", "fact_kpi_metrics", "pricing_changes", "anomaly_log")
+    return quality.row_count_report({n: t(n) for n in names})
+
+
+def readiness_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    names = ("dim_regions", "dim_stores", "dim_products", "fact_kpi_metrics")
+    return quality.readiness_report({n: t(n) for n in names})
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.integrity_report(t.regions, t.stores, t.products, t.facts)
+
+
+def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fact_quality_report(Tables(spark, root).facts)
+
+
+def pricing_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.pricing_quality_report(t.price_changes, t.products)
+
+
+def view_health_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.view_health_report({
+        "daily_kpi_summary": reports.daily_kpi_summary(t.facts),
+        "store_performance": reports.store_performance(t.facts, t.stores, t.regions),
+        "product_performance": reports.product_performance(t.facts, t.products),
+    })
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    names = ("dim_regions", "dim_stores", "dim_products", "fact_kpi_metrics", "pricing_changes",
+             "anomaly_log", "root_cause_drivers")
+    return quality.constraint_violations({n: t(n) for n in names})
+
+
+def date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.date_coverage({
+        "fact_kpi_metrics.metric_date": (t.facts, "metric_date"),
+        "pricing_changes.change_date": (t.price_changes, "change_date"),
+        "anomaly_log.metric_date": (t.anomaly_log, "metric_date"),
+    })

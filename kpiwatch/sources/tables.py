@@ -62,3 +62,14 @@ class Tables:
     @property
     def status_updates(self) -> DataFrame:
         return self("status_updates")
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Shape ``df`` to ``schema``: its columns in order and type, missing ones null."""
+    from pyspark.sql import functions as F
+
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name) if field.name in df.columns else F.lit(None)
+        cols.append(c.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
