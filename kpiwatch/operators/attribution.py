@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType
 
 from kpiwatch.config import KPI_TYPES, DetectionConfig
+from kpiwatch.functions.sql import DAILY_SERIES, SCORED_SERIES, UNIQUE_FACTS
 from kpiwatch.operators.facts import unique_facts
 
 TOTAL = DecimalType(25, 2)
@@ -204,3 +205,82 @@ def find_root_causes(facts: DataFrame, daily: DataFrame, anomalies: DataFrame,
     return root_cause_candidates(
         facts, daily, anomalies, stores, products, regions, config, baseline, assume_unique
     ).drop("impact_x", "total_x")
+
+
+# -- DuckDB statements of the results ----------------------------------------
+_ROOT_CAUSE_BASE = f"""
+WITH {UNIQUE_FACTS}, {DAILY_SERIES}, {SCORED_SERIES},
+anomalies AS (SELECT kpi_type, metric_date FROM scored WHERE abs(z_score) > 2.5),
+members AS (
+  SELECT metric_date, 'store' AS driver_type, store_id AS member_id, revenue, profit, margin FROM facts
+  UNION ALL SELECT metric_date, 'product', product_id, revenue, profit, margin FROM facts
+  UNION ALL SELECT metric_date, 'region', region_id, revenue, profit, margin FROM facts
+),
+fv AS (
+  SELECT a.kpi_type, a.metric_date AS d, m.driver_type, m.member_id,
+         CASE a.kpi_type WHEN 'revenue' THEN m.revenue WHEN 'profit' THEN m.profit ELSE m.margin END AS v,
+         m.metric_date = a.metric_date AS is_day
+  FROM anomalies a JOIN members m ON m.metric_date BETWEEN a.metric_date - 28 AND a.metric_date
+  WHERE m.member_id IS NOT NULL
+),
+per AS (
+  SELECT kpi_type, d, driver_type, member_id,
+         coalesce(sum(v) FILTER (WHERE NOT is_day), 0) AS normal_sum,
+         coalesce(sum(v) FILTER (WHERE is_day), 0) AS anomaly_value
+  FROM fv GROUP BY ALL
+),
+tot AS (
+  SELECT a.kpi_type, a.metric_date AS d,
+         coalesce(sum(s.value) FILTER (WHERE s.metric_date = a.metric_date), 0) AS day_total,
+         coalesce(sum(s.value) FILTER (WHERE s.metric_date < a.metric_date), 0) AS base_total,
+         count(*) FILTER (WHERE s.metric_date < a.metric_date) AS k,
+         count(*) FILTER (WHERE s.metric_date = a.metric_date) AS dn
+  FROM anomalies a JOIN series s
+    ON s.kpi_type = a.kpi_type AND s.metric_date BETWEEN a.metric_date - 28 AND a.metric_date
+  GROUP BY ALL
+),
+names AS (
+  SELECT 'store' AS driver_type, store_id AS member_id, store_name AS name FROM dim_stores
+  UNION ALL SELECT 'product', product_id, product_name FROM dim_products
+  UNION ALL SELECT 'region', region_id, region_name FROM dim_regions
+),
+c AS (
+  SELECT p.*, t.day_total, t.base_total, t.k, n.name
+  FROM per p JOIN tot t USING (kpi_type, d) JOIN names n USING (driver_type, member_id)
+  WHERE t.k > 0 AND t.dn > 0 AND n.name IS NOT NULL
+)"""
+
+FIND_ROOT_CAUSES_SQL = _ROOT_CAUSE_BASE + """,
+f AS (
+  SELECT *, anomaly_value - normal_sum AS impact,
+         CASE WHEN day_total - base_total = 0 THEN 0.0
+              ELSE CAST(anomaly_value - normal_sum AS DOUBLE) / CAST(day_total - base_total AS DOUBLE) * 100 END AS pct
+  FROM c
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY kpi_type, d, driver_type ORDER BY abs(pct) DESC, member_id) AS rk
+  FROM f WHERE abs(pct) >= 2.0
+)
+SELECT kpi_type, d AS metric_date, driver_type, member_id AS driver_entity_id, name AS driver_entity_name,
+       CAST(normal_sum AS DECIMAL(25,2)) AS normal_value, CAST(anomaly_value AS DECIMAL(25,2)) AS anomaly_value,
+       CAST(impact AS DECIMAL(25,2)) AS impact_value, pct AS contribution_percent, CAST(rk AS INTEGER) AS driver_rank
+FROM r WHERE rk <= 5
+"""
+
+FIND_ROOT_CAUSES_MEAN_BASELINE_SQL = _ROOT_CAUSE_BASE + """,
+f AS (
+  SELECT *, CAST(normal_sum AS DOUBLE) / k AS normal_value,
+         CAST(anomaly_value AS DOUBLE) - CAST(normal_sum AS DOUBLE) / k AS impact,
+         CAST(day_total AS DOUBLE) - CAST(base_total AS DOUBLE) / k AS total
+  FROM c
+),
+g AS (SELECT *, CASE WHEN total = 0 THEN 0.0 ELSE impact / total * 100 END AS pct FROM f),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY kpi_type, d, driver_type ORDER BY abs(pct) DESC, member_id) AS rk
+  FROM g WHERE abs(pct) >= 2.0
+)
+SELECT kpi_type, d AS metric_date, driver_type, member_id AS driver_entity_id, name AS driver_entity_name,
+       normal_value, CAST(anomaly_value AS DECIMAL(25,2)) AS anomaly_value, impact AS impact_value,
+       pct AS contribution_percent, CAST(rk AS INTEGER) AS driver_rank
+FROM r WHERE rk <= 5
+"""

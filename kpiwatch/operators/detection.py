@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType
 
 from kpiwatch.config import KPI_TYPES, SENSITIVITY_THRESHOLDS, SEVERITY_FLOORS, DetectionConfig
+from kpiwatch.functions.sql import DAILY_SERIES, SCORED_SERIES, SEVERITY, UNIQUE_FACTS
 from kpiwatch.operators.facts import unique_facts
 
 TOTAL = DecimalType(25, 2)
@@ -142,3 +143,35 @@ def sensitivity_sweep(facts: DataFrame, config: DetectionConfig = DetectionConfi
         "kpi_type",
         severity_of(F.col("abs_z")).alias("severity"),
     ).agg(F.count(F.lit(1)).alias("anomaly_count"))
+
+
+# -- DuckDB statements of the results ----------------------------------------
+
+DAILY_KPI_TOTALS_SQL = f"""
+WITH {UNIQUE_FACTS}, {DAILY_SERIES}
+SELECT kpi_type, metric_date, value FROM series
+"""
+
+ROLLING_BASELINE_SQL = f"""
+WITH {UNIQUE_FACTS}, {DAILY_SERIES}, {SCORED_SERIES}
+SELECT kpi_type, metric_date, value, CAST(n_obs AS INTEGER) AS n_obs, rolling_mean, rolling_std, z_score
+FROM scored
+"""
+
+DETECT_ANOMALIES_SQL = f"""
+WITH {UNIQUE_FACTS}, {DAILY_SERIES}, {SCORED_SERIES}
+SELECT kpi_type, metric_date, value AS actual_value, rolling_mean AS expected_value, rolling_std,
+       z_score, abs(z_score) AS anomaly_score,
+       CASE WHEN rolling_mean <> 0 THEN (CAST(value AS DOUBLE) - rolling_mean) / rolling_mean * 100 END
+         AS deviation_percent,
+       {SEVERITY} AS severity
+FROM scored WHERE abs(z_score) > 2.5
+"""
+
+SENSITIVITY_SWEEP_SQL = f"""
+WITH {UNIQUE_FACTS}, {DAILY_SERIES}, {SCORED_SERIES}
+SELECT l.sensitivity, s.kpi_type, {SEVERITY} AS severity, count(*) AS anomaly_count
+FROM scored s JOIN (VALUES ('low', 3.0), ('medium', 2.5), ('high', 2.0)) AS l(sensitivity, t)
+  ON abs(s.z_score) > l.t
+GROUP BY ALL
+"""

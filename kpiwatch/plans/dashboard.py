@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType
 
+from kpiwatch.functions.sql import DAILY_SERIES, UNIQUE_FACTS
 from kpiwatch.operators.detection import daily_kpi_totals
-from kpiwatch.operators.drivers import driver_summaries
+from kpiwatch.operators.drivers import PRIMARY_DRIVER_SQL, ROOT_CAUSE_TEXT_SQL, driver_summaries
 from kpiwatch.operators.facts import in_date_range, unique_facts
 
 DASHBOARD_COLUMNS = (
@@ -134,3 +135,84 @@ def kpi_trend_with_anomalies(facts: DataFrame, log: DataFrame, assume_unique: bo
         log_rows.alias("log_rows"),
         F.col("top.s").alias("top_severity"),
     )
+
+
+# -- DuckDB statements of the results ----------------------------------------
+_DASHBOARD_BODY = f"""
+summ AS (
+  SELECT t.anomaly_id, t.root_causes, p.primary_driver, p.primary_contribution
+  FROM ({ROOT_CAUSE_TEXT_SQL}) t JOIN ({PRIMARY_DRIVER_SQL}) p USING (anomaly_id)
+)"""
+
+ANOMALY_DASHBOARD_SQL = f"""
+WITH {_DASHBOARD_BODY}
+SELECT l.anomaly_id, l.detection_date, l.metric_date, l.kpi_type, l.severity, l.status, l.expected_value,
+       l.actual_value, l.deviation_percent, l.anomaly_score, l.assigned_to, l.narrative, l.resolved_date,
+       s.root_causes, s.primary_driver, s.primary_contribution
+FROM anomaly_log l LEFT JOIN summ s USING (anomaly_id)
+"""
+
+RECENT_ANOMALIES_SQL = f"""
+SELECT * FROM ({ANOMALY_DASHBOARD_SQL})
+WHERE metric_date >= DATE '2024-12-31' - 30
+ORDER BY metric_date DESC, severity DESC, anomaly_id ASC
+"""
+
+RECENT_ANOMALY_LOG_SQL = """
+SELECT anomaly_id, metric_date, kpi_type, severity, deviation_percent, actual_value, expected_value, anomaly_score
+FROM anomaly_log
+WHERE CAST(metric_date AS TIMESTAMP) >= TIMESTAMP '2024-12-31 12:00:00' - INTERVAL 30 DAY
+ORDER BY metric_date DESC, severity DESC, anomaly_id ASC
+"""
+
+SLICE_ANOMALIES_SQL = """
+SELECT anomaly_id, detection_date, metric_date, kpi_type, severity, status, anomaly_score, expected_value,
+       actual_value, deviation_percent
+FROM anomaly_log
+"""
+
+ANOMALY_TRENDS_SQL = """
+SELECT CAST(year(metric_date) AS INTEGER) AS year, CAST(month(metric_date) AS INTEGER) AS month,
+       kpi_type, severity, status, count(*) AS anomaly_count,
+       avg(abs(CAST(deviation_percent AS DOUBLE))) AS avg_deviation,
+       count(*) FILTER (WHERE status = 'resolved') AS resolved_count,
+       CAST(trunc(avg(date_diff('day', CAST(detection_date AS DATE), CAST(resolved_date AS DATE)))
+                  FILTER (WHERE status = 'resolved' AND resolved_date IS NOT NULL)) AS INTEGER)
+         AS avg_resolution_days
+FROM anomaly_log GROUP BY ALL
+"""
+
+ANOMALIES_BY_SEVERITY_SQL = """
+SELECT kpi_type, severity, count(*) AS anomaly_count FROM anomaly_log GROUP BY kpi_type, severity
+UNION ALL
+SELECT NULL, severity, count(*) FROM anomaly_log GROUP BY severity
+"""
+
+ANOMALIES_BY_KPI_SQL = """
+SELECT kpi_type, count(*) AS anomaly_count FROM anomaly_log GROUP BY kpi_type
+UNION ALL SELECT NULL, count(*) FROM anomaly_log
+"""
+
+KPI_CARDS_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT CAST(sum(revenue) AS DECIMAL(25,2)) AS total_revenue, CAST(sum(profit) AS DECIMAL(25,2)) AS total_profit,
+       avg(CAST(margin AS DOUBLE)) AS avg_margin,
+       (SELECT count(*) FROM anomaly_log WHERE metric_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31')
+         AS anomaly_count
+FROM facts WHERE metric_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+"""
+
+KPI_TREND_WITH_ANOMALIES_SQL = f"""
+WITH {UNIQUE_FACTS}, {DAILY_SERIES},
+marks AS (
+  SELECT kpi_type, metric_date, count(*) AS log_rows,
+         min(CASE severity WHEN 'critical' THEN 1 WHEN 'high' THEN 2 WHEN 'medium' THEN 3
+                           WHEN 'low' THEN 4 ELSE 5 END) AS r
+  FROM anomaly_log GROUP BY ALL
+)
+SELECT s.kpi_type, s.metric_date, s.value, coalesce(m.log_rows, 0) > 0 AS is_anomaly,
+       coalesce(m.log_rows, 0) AS log_rows,
+       CASE m.r WHEN 1 THEN 'critical' WHEN 2 THEN 'high' WHEN 3 THEN 'medium' WHEN 4 THEN 'low' END
+         AS top_severity
+FROM series s LEFT JOIN marks m USING (kpi_type, metric_date)
+"""
