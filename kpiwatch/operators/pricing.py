@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 from kpiwatch.functions.exact import div_half_up
+from kpiwatch.functions.sql import div_half_up as sql_div_half_up
 
 PERCENT = DecimalType(10, 2)
 
@@ -86,3 +87,43 @@ def most_repriced_products(changes: DataFrame, products: DataFrame, n: int = 5)
     return g.orderBy(
         F.col("change_count").desc(), F.col("product_name").asc_nulls_first(), F.col("category").asc_nulls_first()
     ).limit(n)
+
+
+# -- DuckDB statements of the results ----------------------------------------
+PCT_SQL = f"(CASE WHEN old_price > 0 THEN {sql_div_half_up('new_price - old_price', 'old_price', 2, 10)} END)"
+
+PRICING_BY_REASON_SQL = f"""
+SELECT change_reason, count(*) AS change_count, avg(CAST({PCT_SQL} AS DOUBLE)) AS avg_price_change,
+       min({PCT_SQL}) AS min_change, max({PCT_SQL}) AS max_change
+FROM pricing_changes GROUP BY change_reason ORDER BY change_count DESC, change_reason ASC NULLS LAST
+"""
+
+PRICE_CHANGE_HISTOGRAM_SQL = f"""
+WITH p AS (SELECT {PCT_SQL} AS pct FROM pricing_changes),
+b AS (
+  SELECT CASE WHEN pct < -20 THEN 1 WHEN pct < -10 THEN 2 WHEN pct < 0 THEN 3 WHEN pct = 0 THEN 4
+              WHEN pct < 10 THEN 5 WHEN pct < 20 THEN 6 ELSE 7 END AS band_order
+  FROM p WHERE pct IS NOT NULL
+)
+SELECT CAST(band_order AS INTEGER) AS band_order,
+       CASE band_order WHEN 1 THEN 'Large Decrease (< -20%)' WHEN 2 THEN 'Medium Decrease (-20% to -10%)'
+            WHEN 3 THEN 'Small Decrease (0% to -10%)' WHEN 4 THEN 'No Change (0%)'
+            WHEN 5 THEN 'Small Increase (0% to 10%)' WHEN 6 THEN 'Medium Increase (10% to 20%)'
+            ELSE 'Large Increase (> 20%)' END AS band,
+       count(*) AS change_count
+FROM b GROUP BY band_order ORDER BY band_order
+"""
+
+LATEST_PRICE_CHANGES_SQL = f"""
+SELECT c.change_id, p.product_name, p.category, c.change_date, c.old_price, c.new_price,
+       {PCT_SQL} AS price_change_percent, c.change_reason
+FROM pricing_changes c JOIN dim_products p ON p.product_id = c.product_id
+ORDER BY c.change_date DESC NULLS LAST, c.change_id DESC LIMIT 10
+"""
+
+MOST_REPRICED_PRODUCTS_SQL = f"""
+SELECT p.product_name, p.category, count(*) AS change_count, avg(CAST({PCT_SQL} AS DOUBLE)) AS avg_change
+FROM pricing_changes c JOIN dim_products p ON p.product_id = c.product_id
+GROUP BY p.product_name, p.category HAVING count(*) > 1
+ORDER BY change_count DESC, p.product_name ASC NULLS FIRST, p.category ASC NULLS FIRST LIMIT 5
+"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from kpiwatch.config import DRIVER_TYPES, KPI_TYPES, STATUSES
+from kpiwatch.functions.sql import UNIQUE_FACTS
 from kpiwatch.operators.facts import unique_facts
+from kpiwatch.operators.reports import DAILY_KPI_SUMMARY_SQL, PRODUCT_PERFORMANCE_SQL, STORE_PERFORMANCE_SQL
 from kpiwatch.schemas import KEYS, REQUIRED, TEXT_LIMITS
 
 SEVERITIES = ("critical", "high", "medium", "low")
@@ -236,3 +238,110 @@ def constraint_violations(tables: dict) -> DataFrame:
                                         F.lit("missing_reference").alias("rule"), F.lit(col).alias("column_name"),
                                         F.col("ref").cast(StringType()).alias("detail")))
     return _union(parts)
+
+
+# -- DuckDB statements of the results ----------------------------------------
+ROW_COUNT_REPORT_SQL = """
+SELECT 'dim_regions' AS table_name, count(*) AS row_count,
+       CASE WHEN count(*) = 5 THEN 'PASS' ELSE 'FAIL' END AS status FROM dim_regions
+UNION ALL SELECT 'dim_stores', count(*), CASE WHEN count(*) = 50 THEN 'PASS' ELSE 'FAIL' END FROM dim_stores
+UNION ALL SELECT 'dim_products', count(*), CASE WHEN count(*) = 100 THEN 'PASS' ELSE 'FAIL' END FROM dim_products
+UNION ALL SELECT 'fact_kpi_metrics', count(*), CASE WHEN count(*) >= 1000 THEN 'PASS' ELSE 'FAIL' END
+  FROM fact_kpi_metrics
+UNION ALL SELECT 'pricing_changes', count(*), CASE WHEN count(*) >= 20 THEN 'PASS' ELSE 'FAIL' END
+  FROM pricing_changes
+UNION ALL SELECT 'anomaly_log', count(*), 'READY' FROM anomaly_log
+"""
+
+READINESS_REPORT_SQL = """
+WITH counts AS (
+  SELECT 'dim_regions' AS table_name, count(*) AS row_count FROM dim_regions
+  UNION ALL SELECT 'dim_stores', count(*) FROM dim_stores
+  UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+  UNION ALL SELECT 'fact_kpi_metrics', count(*) FROM fact_kpi_metrics
+),
+req(stage, table_name, required_min) AS (VALUES
+  ('facts', 'dim_regions', 5), ('facts', 'dim_stores', 50), ('facts', 'dim_products', 100),
+  ('prices', 'dim_products', 100), ('prices', 'fact_kpi_metrics', 1000), ('views', 'fact_kpi_metrics', 1000)
+),
+j AS (
+  SELECT r.stage, r.table_name, CAST(r.required_min AS BIGINT) AS required_min, c.row_count,
+         c.row_count >= r.required_min AS passed
+  FROM req r JOIN counts c USING (table_name)
+)
+SELECT *, bool_and(passed) OVER (PARTITION BY stage) AS stage_ready FROM j
+"""
+
+INTEGRITY_REPORT_SQL = f"""
+WITH {UNIQUE_FACTS},
+c AS (
+  SELECT 'stores_without_region' AS check_name,
+         (SELECT count(*) FROM dim_stores WHERE region_id IS NULL
+            OR region_id NOT IN (SELECT region_id FROM dim_regions WHERE region_id IS NOT NULL)) AS issues
+  UNION ALL SELECT 'facts_without_store', (SELECT count(*) FROM facts
+            WHERE store_id NOT IN (SELECT store_id FROM dim_stores WHERE store_id IS NOT NULL))
+  UNION ALL SELECT 'facts_without_product', (SELECT count(*) FROM facts
+            WHERE product_id NOT IN (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL))
+  UNION ALL SELECT 'negative_revenue', (SELECT count(*) FROM facts WHERE revenue < 0)
+  UNION ALL SELECT 'null_revenue', (SELECT count(*) FROM facts WHERE revenue IS NULL)
+)
+SELECT check_name, CAST(issues AS BIGINT) AS issues, CASE WHEN issues = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+FACT_QUALITY_REPORT_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT 'null_revenue' AS check_name, count(*) FILTER (WHERE revenue IS NULL) AS issues FROM facts
+UNION ALL SELECT 'negative_revenue', count(*) FILTER (WHERE revenue < 0) FROM facts
+UNION ALL SELECT 'zero_units', count(*) FILTER (WHERE units_sold = 0) FROM facts
+"""
+
+PRICING_QUALITY_REPORT_SQL = """
+WITH c AS (
+  SELECT pc.*, p.product_id IS NOT NULL AS known
+  FROM pricing_changes pc LEFT JOIN dim_products p ON p.product_id = pc.product_id
+)
+SELECT 'null_values' AS check_name,
+       count(*) FILTER (WHERE product_id IS NULL OR change_date IS NULL OR old_price IS NULL OR new_price IS NULL)
+         AS issues FROM c
+UNION ALL SELECT 'negative_prices', count(*) FILTER (WHERE old_price < 0 OR new_price < 0) FROM c
+UNION ALL SELECT 'zero_prices', count(*) FILTER (WHERE old_price = 0 OR new_price = 0) FROM c
+UNION ALL SELECT 'invalid_product', count(*) FILTER (WHERE NOT known) FROM c
+"""
+
+ORPHAN_ROWS_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT 'dim_stores' AS child_table, store_id AS child_id, 'region_id' AS ref_column, region_id AS ref_value
+FROM dim_stores s WHERE NOT EXISTS (SELECT 1 FROM dim_regions r WHERE r.region_id = s.region_id)
+UNION ALL
+SELECT 'fact_kpi_metrics', metric_id, 'store_id', store_id
+FROM facts f WHERE NOT EXISTS (SELECT 1 FROM dim_stores s WHERE s.store_id = f.store_id)
+UNION ALL
+SELECT 'fact_kpi_metrics', metric_id, 'product_id', product_id
+FROM facts f WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_id = f.product_id)
+UNION ALL
+SELECT 'pricing_changes', change_id, 'product_id', product_id
+FROM pricing_changes c WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_id = c.product_id)
+"""
+
+DATE_COVERAGE_SQL = """
+SELECT 'fact_kpi_metrics.metric_date' AS source, min(metric_date) AS first_date, max(metric_date) AS last_date,
+       CAST(date_diff('day', min(metric_date), max(metric_date)) + 1 AS INTEGER) AS days_covered,
+       count(DISTINCT metric_date) AS distinct_dates
+FROM fact_kpi_metrics
+UNION ALL SELECT 'pricing_changes.change_date', min(change_date), max(change_date),
+       CAST(date_diff('day', min(change_date), max(change_date)) + 1 AS INTEGER), count(DISTINCT change_date)
+FROM pricing_changes
+UNION ALL SELECT 'anomaly_log.metric_date', min(metric_date), max(metric_date),
+       CAST(date_diff('day', min(metric_date), max(metric_date)) + 1 AS INTEGER), count(DISTINCT metric_date)
+FROM anomaly_log
+"""
+
+VIEW_HEALTH_REPORT_SQL = f"""
+WITH c AS (
+  SELECT 'daily_kpi_summary' AS view_name, (SELECT count(*) FROM ({DAILY_KPI_SUMMARY_SQL})) AS row_count
+  UNION ALL SELECT 'store_performance', (SELECT count(*) FROM ({STORE_PERFORMANCE_SQL}))
+  UNION ALL SELECT 'product_performance', (SELECT count(*) FROM ({PRODUCT_PERFORMANCE_SQL}))
+)
+SELECT view_name, row_count, CASE WHEN row_count > 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM c
+"""

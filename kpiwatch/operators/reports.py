@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, DoubleType, LongType
 
 from kpiwatch.functions.exact import div_half_up
 from kpiwatch.functions.formatting import currency_whole, grouped_integer, percent_text
+from kpiwatch.functions.sql import UNIQUE_FACTS, div_half_up as sql_div_half_up
 from kpiwatch.operators.facts import unique_facts
 
 TOTAL = DecimalType(25, 2)
@@ -273,3 +274,122 @@ def product_preview(products: DataFrame, n: int = 10) -> DataFrame:
 
 def region_list(regions: DataFrame) -> DataFrame:
     return regions.select("region_id", "region_name", "country").orderBy("region_id")
+
+
+# -- DuckDB statements of the results ----------------------------------------
+DAILY_KPI_SUMMARY_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT metric_date, CAST(sum(revenue) AS DECIMAL(25,2)) AS total_revenue,
+       CAST(sum(profit) AS DECIMAL(25,2)) AS total_profit, avg(CAST(margin AS DOUBLE)) AS avg_margin,
+       CAST(sum(units_sold) AS BIGINT) AS total_units, count(DISTINCT store_id) AS active_stores,
+       count(DISTINCT product_id) AS products_sold, count(*) AS transaction_count
+FROM facts GROUP BY metric_date
+"""
+
+LATEST_DAYS_SQL = f"SELECT * FROM ({DAILY_KPI_SUMMARY_SQL}) ORDER BY metric_date DESC LIMIT 7"
+
+STORE_PERFORMANCE_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT f.store_id, any_value(s.store_name) AS store_name, any_value(s.store_type) AS store_type, r.region_name,
+       f.metric_date, CAST(sum(f.revenue) AS DECIMAL(25,2)) AS revenue, CAST(sum(f.profit) AS DECIMAL(25,2)) AS profit,
+       avg(CAST(f.margin AS DOUBLE)) AS avg_margin, CAST(sum(f.units_sold) AS BIGINT) AS units_sold
+FROM facts f JOIN dim_stores s ON s.store_id = f.store_id JOIN dim_regions r ON r.region_id = f.region_id
+GROUP BY f.store_id, r.region_name, f.metric_date
+"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT f.product_id, any_value(p.product_name) AS product_name, any_value(p.category) AS category,
+       any_value(p.subcategory) AS subcategory, f.metric_date,
+       CAST(sum(f.revenue) AS DECIMAL(25,2)) AS revenue, CAST(sum(f.profit) AS DECIMAL(25,2)) AS profit,
+       avg(CAST(f.margin AS DOUBLE)) AS avg_margin, CAST(sum(f.units_sold) AS BIGINT) AS units_sold
+FROM facts f JOIN dim_products p ON p.product_id = f.product_id
+GROUP BY f.product_id, f.metric_date
+"""
+
+CATEGORY_PERFORMANCE_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT p.category, count(DISTINCT f.product_id) AS product_count,
+       CAST(sum(f.revenue) AS DECIMAL(25,2)) AS total_revenue, avg(CAST(f.margin AS DOUBLE)) AS avg_margin
+FROM facts f JOIN dim_products p ON p.product_id = f.product_id
+GROUP BY p.category ORDER BY total_revenue DESC NULLS LAST, p.category ASC NULLS LAST
+"""
+
+REGIONAL_PERFORMANCE_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT r.region_name, count(DISTINCT f.store_id) AS store_count,
+       CAST(sum(f.revenue) AS DECIMAL(25,2)) AS total_revenue, avg(CAST(f.margin AS DOUBLE)) AS avg_margin
+FROM facts f JOIN dim_regions r ON r.region_id = f.region_id JOIN dim_stores s ON s.store_id = f.store_id
+GROUP BY r.region_name ORDER BY total_revenue DESC NULLS LAST, r.region_name ASC NULLS LAST
+"""
+
+STORE_DISTRIBUTION_SQL = """
+SELECT r.region_name, s.store_type, count(*) AS store_count
+FROM dim_stores s JOIN dim_regions r ON r.region_id = s.region_id
+GROUP BY r.region_name, s.store_type ORDER BY r.region_name ASC NULLS FIRST, s.store_type ASC NULLS FIRST
+"""
+
+PRODUCT_DISTRIBUTION_SQL = """
+SELECT category, count(*) AS product_count FROM dim_products GROUP BY category ORDER BY category ASC NULLS FIRST
+"""
+
+TOP_STORES_SQL = f"""
+SELECT store_name, region_name, CAST(sum(revenue) AS DECIMAL(25,2)) AS total_revenue,
+       CAST(sum(profit) AS DECIMAL(25,2)) AS total_profit, avg(avg_margin) AS avg_margin
+FROM ({STORE_PERFORMANCE_SQL}) GROUP BY store_name, region_name
+ORDER BY total_revenue DESC NULLS LAST, store_name ASC NULLS FIRST, region_name ASC NULLS FIRST LIMIT 5
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT product_name, category, CAST(sum(revenue) AS DECIMAL(25,2)) AS total_revenue,
+       CAST(sum(profit) AS DECIMAL(25,2)) AS total_profit, avg(avg_margin) AS avg_margin
+FROM ({PRODUCT_PERFORMANCE_SQL}) GROUP BY product_name, category
+ORDER BY total_revenue DESC NULLS LAST, product_name ASC NULLS FIRST, category ASC NULLS FIRST LIMIT 5
+"""
+
+LATEST_FACTS_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT * FROM facts ORDER BY metric_date DESC, metric_id DESC LIMIT 5
+"""
+
+RECENT_DAYS_REPORT_SQL = f"""
+WITH {UNIQUE_FACTS},
+g AS (
+  SELECT metric_date, sum(revenue) AS rev, sum(profit) AS prof, sum(margin) AS msum, count(margin) AS mn,
+         CAST(sum(units_sold) AS BIGINT) AS units, count(*) AS transaction_count
+  FROM facts WHERE metric_date >= DATE '2024-12-31' - 5 GROUP BY metric_date
+)
+SELECT metric_date,
+       '$' || format('{{:,}}', CAST(round(rev, 0) AS HUGEINT)) AS total_revenue,
+       '$' || format('{{:,}}', CAST(round(prof, 0) AS HUGEINT)) AS total_profit,
+       CAST({sql_div_half_up('msum', 'mn', 2)} AS VARCHAR) || '%' AS avg_margin,
+       format('{{:,}}', units) AS total_units, transaction_count
+FROM g ORDER BY metric_date DESC
+"""
+
+APPROX_DAILY_ACTIVITY_EXACT_SQL = """
+SELECT metric_date, count(DISTINCT store_id) AS active_stores, count(DISTINCT product_id) AS products_sold
+FROM fact_kpi_metrics GROUP BY metric_date
+"""
+
+BACKFILL_MEASURES_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT metric_id, revenue, margin,
+       CAST(CASE WHEN profit = 0 OR units_sold = 0 THEN round(revenue * margin * 0.01, 2) ELSE profit END
+            AS DECIMAL(15,2)) AS profit,
+       CAST(CASE WHEN profit = 0 OR units_sold = 0 THEN trunc(CAST(revenue AS DOUBLE) / 100.0) ELSE units_sold END
+            AS INTEGER) AS units_sold,
+       coalesce(profit = 0 OR units_sold = 0, false) AS backfilled
+FROM facts
+"""
+
+STORE_PREVIEW_SQL = """
+SELECT s.store_id, s.store_name, s.store_type, r.region_name
+FROM dim_stores s JOIN dim_regions r ON r.region_id = s.region_id ORDER BY s.store_id LIMIT 10
+"""
+
+PRODUCT_PREVIEW_SQL = """
+SELECT product_id, product_name, category, subcategory FROM dim_products ORDER BY product_id LIMIT 10
+"""
+
+REGION_LIST_SQL = "SELECT region_id, region_name, country FROM dim_regions ORDER BY region_id"

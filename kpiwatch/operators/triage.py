@@ -100,3 +100,67 @@ def purge_anomalies(log: DataFrame, drivers: DataFrame, ids: DataFrame) -> tuple
         log.join(ids, "anomaly_id", "left_anti"),
         drivers.join(ids, "anomaly_id", "left_anti"),
     )
+
+
+# -- DuckDB statements of the results ----------------------------------------
+_VALID_UPDATES_SQL = """
+u AS (SELECT DISTINCT * FROM status_updates),
+v AS (
+  SELECT u.* FROM u
+  WHERE u.status IN ('new', 'investigating', 'resolved', 'false_positive')
+    AND EXISTS (SELECT 1 FROM anomaly_log l WHERE l.anomaly_id = u.anomaly_id)
+)"""
+
+STATUS_UPDATE_REJECTS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM status_updates)
+SELECT update_id, anomaly_id, status,
+  CASE WHEN status IS NULL THEN 'null_status'
+       WHEN status NOT IN ('new', 'investigating', 'resolved', 'false_positive') THEN 'invalid_status'
+       ELSE 'unknown_anomaly' END AS reason
+FROM u
+WHERE status IS NULL OR status NOT IN ('new', 'investigating', 'resolved', 'false_positive')
+   OR NOT EXISTS (SELECT 1 FROM anomaly_log l WHERE l.anomaly_id = u.anomaly_id)
+"""
+
+APPLY_STATUS_UPDATES_SQL = f"""
+WITH {_VALID_UPDATES_SQL},
+st AS (
+  SELECT anomaly_id, status FROM v
+  QUALIFY row_number() OVER (PARTITION BY anomaly_id ORDER BY requested_at DESC, update_id DESC) = 1
+),
+asg AS (
+  SELECT anomaly_id, assigned_to FROM v WHERE assigned_to IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY anomaly_id ORDER BY requested_at DESC, update_id DESC) = 1
+),
+nts AS (
+  SELECT anomaly_id, resolution_notes FROM v WHERE resolution_notes IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY anomaly_id ORDER BY requested_at DESC, update_id DESC) = 1
+),
+agg AS (
+  SELECT anomaly_id, min(requested_at) FILTER (WHERE status = 'resolved') AS first_resolved, count(*) AS n
+  FROM v GROUP BY anomaly_id
+)
+SELECT l.anomaly_id, st.status, coalesce(asg.assigned_to, l.assigned_to) AS assigned_to,
+       coalesce(nts.resolution_notes, l.resolution_notes) AS resolution_notes,
+       coalesce(l.resolved_date, agg.first_resolved) AS resolved_date, agg.n AS updates_applied
+FROM agg JOIN anomaly_log l USING (anomaly_id) JOIN st USING (anomaly_id)
+LEFT JOIN asg USING (anomaly_id) LEFT JOIN nts USING (anomaly_id)
+"""
+
+DEDUPE_ANOMALY_LOG_SQL = """
+SELECT * FROM anomaly_log
+QUALIFY row_number() OVER (PARTITION BY metric_date, kpi_type ORDER BY detection_date, anomaly_id) = 1
+"""
+
+PURGE_FALSE_POSITIVES_SQL = """
+WITH ids AS (SELECT anomaly_id FROM anomaly_log WHERE status = 'false_positive'),
+c AS (
+  SELECT 'anomaly_log' AS table_name, count(*) AS rows_before,
+         count(*) FILTER (WHERE anomaly_id IN (SELECT anomaly_id FROM ids)) AS rows_deleted
+  FROM anomaly_log
+  UNION ALL
+  SELECT 'root_cause_drivers', count(*), count(*) FILTER (WHERE anomaly_id IN (SELECT anomaly_id FROM ids))
+  FROM root_cause_drivers
+)
+SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after FROM c
+"""

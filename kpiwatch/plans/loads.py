@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.operators.pricing import price_change_percent
+from kpiwatch.functions.sql import UNIQUE_FACTS
+from kpiwatch.operators.pricing import PCT_SQL, price_change_percent
 from kpiwatch.schemas import FACT_KPI_METRICS, KEYS, REQUIRED, TEXT_LIMITS
 from kpiwatch.sources.warehouse import Warehouse
 
@@ -183,3 +184,87 @@ def load_price_changes(warehouse: Warehouse, changes: DataFrame, products: DataF
     warehouse.replace("pricing_rejects", rejected)
     return warehouse.read("pricing_changes")
 
+
+
+# -- DuckDB statements of the results ----------------------------------------
+_FACT_REASONS_SQL = f"""
+WITH {UNIQUE_FACTS},
+c AS (
+  SELECT f.*,
+    CASE WHEN revenue IS NULL THEN 'null_revenue'
+         WHEN region_id IS NULL THEN 'null_region'
+         WHEN NOT EXISTS (SELECT 1 FROM dim_regions r WHERE r.region_id = f.region_id) THEN 'unknown_region'
+         WHEN NOT EXISTS (SELECT 1 FROM dim_stores s WHERE s.store_id = f.store_id) THEN 'unknown_store'
+         WHEN NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_id = f.product_id) THEN 'unknown_product'
+    END AS reason
+  FROM facts f
+)"""
+
+FACT_REJECTS_SQL = _FACT_REASONS_SQL + """
+SELECT metric_id, store_id, product_id, region_id, reason FROM c WHERE reason IS NOT NULL
+"""
+
+INGEST_FACTS_SQL = _FACT_REASONS_SQL + """
+SELECT metric_id, metric_date, store_id, product_id, region_id, revenue, profit, margin, units_sold, created_at
+FROM c WHERE reason IS NULL
+"""
+
+
+def _dimension_reason_sql(table: str, key: str, required, limits, region_check: str = "") -> str:
+    req = " OR ".join(f"{c} IS NULL" for c in required)
+    long = " OR ".join(f"length({c}) > {n}" for c, n in limits.items())
+    return f"""
+  SELECT '{table}' AS table_name, {key} AS row_key,
+    CASE WHEN {key} IS NULL THEN 'null_key'
+         WHEN count(*) OVER (PARTITION BY {key}) > 1 THEN 'duplicate_key'
+         WHEN {req} THEN 'null_required'
+         WHEN {long} THEN 'too_long'
+         {region_check}
+    END AS reason
+  FROM {table} t"""
+
+
+_REGION_REASONS = _dimension_reason_sql(
+    "dim_regions", "region_id", REQUIRED["dim_regions"], TEXT_LIMITS["dim_regions"])
+
+DIMENSION_REJECTS_SQL = f"""
+WITH loaded_regions AS (SELECT row_key AS region_id FROM ({_REGION_REASONS}) WHERE reason IS NULL),
+reasons AS (
+  {_REGION_REASONS}
+  UNION ALL {_dimension_reason_sql("dim_stores", "store_id", REQUIRED["dim_stores"], TEXT_LIMITS["dim_stores"],
+      "WHEN NOT EXISTS (SELECT 1 FROM loaded_regions l WHERE l.region_id = t.region_id) THEN 'unknown_region'")}
+  UNION ALL {_dimension_reason_sql("dim_products", "product_id", REQUIRED["dim_products"],
+                                   TEXT_LIMITS["dim_products"])}
+)
+SELECT table_name, row_key, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+REFRESH_DIMENSIONS_SQL = f"""
+WITH rejects AS ({DIMENSION_REJECTS_SQL}),
+reads AS (
+  SELECT 'dim_regions' AS table_name, count(*) AS rows_read FROM dim_regions
+  UNION ALL SELECT 'dim_stores', count(*) FROM dim_stores
+  UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+)
+SELECT r.table_name, r.rows_read,
+       r.rows_read - (SELECT count(*) FROM rejects j WHERE j.table_name = r.table_name) AS rows_loaded,
+       (SELECT count(*) FROM rejects j WHERE j.table_name = r.table_name) AS rows_rejected
+FROM reads r
+"""
+
+LOAD_PRICE_CHANGES_SQL = f"""
+SELECT c.change_id, c.product_id, c.change_date, c.old_price, c.new_price, {PCT_SQL} AS price_change_percent,
+       c.change_reason, c.created_at
+FROM pricing_changes c
+WHERE c.product_id IS NOT NULL AND c.change_date IS NOT NULL AND c.old_price IS NOT NULL
+  AND c.new_price IS NOT NULL AND (c.change_reason IS NULL OR length(c.change_reason) <= 500)
+  AND EXISTS (SELECT 1 FROM dim_products p WHERE p.product_id = c.product_id)
+"""
+
+STREAM_DAILY_KPI_TOTALS_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT metric_date, CAST(sum(revenue) AS DECIMAL(25,2)) AS total_revenue,
+       CAST(sum(profit) AS DECIMAL(25,2)) AS total_profit, CAST(sum(units_sold) AS BIGINT) AS total_units,
+       count(*) AS transaction_count
+FROM facts GROUP BY metric_date
+"""

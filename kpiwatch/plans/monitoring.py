@@ -23,6 +23,8 @@ from pyspark.sql.types import DecimalType, LongType
 
 from kpiwatch.config import KPI_TYPES, DetectionConfig
 from kpiwatch.functions.exact import div_half_up
+from kpiwatch.functions.sql import DAILY_SERIES, SCORED_SERIES, SEVERITY
+from kpiwatch.functions.sql import div_half_up as sql_div_half_up
 from kpiwatch.operators import attribution, detection
 from kpiwatch.operators.attribution import driver_type_position
 from kpiwatch.operators.facts import in_date_range
@@ -186,3 +188,28 @@ def repair_missing_drivers(warehouse: Warehouse, facts: DataFrame, stores: DataF
     staged = warehouse.read("repair_drivers")
     warehouse.append("root_cause_drivers", conform(staged, ROOT_CAUSE_DRIVERS))
     return staged.select(*DRIVER_COLUMNS)
+
+
+# -- DuckDB statements of the results ----------------------------------------
+RUN_DETECTION_SQL = f"""
+WITH facts AS (
+  SELECT DISTINCT * FROM fact_kpi_metrics
+  WHERE metric_date BETWEEN DATE '2024-12-31' - 90 AND DATE '2024-12-31'
+), {DAILY_SERIES}, {SCORED_SERIES},
+flagged AS (
+  SELECT * FROM scored WHERE abs(z_score) > 2.5
+    AND NOT EXISTS (SELECT 1 FROM anomaly_log l WHERE l.metric_date = scored.metric_date
+                                               AND l.kpi_type = scored.kpi_type)
+    AND wsum <> 0
+)
+SELECT (SELECT coalesce(max(anomaly_id), 0) FROM anomaly_log)
+         + row_number() OVER (ORDER BY metric_date,
+             CASE kpi_type WHEN 'revenue' THEN 1 WHEN 'profit' THEN 2 ELSE 3 END) AS anomaly_id,
+       TIMESTAMP '2025-01-01 00:00:00' AS detection_date, metric_date, kpi_type,
+       CAST(round(z_score, 4) AS DECIMAL(10,4)) AS anomaly_score,
+       {sql_div_half_up('wsum', 'n_val', 2, 15)} AS expected_value,
+       CAST(value AS DECIMAL(15,2)) AS actual_value,
+       {sql_div_half_up('(value * n_val - wsum) * 100', 'wsum', 2, 10)} AS deviation_percent,
+       {SEVERITY} AS severity, 'new' AS status
+FROM flagged
+"""
