@@ -27,7 +27,7 @@ PRICE_BANDS = (
 def price_change_percent(old: str = "old_price", new: str = "new_price") -> Column:
     """(new - old) / old * 100, exact, half away from zero to 2 places; null unless old > 0."""
     old, new = F.col(old), F.col(new)
-    return F.when(old > 0, div_half_up(new - old, old, 2, precision=10)).cast(PERCENT)
+    return F.when(old > 0, div_half_up((new - old) * F.lit(100), old, 2, precision=10)).cast(PERCENT)
 
 
 def with_percent(changes: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def most_repriced_products(changes: DataFrame, products: DataFrame, n: int = 5)
 
 
 # -- DuckDB statements of the results ----------------------------------------
-PCT_SQL = f"(CASE WHEN old_price > 0 THEN {sql_div_half_up('new_price - old_price', 'old_price', 2, 10)} END)"
+PCT_SQL = f"(CASE WHEN old_price > 0 THEN {sql_div_half_up('(new_price - old_price) * 100', 'old_price', 2, 10)} END)"
 
 PRICING_BY_REASON_SQL = f"""
 SELECT change_reason, count(*) AS change_count, avg(CAST({PCT_SQL} AS DOUBLE)) AS avg_price_change,
