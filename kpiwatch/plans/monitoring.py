@@ -89,16 +89,20 @@ def log_rows(flagged: DataFrame, now) -> DataFrame:
     )
 
 
-def new_anomalies(facts: DataFrame, log: DataFrame, as_of, now,
-                  config: DetectionConfig = DetectionConfig()) -> tuple[DataFrame, DataFrame]:
-    """(new log rows with ids, flagged rows rejected for an undefined deviation)."""
-    _, scored = score_period(facts, as_of, config)
+def new_anomalies(scored: DataFrame, log: DataFrame, now,
+                  config: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """Flagged points of ``scored`` not yet in ``log``, shaped as log rows.
+
+    Rows whose deviation is defined get the next anomaly ids; rows with an
+    undefined deviation (a zero mean) keep a null id and are the run's
+    rejects.
+    """
     rows = log_rows(detection.flag(scored, config.threshold), now)
     fresh = rows.join(log.select("metric_date", "kpi_type"), ["metric_date", "kpi_type"], "left_anti")
-    rejected = fresh.where(F.col("deviation_percent").isNull())
     accepted = fresh.where(F.col("deviation_percent").isNotNull())
+    rejected = fresh.where(F.col("deviation_percent").isNull()).withColumn("anomaly_id", F.lit(None).cast(LongType()))
     with_ids = _next_ids(accepted, log, "anomaly_id", [F.col("metric_date"), _kpi_position()])
-    return with_ids.select(*RUN_COLUMNS), rejected
+    return with_ids.select(*RUN_COLUMNS).unionByName(rejected.select(*RUN_COLUMNS))
 
 
 def driver_rows(candidates: DataFrame, anomalies: DataFrame, existing_drivers: DataFrame, now=None) -> DataFrame:
@@ -130,37 +134,39 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
                   config: DetectionConfig = DetectionConfig()) -> dict:
     """One monitoring run against the warehouse's anomaly_log and root_cause_drivers.
 
-    Returns ``{"anomalies", "drivers", "rejected", "summary"}`` DataFrames read
-    back from what the run wrote.
+    The period's facts are read twice: once for the daily series and once for
+    the member-day sums of attribution.  The scored series (one row per KPI
+    and date) and the run's new rows are staged as small tables, so every
+    later step reads them instead of recomputing them, and the log is never
+    appended to by a job that reads it.  Returns ``{"anomalies", "drivers",
+    "rejected", "summary"}`` read back from what the run wrote.
     """
     if now is None:
         now = dt.datetime.combine(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1), dt.time())
-    period, _ = score_period(facts, as_of, config)
-    if period.limit(1).count() == 0:
+    period, scored = score_period(facts, as_of, config)
+    warehouse.replace("run_scored", scored)
+    scored = warehouse.read("run_scored")
+    if scored.limit(1).count() == 0:
         raise ValueError(f"no facts in the {config.period_days} days up to {as_of}")
 
     log = warehouse.read("anomaly_log")
-    fresh, rejected = new_anomalies(facts, log, as_of, now, config)
-    # Stage the run's rows first: they are read back for both appends, and
-    # the log is never appended to by the job that reads it.
-    warehouse.replace("run_anomalies", fresh)
-    warehouse.replace("run_rejects", rejected)
-    staged = warehouse.read("run_anomalies")
+    warehouse.replace("run_flagged", new_anomalies(scored, log, now, config))
+    flagged = warehouse.read("run_flagged")
+    staged = flagged.where(F.col("anomaly_id").isNotNull())
     warehouse.append("anomaly_log", conform(staged, ANOMALY_LOG))
 
     drivers = warehouse.read("root_cause_drivers")
     todo = staged.join(drivers.select("anomaly_id"), "anomaly_id", "left_anti")
-    daily = detection.daily_kpi_totals(period, config.kpis)
+    daily = scored.select("kpi_type", "metric_date", "value")
     cand = attribution.root_cause_candidates(period, daily, todo, stores, products, regions, config)
-    new_drivers = driver_rows(cand, todo, drivers, now)
-    warehouse.replace("run_drivers", new_drivers)
-    warehouse.append("root_cause_drivers", conform(warehouse.read("run_drivers"), ROOT_CAUSE_DRIVERS))
-    summary = staged.rollup("kpi_type").agg(F.count(F.lit(1)).alias("anomaly_count"))
+    warehouse.replace("run_drivers", driver_rows(cand, todo, drivers, now))
+    run_drivers = warehouse.read("run_drivers")
+    warehouse.append("root_cause_drivers", conform(run_drivers, ROOT_CAUSE_DRIVERS))
     return {
         "anomalies": staged,
-        "drivers": warehouse.read("run_drivers"),
-        "rejected": warehouse.read("run_rejects"),
-        "summary": summary,
+        "drivers": run_drivers,
+        "rejected": flagged.where(F.col("anomaly_id").isNull()),
+        "summary": staged.rollup("kpi_type").agg(F.count(F.lit(1)).alias("anomaly_count")),
     }
 
 
