@@ -276,6 +276,30 @@ def region_list(regions: DataFrame) -> DataFrame:
     return regions.select("region_id", "region_name", "country").orderBy("region_id")
 
 
+def kpi_data(facts: DataFrame, stores: DataFrame, products: DataFrame, regions: DataFrame,
+             start=None, end=None, assume_unique: bool = False) -> DataFrame:
+    """Facts dated ``start`` to ``end`` with their store, product and region attributes.
+
+    Left joins, so a fact whose store, product or region is not defined keeps
+    its measures with null attributes.  The region is the fact's own.  The
+    date filter reaches the Parquet scan; rows are not sorted.
+    """
+    from kpiwatch.operators.facts import in_date_range
+
+    f = unique_facts(in_date_range(facts, start, end), [
+        "metric_date", "store_id", "product_id", "region_id", "revenue", "profit", "margin", "units_sold",
+    ], assume_unique)
+    joined = (
+        f.join(stores.select("store_id", "store_name", "store_type"), "store_id", "left")
+        .join(products.select("product_id", "product_name", "category"), "product_id", "left")
+        .join(regions.select("region_id", "region_name"), "region_id", "left")
+    )
+    return joined.select(
+        "metric_id", "metric_date", "store_id", "product_id", "region_id", "revenue", "profit", "margin",
+        "units_sold", "store_name", "store_type", "product_name", "category", "region_name",
+    )
+
+
 # -- DuckDB statements of the results ----------------------------------------
 DAILY_KPI_SUMMARY_SQL = f"""
 WITH {UNIQUE_FACTS}
@@ -393,3 +417,11 @@ SELECT product_id, product_name, category, subcategory FROM dim_products ORDER B
 """
 
 REGION_LIST_SQL = "SELECT region_id, region_name, country FROM dim_regions ORDER BY region_id"
+
+KPI_DATA_SQL = f"""
+WITH {UNIQUE_FACTS}
+SELECT f.metric_id, f.metric_date, f.store_id, f.product_id, f.region_id, f.revenue, f.profit, f.margin,
+       f.units_sold, s.store_name, s.store_type, p.product_name, p.category, r.region_name
+FROM facts f LEFT JOIN dim_stores s ON s.store_id = f.store_id
+LEFT JOIN dim_products p ON p.product_id = f.product_id LEFT JOIN dim_regions r ON r.region_id = f.region_id
+"""

@@ -294,6 +294,11 @@ def most_repriced_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- reporting --------------------------------------------------------------
+def kpi_data(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.kpi_data(t.facts, t.stores, t.products, t.regions)
+
+
 def daily_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_kpi_summary(Tables(spark, root).facts)
 
