@@ -135,15 +135,27 @@ def root_cause_candidates(facts: DataFrame, daily: DataFrame, anomalies: DataFra
         (F.col("day_dates") > 0) & (F.col("baseline_dates") > 0)
     )
     expanded = _expand(keys, config.lookback_days)
-    sums = member_day_sums(facts, kpis, assume_unique).withColumnRenamed("metric_date", "fact_date")
-    paired = expanded.join(sums, "fact_date", "inner").select(
+    # Only facts dated inside some anomaly's window are summed.  The window
+    # dates are distinct calendar dates (bounded by the span of the data, not
+    # by its volume), so they are broadcast and the semi-join runs before the
+    # de-duplication shuffle.
+    window_dates = expanded.select(F.col("fact_date").alias("metric_date")).distinct()
+    needed = facts.join(F.broadcast(window_dates), "metric_date", "left_semi")
+    sums = member_day_sums(needed, kpis, assume_unique).withColumnRenamed("metric_date", "fact_date")
+    # The expanded anomalies (at most lookback + 1 rows per anomaly) are the
+    # broadcast side; the member-day sums keep their own partitioning.
+    paired = F.broadcast(expanded).join(sums, "fact_date", "inner").select(
         "kpi_type", "anomaly_date", "is_day", "driver_type", "member_id", _kpi_value(kpis).alias("v")
     )
     per_member = paired.groupBy("kpi_type", "anomaly_date", "driver_type", "member_id").agg(
         F.coalesce(F.sum(F.when(~F.col("is_day"), F.col("v"))), F.lit(0)).cast(TOTAL).alias("normal_sum"),
         F.coalesce(F.sum(F.when(F.col("is_day"), F.col("v"))), F.lit(0)).cast(TOTAL).alias("anomaly_value"),
     )
-    cand = per_member.join(totals, ["kpi_type", "anomaly_date"], "inner")
+    # One row per anomaly (at most three KPIs per date), so it is broadcast:
+    # the candidates keep their member partitioning and the ranking below
+    # applies its group limit before its own shuffle, instead of gathering
+    # every member of an anomaly into one task.
+    cand = per_member.join(F.broadcast(totals), ["kpi_type", "anomaly_date"], "inner")
 
     k = F.col("baseline_dates")
     if baseline == "sum":
