@@ -2,11 +2,13 @@
 
 The landed feed carries re-delivered copies of some rows (same metric_id,
 every column equal).  Every measure counts a metric_id once, so analyses
-start from ``unique_facts``: a projection to the columns they need followed
-by a de-duplication on metric_id.  The projection comes first so the shuffle
-carries only those columns; the partial aggregate before the exchange drops
-copies that share a map partition.  A warehouse fact table written by the
-ingest is already unique and can skip this step (``assume_unique=True``).
+start from ``unique_facts``: a projection to the columns they need (always
+with metric_id) followed by ``distinct``.  Because copies are equal in every
+column, distinct rows of the projection are exactly one row per metric_id.
+The projection comes first so the shuffle carries only those columns; the
+key-only aggregate runs in generated code and drops copies that share a map
+partition before the exchange.  A warehouse fact table written by the ingest
+is already unique and can skip this step (``assume_unique=True``).
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def unique_facts(facts: DataFrame, columns=None, assume_unique: bool = False) ->
         facts = facts.select(*keep)
     if assume_unique:
         return facts
-    return facts.dropDuplicates(["metric_id"])
+    return facts.distinct()
 
 
 def in_date_range(facts: DataFrame, start=None, end=None, column: str = "metric_date") -> DataFrame:
