@@ -95,10 +95,17 @@ def integrity_report(regions: DataFrame, stores: DataFrame, products: DataFrame,
     stores_wo_region = stores.select("region_id").join(
         regions.select("region_id"), "region_id", "left_anti"
     ).agg(F.count(F.lit(1)).alias("issues")).select(F.lit("stores_without_region").alias("check_name"), "issues")
-    facts_wo_store = f.select("store_id").join(stores.select("store_id"), "store_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("issues")).select(F.lit("facts_without_store").alias("check_name"), "issues")
-    facts_wo_product = f.select("product_id").join(products.select("product_id"), "product_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("issues")).select(F.lit("facts_without_product").alias("check_name"), "issues")
+
+    def facts_without(key: str, parent: DataFrame, check: str) -> DataFrame:
+        # Count facts per key first (combined map-side, so a hot store is one
+        # row per task), then anti-join only the per-key counts.
+        per_key = f.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        missing = per_key.join(parent.select(key), key, "left_anti")
+        return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("issues")).select(
+            F.lit(check).alias("check_name"), "issues")
+
+    facts_wo_store = facts_without("store_id", stores, "facts_without_store")
+    facts_wo_product = facts_without("product_id", products, "facts_without_product")
     revenue = f.agg(
         F.count_if(F.col("revenue") < 0).alias("negative_revenue"),
         F.count_if(F.col("revenue").isNull()).alias("null_revenue"),

@@ -139,18 +139,38 @@ def ingest_facts(warehouse: Warehouse, facts: DataFrame, regions: DataFrame, sto
     in the batch.  A rerun or a resume after a stop therefore adds nothing
     twice and loses nothing.
     """
+    append_new_facts(warehouse, facts, regions, stores, products)
+    return warehouse.read("fact_kpi_metrics").select(*FACT_COLUMNS)
+
+
+def not_yet_loaded(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
+    """Rows of ``accepted`` whose metric_id the warehouse fact table does not hold.
+
+    The existing table is first cut to the months present in ``accepted``
+    (a broadcast semi-join on the partition column, which Spark executes as
+    partition pruning; months are bounded by the calendar), so a batch reads
+    only the partitions it could collide with.
+    """
+    if not warehouse.exists("fact_kpi_metrics"):
+        return accepted
+    months = accepted.select("metric_month").distinct()
+    have = warehouse.read("fact_kpi_metrics").select("metric_month", "metric_id").join(
+        F.broadcast(months), "metric_month", "left_semi")
+    return accepted.join(have, ["metric_month", "metric_id"], "left_anti")
+
+
+def append_new_facts(warehouse: Warehouse, facts: DataFrame, regions: DataFrame, stores: DataFrame,
+                     products: DataFrame) -> None:
+    """Append accepted, not yet loaded facts and quarantine the rest (idempotent)."""
     c = with_month(classify_facts(facts, regions, stores, products))
     accepted = c.where(F.col("reason").isNull()).select(*FACT_COLUMNS, "metric_month")
     rejected = c.where(F.col("reason").isNotNull()).select(
         "metric_id", "store_id", "product_id", "region_id", "reason")
-    if warehouse.exists("fact_kpi_metrics"):
-        have = warehouse.read("fact_kpi_metrics").select("metric_month", "metric_id")
-        accepted = accepted.join(have, ["metric_month", "metric_id"], "left_anti")
+    accepted = not_yet_loaded(warehouse, accepted)
     if warehouse.exists("fact_rejects"):
         rejected = rejected.join(warehouse.read("fact_rejects").select("metric_id"), "metric_id", "left_anti")
     warehouse.append("fact_kpi_metrics", accepted, partition_by=["metric_month"])
     warehouse.append("fact_rejects", rejected)
-    return warehouse.read("fact_kpi_metrics").select(*FACT_COLUMNS)
 
 
 # -- price changes ----------------------------------------------------------

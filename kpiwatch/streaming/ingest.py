@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
-from kpiwatch.plans.loads import classify_facts, with_month, FACT_COLUMNS
+from kpiwatch.plans.loads import append_new_facts, with_month
 from kpiwatch.schemas import FACT_KPI_METRICS
 from kpiwatch.sources.warehouse import Warehouse
 
@@ -40,17 +40,7 @@ def _start(spark: SparkSession, landing: str, checkpoint: str, handler, max_file
 def ingest_batch(warehouse: Warehouse, batch: DataFrame, regions: DataFrame, stores: DataFrame,
                  products: DataFrame) -> None:
     """Apply one micro-batch of landed facts to the fact table and the quarantine."""
-    c = with_month(classify_facts(batch, regions, stores, products))
-    accepted = c.where(F.col("reason").isNull()).select(*FACT_COLUMNS, "metric_month")
-    rejected = c.where(F.col("reason").isNotNull()).select(
-        "metric_id", "store_id", "product_id", "region_id", "reason")
-    if warehouse.exists("fact_kpi_metrics"):
-        have = warehouse.read("fact_kpi_metrics").select("metric_month", "metric_id")
-        accepted = accepted.join(have, ["metric_month", "metric_id"], "left_anti")
-    if warehouse.exists("fact_rejects"):
-        rejected = rejected.join(warehouse.read("fact_rejects").select("metric_id"), "metric_id", "left_anti")
-    warehouse.append("fact_kpi_metrics", accepted, partition_by=["metric_month"])
-    warehouse.append("fact_rejects", rejected)
+    append_new_facts(warehouse, batch, regions, stores, products)
 
 
 def stream_ingest_facts(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
@@ -76,15 +66,14 @@ def totals_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     the previous batch plus the rows batch N counted; both reads are fixed by
     N, so replaying a batch rewrites the same snapshot.
     """
-    rows = with_month(batch.dropDuplicates(["metric_id"]).select(
-        "metric_id", "metric_date", "revenue", "profit", "units_sold"))
+    rows = with_month(batch.select("metric_id", "metric_date", "revenue", "profit", "units_sold").distinct())
     if warehouse.exists("counted_facts"):
-        seen = warehouse.read("counted_facts").where(F.col("batch_id") != batch_id).select(
-            "metric_month", "metric_id")
-        already = warehouse.read("counted_facts").where(F.col("batch_id") == batch_id).select(
-            "metric_month", "metric_id")
-        rows = rows.join(seen, ["metric_month", "metric_id"], "left_anti").join(
-            already, ["metric_month", "metric_id"], "left_anti")
+        # Only the months this batch touches are read (partition pruning via
+        # a broadcast semi-join; months are bounded by the calendar).
+        months = rows.select("metric_month").distinct()
+        counted = warehouse.read("counted_facts").select("metric_month", "metric_id").join(
+            F.broadcast(months), "metric_month", "left_semi")
+        rows = rows.join(counted, ["metric_month", "metric_id"], "left_anti")
     warehouse.append("counted_facts", rows.withColumn("batch_id", F.lit(batch_id).cast(LongType())),
                      partition_by=["metric_month", "batch_id"])
     counted = warehouse.read("counted_facts").where(F.col("batch_id") == batch_id)
