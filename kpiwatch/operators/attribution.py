@@ -220,9 +220,11 @@ def find_root_causes(facts: DataFrame, daily: DataFrame, anomalies: DataFrame,
 
 
 # -- DuckDB statements of the results ----------------------------------------
-_ROOT_CAUSE_BASE = f"""
+def root_cause_base_sql(anomalies_sql: str) -> str:
+    """The attribution statement's common part, for the anomalies selected by ``anomalies_sql``."""
+    return f"""
 WITH {UNIQUE_FACTS}, {DAILY_SERIES}, {SCORED_SERIES},
-anomalies AS (SELECT kpi_type, metric_date FROM scored WHERE abs(z_score) > 2.5),
+anomalies AS ({anomalies_sql}),
 members AS (
   SELECT metric_date, 'store' AS driver_type, store_id AS member_id, revenue, profit, margin FROM facts
   UNION ALL SELECT metric_date, 'product', product_id, revenue, profit, margin FROM facts
@@ -262,6 +264,9 @@ c AS (
   WHERE t.k > 0 AND t.dn > 0 AND n.name IS NOT NULL
 )"""
 
+
+_ROOT_CAUSE_BASE = root_cause_base_sql("SELECT kpi_type, metric_date FROM scored WHERE abs(z_score) > 2.5")
+
 FIND_ROOT_CAUSES_SQL = _ROOT_CAUSE_BASE + """,
 f AS (
   SELECT *, anomaly_value - normal_sum AS impact,

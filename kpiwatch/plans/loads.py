@@ -169,6 +169,12 @@ def append_new_facts(warehouse: Warehouse, facts: DataFrame, regions: DataFrame,
     accepted = not_yet_loaded(warehouse, accepted)
     if warehouse.exists("fact_rejects"):
         rejected = rejected.join(warehouse.read("fact_rejects").select("metric_id"), "metric_id", "left_anti")
+    # Rows arrive spread over months after the joins; without regrouping,
+    # every task would write one small file into every month.  The rebalance
+    # groups rows by month and lets adaptive execution split a large month
+    # into advisory-sized partitions (and merge small ones), so each task
+    # writes one file of one month.
+    accepted = accepted.hint("rebalance", "metric_month")
     warehouse.append("fact_kpi_metrics", accepted, partition_by=["metric_month"])
     warehouse.append("fact_rejects", rejected)
 

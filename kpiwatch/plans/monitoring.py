@@ -26,7 +26,7 @@ from kpiwatch.functions.exact import div_half_up
 from kpiwatch.functions.sql import DAILY_SERIES, SCORED_SERIES, SEVERITY
 from kpiwatch.functions.sql import div_half_up as sql_div_half_up
 from kpiwatch.operators import attribution, detection
-from kpiwatch.operators.attribution import driver_type_position
+from kpiwatch.operators.attribution import driver_type_position, root_cause_base_sql
 from kpiwatch.operators.facts import in_date_range
 from kpiwatch.schemas import ANOMALY_LOG, ROOT_CAUSE_DRIVERS
 from kpiwatch.sources.tables import conform
@@ -219,3 +219,31 @@ SELECT (SELECT coalesce(max(anomaly_id), 0) FROM anomaly_log)
        {SEVERITY} AS severity, 'new' AS status
 FROM flagged
 """
+
+_MISSING = """SELECT DISTINCT kpi_type, metric_date FROM anomaly_log l
+  WHERE NOT EXISTS (SELECT 1 FROM root_cause_drivers d WHERE d.anomaly_id = l.anomaly_id)"""
+
+REPAIR_MISSING_DRIVERS_SQL = root_cause_base_sql(_MISSING) + f""",
+f AS (
+  SELECT *, anomaly_value - normal_sum AS impact, day_total - base_total AS total,
+         CASE WHEN day_total - base_total = 0 THEN 0.0
+              ELSE CAST(anomaly_value - normal_sum AS DOUBLE) / CAST(day_total - base_total AS DOUBLE) * 100 END AS pct
+  FROM c
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY kpi_type, d, driver_type ORDER BY abs(pct) DESC, member_id) AS rk
+  FROM f WHERE abs(pct) >= 2.0
+),
+m AS (
+  SELECT l.anomaly_id, r.* FROM r JOIN anomaly_log l ON l.kpi_type = r.kpi_type AND l.metric_date = r.d
+  WHERE r.rk <= 5 AND NOT EXISTS (SELECT 1 FROM root_cause_drivers x WHERE x.anomaly_id = l.anomaly_id)
+)
+SELECT (SELECT coalesce(max(driver_id), 0) FROM root_cause_drivers)
+         + row_number() OVER (ORDER BY anomaly_id,
+             CASE driver_type WHEN 'store' THEN 1 WHEN 'product' THEN 2 WHEN 'region' THEN 3 END, rk) AS driver_id,
+       anomaly_id, driver_type, member_id AS driver_entity_id, name AS driver_entity_name,
+       CASE WHEN total = 0 THEN CAST(0 AS DECIMAL(10,2)) ELSE {sql_div_half_up('impact * 100', 'total', 2, 10)} END
+         AS contribution_percent,
+       CAST(impact AS DECIMAL(15,2)) AS impact_value
+FROM m
+"""
