@@ -33,10 +33,10 @@ win AS (
 ),
 scored AS (
   SELECT kpi_type, metric_date, value, n_obs, n_val,
-         CASE WHEN n_val >= 7 THEN wsum END AS wsum,
-         CASE WHEN n_val >= 7 THEN m END AS rolling_mean,
-         CASE WHEN n_val >= 7 THEN sd END AS rolling_std,
-         CASE WHEN n_val >= 7 AND sd <> 0 THEN (CAST(value AS DOUBLE) - m) / sd END AS z_score
+         CASE WHEN n_obs >= 7 THEN wsum END AS wsum,
+         CASE WHEN n_obs >= 7 THEN m END AS rolling_mean,
+         CASE WHEN n_obs >= 7 THEN sd END AS rolling_std,
+         CASE WHEN n_obs >= 7 AND sd <> 0 THEN (CAST(value AS DOUBLE) - m) / sd END AS z_score
   FROM win
 )"""
 

@@ -50,7 +50,8 @@ def rolling_baseline(daily: DataFrame, config: DetectionConfig = DetectionConfig
     The window is the last ``config.window`` points of the series, the current
     point included; dates without facts are not filled.  Below
     ``config.min_periods`` points the statistics are null, and so is z when
-    the deviation is 0.  Also carries the window's exact decimal sum
+    the deviation is 0.  Null values (a day whose KPI is null on every row)
+    count as points but are skipped by the mean and deviation.  Also carries the window's exact decimal sum
     (``window_sum``) so that stored values can be rounded exactly.
     """
     w = (
@@ -59,7 +60,7 @@ def rolling_baseline(daily: DataFrame, config: DetectionConfig = DetectionConfig
         .rowsBetween(-(config.window - 1), Window.currentRow)
     )
     v = F.col("value").cast(DoubleType())
-    enough = F.count("value").over(w) >= config.min_periods
+    enough = F.count(F.lit(1)).over(w) >= config.min_periods
     scored = daily.select(
         "kpi_type",
         "metric_date",

@@ -101,3 +101,14 @@ def test_daily_totals_count_a_metric_id_once_and_keep_orphans(spark):
     ]
     out = {r.kpi_type: r.value for r in detection.daily_kpi_totals(spark.createDataFrame(rows, cols)).collect()}
     assert out == {"revenue": Decimal("15.00"), "profit": Decimal("6.00"), "margin": Decimal("75.00")}
+
+
+def test_a_null_day_counts_as_a_point(spark):
+    # Made-up series: the third day's KPI is null on every row.
+    rows = [("revenue", dt.date(2024, 2, d), None if d == 3 else Decimal(100 + d)) for d in range(1, 9)]
+    s = detection.rolling_baseline(spark.createDataFrame(rows, SERIES_SCHEMA)).orderBy("metric_date").collect()
+    assert [r.n_obs for r in s] == [1, 2, 3, 4, 5, 6, 7, 8]
+    assert s[5].rolling_mean is None
+    # Day 7: seven points, six values (101, 102, 104, 105, 106, 107).
+    assert math.isclose(s[6].rolling_mean, (101 + 102 + 104 + 105 + 106 + 107) / 6)
+    assert s[2].z_score is None
