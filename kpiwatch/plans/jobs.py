@@ -63,8 +63,12 @@ def _root_causes(spark: SparkSession, root: str, baseline: str) -> DataFrame:
     t = Tables(spark, root)
     config = DetectionConfig()
     facts = t.facts
-    daily = detection.daily_kpi_totals(facts)
-    anomalies = detection.flag(detection.rolling_baseline(daily, config), config.threshold)
+    # The scored series (one row per KPI and date) feeds both the anomaly
+    # list and the day totals; checkpointing it to the session's checkpoint
+    # folder computes it once and cuts its lineage.
+    scored = detection.rolling_baseline(detection.daily_kpi_totals(facts), config).checkpoint()
+    daily = scored.select("kpi_type", "metric_date", "value")
+    anomalies = detection.flag(scored, config.threshold)
     return attribution.find_root_causes(
         facts, daily, anomalies, t.stores, t.products, t.regions, config, baseline=baseline
     )
