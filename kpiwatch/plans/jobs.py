@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from kpiwatch.config import DetectionConfig
 from kpiwatch.operators import attribution, detection, drivers, pricing, quality, reports, triage
-from kpiwatch.plans import dashboard, loads, monitoring, views
-from kpiwatch.schemas import ANOMALY_LOG, ROOT_CAUSE_DRIVERS
+from kpiwatch.plans import dashboard, loads, maintenance, monitoring, views
+from kpiwatch.schemas import ANOMALY_LOG
 from kpiwatch.sources.tables import Tables, table_path
 from kpiwatch.sources.warehouse import Warehouse, run_folder
 from kpiwatch.streaming import ingest as streaming
@@ -221,11 +221,7 @@ def repair_missing_drivers(spark: SparkSession, root: str) -> DataFrame:
 def apply_status_updates(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     wh = _warehouse(spark, "apply_status_updates", t, ("anomaly_log",))
-    snapshot, changed = triage.apply_status_updates(wh.read("anomaly_log", ANOMALY_LOG), t.status_updates)
-    wh.replace("status_update_rejects", triage.status_update_rejects(wh.read("anomaly_log"), t.status_updates))
-    wh.replace("status_update_results", changed)
-    wh.replace("anomaly_log", snapshot)
-    return wh.read("status_update_results")
+    return maintenance.apply_status_updates(wh, t.status_updates)
 
 
 def status_update_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -236,41 +232,15 @@ def status_update_rejects(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     wh = _warehouse(spark, "dedupe_anomaly_log", t, ("anomaly_log", "root_cause_drivers"))
-    kept, kept_drivers = triage.dedupe_anomaly_log(
-        wh.read("anomaly_log", ANOMALY_LOG), wh.read("root_cause_drivers", ROOT_CAUSE_DRIVERS))
-    wh.replace("anomaly_log", kept)
-    wh.replace("root_cause_drivers", kept_drivers)
-    return wh.read("anomaly_log", ANOMALY_LOG)
+    return maintenance.dedupe_anomaly_log(wh)
 
 
 def purge_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Purges the anomalies triaged as false positives."""
     t = Tables(spark, root)
     wh = _warehouse(spark, "purge_anomalies", t, ("anomaly_log", "root_cause_drivers"))
-    log = wh.read("anomaly_log", ANOMALY_LOG)
-    ids = log.where(F.col("status") == "false_positive").select("anomaly_id")
-    return monitoring_purge(wh, ids)
-
-
-def monitoring_purge(wh: Warehouse, ids: DataFrame) -> DataFrame:
-    """Delete ``ids`` from the warehouse log and drivers; report rows lost per table."""
-    log = wh.read("anomaly_log", ANOMALY_LOG)
-    drv = wh.read("root_cause_drivers", ROOT_CAUSE_DRIVERS)
-    before = {"anomaly_log": log, "root_cause_drivers": drv}
-    wh.replace("purge_ids", ids.select("anomaly_id").distinct())
-    kept_log, kept_drivers = triage.purge_anomalies(log, drv, wh.read("purge_ids"))
-    wh.replace("anomaly_log", kept_log)
-    wh.replace("root_cause_drivers", kept_drivers)
-    after = {"anomaly_log": wh.read("anomaly_log"), "root_cause_drivers": wh.read("root_cause_drivers")}
-    rows = None
-    for name in ("anomaly_log", "root_cause_drivers"):
-        b = before[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        r = b.crossJoin(a).select(
-            F.lit(name).alias("table_name"), "rows_before",
-            (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after")
-        rows = r if rows is None else rows.unionByName(r)
-    return rows
+    ids = wh.read("anomaly_log", ANOMALY_LOG).where(F.col("status") == "false_positive").select("anomaly_id")
+    return maintenance.purge_anomalies(wh, ids)
 
 
 def register_reporting_views(spark: SparkSession, root: str) -> DataFrame:
