@@ -45,11 +45,13 @@ def ingest_batch(warehouse: Warehouse, batch: DataFrame, regions: DataFrame, sto
 
 def stream_ingest_facts(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
                         regions: DataFrame, stores: DataFrame, products: DataFrame,
-                        max_files: int | None = None, available_now: bool = True):
+                        max_files: int | None = 1000, available_now: bool = True):
     """Start the continuous fact ingest; returns the StreamingQuery.
 
     With ``available_now`` the query processes what has landed and stops;
-    otherwise it polls every minute.
+    otherwise it polls every minute.  ``max_files`` bounds each micro-batch,
+    so a large backlog is worked off in steps that each commit to the
+    checkpoint.
     """
     # Dimensions are static for the life of the query.
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -74,8 +76,8 @@ def totals_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         counted = warehouse.read("counted_facts").select("metric_month", "metric_id").join(
             F.broadcast(months), "metric_month", "left_semi")
         rows = rows.join(counted, ["metric_month", "metric_id"], "left_anti")
-    warehouse.append("counted_facts", rows.withColumn("batch_id", F.lit(batch_id).cast(LongType())),
-                     partition_by=["metric_month", "batch_id"])
+    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast(LongType())).hint("rebalance", "metric_month")
+    warehouse.append("counted_facts", tagged, partition_by=["metric_month", "batch_id"])
     counted = warehouse.read("counted_facts").where(F.col("batch_id") == batch_id)
     delta = counted.groupBy("metric_date").agg(
         F.sum("revenue").cast(TOTAL).alias("d_revenue"),
@@ -130,7 +132,7 @@ def current_daily_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_daily_kpi_totals(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
-                            max_files: int | None = None, available_now: bool = True):
+                            max_files: int | None = 1000, available_now: bool = True):
     """Start the continuous day-totals query; returns the StreamingQuery."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         totals_batch(warehouse, batch, batch_id)
