@@ -43,3 +43,19 @@ def div_half_up(num, den, scale: int = 2, in_scale: int = 4,
 def round_half_up(value, scale: int = 2, precision: int = 25) -> Column:
     """Round a decimal column half away from zero, keeping ``scale`` places."""
     return F.round(_col(value), scale).cast(DecimalType(precision, scale))
+
+
+_WIDE = DecimalType(38, 18)
+
+
+def mean_of(value) -> Column:
+    """Aggregate: the mean of ``value`` as a double, independent of row order.
+
+    A sum of doubles depends on the order rows arrive in, so a mean computed
+    that way can change in its last bits with the partitioning.  The values
+    are summed exactly as decimals (at most 18 decimal places are kept from a
+    double input) and divided once.  Null when there is no non-null value.
+    """
+    v = _col(value)
+    n = F.count(v)
+    return F.when(n > 0, F.sum(v.cast(_WIDE)).cast("double") / n.cast("double"))

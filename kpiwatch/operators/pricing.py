@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
+from pyspark.sql.types import DecimalType
 
-from kpiwatch.functions.exact import div_half_up
+from kpiwatch.functions.exact import div_half_up, mean_of
 from kpiwatch.functions.sql import div_half_up as sql_div_half_up
 
 PERCENT = DecimalType(10, 2)
@@ -39,7 +39,7 @@ def pricing_by_reason(changes: DataFrame) -> DataFrame:
     pct = price_change_percent()
     return changes.groupBy("change_reason").agg(
         F.count(F.lit(1)).alias("change_count"),
-        F.avg(pct.cast(DoubleType())).alias("avg_price_change"),
+        mean_of(pct).alias("avg_price_change"),
         F.min(pct).alias("min_change"),
         F.max(pct).alias("max_change"),
     ).orderBy(F.col("change_count").desc(), F.col("change_reason").asc_nulls_last())
@@ -82,7 +82,7 @@ def most_repriced_products(changes: DataFrame, products: DataFrame, n: int = 5)
     joined = changes.join(products.select("product_id", "product_name", "category"), "product_id", "inner")
     g = joined.groupBy("product_name", "category").agg(
         F.count(F.lit(1)).alias("change_count"),
-        F.avg(price_change_percent().cast(DoubleType())).alias("avg_change"),
+        mean_of(price_change_percent()).alias("avg_change"),
     ).where(F.col("change_count") > 1)
     return g.orderBy(
         F.col("change_count").desc(), F.col("product_name").asc_nulls_first(), F.col("category").asc_nulls_first()

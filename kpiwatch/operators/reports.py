@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType
 
-from kpiwatch.functions.exact import div_half_up
+from kpiwatch.functions.exact import div_half_up, mean_of
 from kpiwatch.functions.formatting import currency_whole, grouped_integer, percent_text
 from kpiwatch.functions.sql import UNIQUE_FACTS, div_half_up as sql_div_half_up
 from kpiwatch.operators.facts import unique_facts
@@ -54,7 +54,7 @@ def daily_kpi_summary(facts: DataFrame, assume_unique: bool = False) -> DataFram
     return f.groupBy("metric_date").agg(
         F.sum("revenue").cast(TOTAL).alias("total_revenue"),
         F.sum("profit").cast(TOTAL).alias("total_profit"),
-        F.avg(F.col("margin").cast(DoubleType())).alias("avg_margin"),
+        mean_of("margin").alias("avg_margin"),
         F.sum("units_sold").cast(LongType()).alias("total_units"),
         F.countDistinct("store_id").alias("active_stores"),
         F.countDistinct("product_id").alias("products_sold"),
@@ -178,7 +178,7 @@ def top_stores(facts: DataFrame, stores: DataFrame, regions: DataFrame, n: int =
     g = perf.groupBy("store_name", "region_name").agg(
         F.sum("revenue").cast(TOTAL).alias("total_revenue"),
         F.sum("profit").cast(TOTAL).alias("total_profit"),
-        F.avg("avg_margin").alias("avg_margin"),
+        mean_of("avg_margin").alias("avg_margin"),
     )
     return g.orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("store_name").asc_nulls_first(),
@@ -192,7 +192,7 @@ def top_products(facts: DataFrame, products: DataFrame, n: int = 5, assume_uniqu
     g = perf.groupBy("product_name", "category").agg(
         F.sum("revenue").cast(TOTAL).alias("total_revenue"),
         F.sum("profit").cast(TOTAL).alias("total_profit"),
-        F.avg("avg_margin").alias("avg_margin"),
+        mean_of("avg_margin").alias("avg_margin"),
     )
     return g.orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first(),

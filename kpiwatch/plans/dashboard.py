@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, IntegerType
+from pyspark.sql.types import DecimalType, IntegerType
 
+from kpiwatch.functions.exact import mean_of
 from kpiwatch.functions.sql import DAILY_SERIES, UNIQUE_FACTS
 from kpiwatch.operators.detection import daily_kpi_totals
 from kpiwatch.operators.drivers import PRIMARY_DRIVER_SQL, ROOT_CAUSE_TEXT_SQL, driver_summaries
@@ -78,7 +79,7 @@ def anomaly_trends(log: DataFrame) -> DataFrame:
         "kpi_type", "severity", "status",
     ).agg(
         F.count(F.lit(1)).alias("anomaly_count"),
-        F.avg(F.abs(F.col("deviation_percent")).cast(DoubleType())).alias("avg_deviation"),
+        mean_of(F.abs(F.col("deviation_percent"))).alias("avg_deviation"),
         F.count(F.when(resolved, F.lit(1))).alias("resolved_count"),
         F.sum(days).alias("_days"),
         F.count(days).alias("_n"),
@@ -111,7 +112,7 @@ def kpi_cards(facts: DataFrame, log: DataFrame, start="2023-01-01", end="2024-12
     totals = f.agg(
         F.sum("revenue").cast(DecimalType(25, 2)).alias("total_revenue"),
         F.sum("profit").cast(DecimalType(25, 2)).alias("total_profit"),
-        F.avg(F.col("margin").cast(DoubleType())).alias("avg_margin"),
+        mean_of("margin").alias("avg_margin"),
     )
     count = in_date_range(log, start, end).agg(F.count(F.lit(1)).alias("anomaly_count"))
     # Both sides are single-row global aggregates.
