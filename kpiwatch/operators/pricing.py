@@ -89,6 +89,48 @@ def most_repriced_products(changes: DataFrame, products: DataFrame, n: int = 5)
     ).limit(n)
 
 
+def price_change_impact(changes: DataFrame, facts: DataFrame, days: int = 7,
+                        assume_unique: bool = False) -> DataFrame:
+    """A product's revenue and units in the ``days`` days before each price change and from it on.
+
+    Before: change_date - days .. change_date - 1; after: change_date ..
+    change_date + days - 1.  Facts count a metric_id once; a side without
+    facts sums to 0.  revenue_change_percent = (after - before) / before * 100,
+    exact and half away from zero, null when before is 0.  Changes without a
+    product or date are left out.
+
+    Facts are first reduced to product-day sums, and each change is expanded
+    to its 2 * days dates, so the join is an equi-join on (product, date)
+    whose change side is at most 2 * days rows per change.
+    """
+    from kpiwatch.operators.facts import unique_facts
+
+    d = F.col("change_date")
+    base = changes.where(F.col("product_id").isNotNull() & d.isNotNull())
+    expanded = base.select(
+        "change_id", "product_id", "change_date",
+        F.explode(F.sequence(F.date_sub(d, days), F.date_add(d, days - 1))).alias("metric_date"),
+    )
+    sums = unique_facts(facts, ["metric_date", "product_id", "revenue", "units_sold"], assume_unique).groupBy(
+        "product_id", "metric_date").agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units"))
+    joined = expanded.join(sums, ["product_id", "metric_date"], "left")
+    after = F.col("metric_date") >= F.col("change_date")
+    per_change = joined.groupBy("change_id").agg(
+        F.coalesce(F.sum(F.when(~after, F.col("revenue"))), F.lit(0)).cast(DecimalType(25, 2)).alias("revenue_before"),
+        F.coalesce(F.sum(F.when(after, F.col("revenue"))), F.lit(0)).cast(DecimalType(25, 2)).alias("revenue_after"),
+        F.coalesce(F.sum(F.when(~after, F.col("units"))), F.lit(0)).cast("bigint").alias("units_before"),
+        F.coalesce(F.sum(F.when(after, F.col("units"))), F.lit(0)).cast("bigint").alias("units_after"),
+    )
+    out = base.select("change_id", "product_id", "change_date", price_change_percent().alias("price_change_percent"))
+    return out.join(per_change, "change_id", "inner").select(
+        "change_id", "product_id", "change_date", "price_change_percent", "revenue_before", "revenue_after",
+        "units_before", "units_after",
+        F.when(F.col("revenue_before") != 0, div_half_up(
+            (F.col("revenue_after") - F.col("revenue_before")) * F.lit(100), F.col("revenue_before"), 2,
+            precision=20)).alias("revenue_change_percent"),
+    )
+
+
 # -- DuckDB statements of the results ----------------------------------------
 PCT_SQL = f"(CASE WHEN old_price > 0 THEN {sql_div_half_up('(new_price - old_price) * 100', 'old_price', 2, 10)} END)"
 
@@ -127,3 +169,23 @@ FROM pricing_changes c JOIN dim_products p ON p.product_id = c.product_id
 GROUP BY p.product_name, p.category HAVING count(*) > 1
 ORDER BY change_count DESC, p.product_name ASC NULLS FIRST, p.category ASC NULLS FIRST LIMIT 5
 """
+
+PRICE_CHANGE_IMPACT_SQL = f"""
+WITH facts AS (SELECT DISTINCT * FROM fact_kpi_metrics),
+pd AS (SELECT product_id, metric_date, sum(revenue) AS revenue, sum(units_sold) AS units FROM facts GROUP BY ALL),
+c AS (SELECT * FROM pricing_changes WHERE product_id IS NOT NULL AND change_date IS NOT NULL),
+s AS (
+  SELECT c.change_id,
+    CAST(coalesce(sum(pd.revenue) FILTER (WHERE pd.metric_date < c.change_date), 0) AS DECIMAL(25,2)) AS rb,
+    CAST(coalesce(sum(pd.revenue) FILTER (WHERE pd.metric_date >= c.change_date), 0) AS DECIMAL(25,2)) AS ra,
+    CAST(coalesce(sum(pd.units) FILTER (WHERE pd.metric_date < c.change_date), 0) AS BIGINT) AS ub,
+    CAST(coalesce(sum(pd.units) FILTER (WHERE pd.metric_date >= c.change_date), 0) AS BIGINT) AS ua
+  FROM c LEFT JOIN pd ON pd.product_id = c.product_id
+    AND pd.metric_date BETWEEN c.change_date - 7 AND c.change_date + 6
+  GROUP BY c.change_id
+)
+SELECT c.change_id, c.product_id, c.change_date, {PCT_SQL} AS price_change_percent,
+       s.rb AS revenue_before, s.ra AS revenue_after, s.ub AS units_before, s.ua AS units_after,
+       CASE WHEN s.rb <> 0 THEN {sql_div_half_up('(s.ra - s.rb) * 100', 's.rb', 2, 20)} END AS revenue_change_percent
+FROM c JOIN s USING (change_id)
+"""

@@ -138,6 +138,25 @@ def kpi_trend_with_anomalies(facts: DataFrame, log: DataFrame, assume_unique: bo
     )
 
 
+def triage_workload(log: DataFrame, as_of="2024-12-31") -> DataFrame:
+    """Per assignee (null: unassigned): anomalies by triage state and the age of open ones.
+
+    Open means status new, investigating or null.  Age is whole days from the
+    detection date to ``as_of``.
+    """
+    status = F.col("status")
+    is_open = status.isNull() | status.isin("new", "investigating")
+    age = F.datediff(F.lit(as_of).cast("date"), F.to_date("detection_date"))
+    return log.groupBy("assigned_to").agg(
+        F.count(F.when(is_open, F.lit(1))).alias("open_count"),
+        F.count(F.when(status == "investigating", F.lit(1))).alias("investigating_count"),
+        F.count(F.when(status == "resolved", F.lit(1))).alias("resolved_count"),
+        F.count(F.when(status == "false_positive", F.lit(1))).alias("false_positive_count"),
+        F.min(F.when(is_open, F.col("metric_date"))).alias("oldest_open_date"),
+        mean_of(F.when(is_open, age)).alias("mean_open_age_days"),
+    )
+
+
 # -- DuckDB statements of the results ----------------------------------------
 _DASHBOARD_BODY = f"""
 summ AS (
@@ -217,3 +236,15 @@ SELECT s.kpi_type, s.metric_date, s.value, coalesce(m.log_rows, 0) > 0 AS is_ano
          AS top_severity
 FROM series s LEFT JOIN marks m USING (kpi_type, metric_date)
 """
+
+TRIAGE_WORKLOAD_SQL = """
+SELECT assigned_to,
+       count(*) FILTER (WHERE status IS NULL OR status IN ('new', 'investigating')) AS open_count,
+       count(*) FILTER (WHERE status = 'investigating') AS investigating_count,
+       count(*) FILTER (WHERE status = 'resolved') AS resolved_count,
+       count(*) FILTER (WHERE status = 'false_positive') AS false_positive_count,
+       min(metric_date) FILTER (WHERE status IS NULL OR status IN ('new', 'investigating')) AS oldest_open_date,
+       avg(CAST(date_diff('day', CAST(detection_date AS DATE), DATE '2024-12-31') AS DOUBLE))
+         FILTER (WHERE status IS NULL OR status IN ('new', 'investigating')) AS mean_open_age_days
+FROM anomaly_log GROUP BY assigned_to
+"""

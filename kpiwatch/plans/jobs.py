@@ -268,6 +268,15 @@ def most_repriced_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- reporting --------------------------------------------------------------
+def triage_workload(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.triage_workload(Tables(spark, root).anomaly_log, DEFAULT_AS_OF)
+
+
+def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pricing.price_change_impact(t.price_changes, t.facts, 7)
+
+
 def kpi_data(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.kpi_data(t.facts, t.stores, t.products, t.regions)
