@@ -4,17 +4,21 @@ For an anomaly on day ``d`` of KPI ``k``, every store, product and region is
 compared between the day and its baseline, the ``lookback_days`` calendar
 days before it.  All anomalies and all three dimensions run in one plan:
 
-1. The fact feed is reduced to member-day sums ``(metric_date, driver_type,
-   member_id) -> KPI sums``.  This is the only pass over the facts; partial
-   aggregation absorbs hot members (the web storefront holds a large share of
-   all rows) before the shuffle.
-2. Each anomaly is expanded to the dates it needs (``d - lookback .. d``).
-   That side has at most ``(lookback + 1)`` rows per anomaly, so it is small;
-   the date equi-join lets the planner broadcast it at run time instead of
-   running a range (nested-loop) join.
-3. Member-day rows are summed back per (anomaly, member), ranked within
-   (anomaly, driver_type) with a window whose group limit is applied before
-   its shuffle, and only the kept rows get names.
+1. Each anomaly is expanded to the dates it needs (``d - lookback .. d``),
+   at most ``lookback + 1`` rows per anomaly and at most three anomalies
+   (one per KPI) per date, so this side is small and is broadcast; the date
+   equi-join replaces a range (nested-loop) join.
+2. The facts are cut to the dates inside some window (a broadcast semi-join
+   on distinct calendar dates) and reduced to member-day sums
+   ``(metric_date, driver_type, member_id) -> KPI sums``.  This is the
+   attribution's only pass over the facts; partial aggregation absorbs hot
+   members (the web storefront holds a large share of all rows) before the
+   shuffle.
+3. Member-day rows are summed back per (anomaly, member), joined to the
+   per-anomaly totals (broadcast, one row per anomaly), filtered, named, and
+   ranked within (anomaly, driver_type) with ``row_number <= top_n``, which
+   Spark evaluates as a partial group limit before the ranking shuffle, so
+   no task ever holds all members of an anomaly.
 
 The day's total change comes from the daily KPI totals over *all* facts,
 members or not, so rows of unnamed or unknown members still count in it.
