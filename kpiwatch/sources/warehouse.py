@@ -49,15 +49,18 @@ class Warehouse:
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
 
-    def _snapshots(self, name: str) -> list[int]:
+    def _snapshots(self, name: str, complete_only: bool = True) -> list[int]:
         fs, p = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             base = status.getPath().getName()
-            if base.startswith(_PREFIX) and fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                found.append(int(base[len(_PREFIX):]))
+            if not base.startswith(_PREFIX):
+                continue
+            if complete_only and not fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                continue
+            found.append(int(base[len(_PREFIX):]))
         return sorted(found)
 
     def _snapshot_path(self, name: str, number: int) -> str:
@@ -86,8 +89,13 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next snapshot of ``name``; returns its path."""
-        snaps = self._snapshots(name)
+        """Write ``df`` as the next snapshot of ``name``; returns its path.
+
+        The number follows every snapshot folder, finished or not, so a
+        write that died midway (its folder has no ``_SUCCESS``) is neither
+        read nor reused.
+        """
+        snaps = self._snapshots(name, complete_only=False)
         path = self._snapshot_path(name, (snaps[-1] + 1) if snaps else 1)
         writer = df.write.mode("errorifexists")
         if partition_by:
