@@ -28,10 +28,21 @@ def unique_facts(facts: DataFrame, columns=None, assume_unique: bool = False) ->
 
 
 def in_date_range(facts: DataFrame, start=None, end=None, column: str = "metric_date") -> DataFrame:
-    """Rows dated from ``start`` to ``end``, both included; None leaves a side open."""
+    """Rows dated from ``start`` to ``end``, both included; None leaves a side open.
+
+    The filter reaches the Parquet scan (row groups outside the range are
+    skipped).  On the warehouse fact table, which is partitioned by
+    ``metric_month``, the same bounds are applied to the month so whole
+    partitions are pruned.
+    """
     cond = F.lit(True)
+    month = column == "metric_date" and "metric_month" in facts.columns
     if start is not None:
         cond = cond & (F.col(column) >= F.lit(start).cast("date"))
+        if month:
+            cond = cond & (F.col("metric_month") >= F.trunc(F.lit(start).cast("date"), "month"))
     if end is not None:
         cond = cond & (F.col(column) <= F.lit(end).cast("date"))
+        if month:
+            cond = cond & (F.col("metric_month") <= F.lit(end).cast("date"))
     return facts.where(cond)

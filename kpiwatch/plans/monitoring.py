@@ -64,11 +64,12 @@ def period_bounds(as_of, period_days: int):
     return end - dt.timedelta(days=period_days), end
 
 
-def score_period(facts: DataFrame, as_of, config: DetectionConfig) -> tuple[DataFrame, DataFrame]:
+def score_period(facts: DataFrame, as_of, config: DetectionConfig,
+                 assume_unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """(period facts, scored daily series) for the trailing period ending ``as_of``."""
     start, end = period_bounds(as_of, config.period_days)
     period = in_date_range(facts, start, end)
-    daily = detection.daily_kpi_totals(period, config.kpis)
+    daily = detection.daily_kpi_totals(period, config.kpis, assume_unique)
     return period, detection.rolling_baseline(daily, config)
 
 
@@ -131,7 +132,7 @@ def driver_rows(candidates: DataFrame, anomalies: DataFrame, existing_drivers: D
 
 def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, products: DataFrame,
                   regions: DataFrame, as_of="2024-12-31", now=None,
-                  config: DetectionConfig = DetectionConfig()) -> dict:
+                  config: DetectionConfig = DetectionConfig(), assume_unique: bool = False) -> dict:
     """One monitoring run against the warehouse's anomaly_log and root_cause_drivers.
 
     The period's facts are read twice: once for the daily series and once for
@@ -139,11 +140,14 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
     and date) and the run's new rows are staged as small tables, so every
     later step reads them instead of recomputing them, and the log is never
     appended to by a job that reads it.  Returns ``{"anomalies", "drivers",
-    "rejected", "summary"}`` read back from what the run wrote.
+    "rejected", "summary"}`` read back from what the run wrote.  Pass
+    ``assume_unique=True`` when ``facts`` is the warehouse fact table written
+    by the ingest (one row per metric_id): the de-duplication shuffles are
+    skipped and the period prunes month partitions.
     """
     if now is None:
         now = dt.datetime.combine(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1), dt.time())
-    period, scored = score_period(facts, as_of, config)
+    period, scored = score_period(facts, as_of, config, assume_unique)
     warehouse.replace("run_scored", scored)
     scored = warehouse.read("run_scored")
     if scored.limit(1).count() == 0:
@@ -158,7 +162,8 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
     drivers = warehouse.read("root_cause_drivers")
     todo = staged.join(drivers.select("anomaly_id"), "anomaly_id", "left_anti")
     daily = scored.select("kpi_type", "metric_date", "value")
-    cand = attribution.root_cause_candidates(period, daily, todo, stores, products, regions, config)
+    cand = attribution.root_cause_candidates(period, daily, todo, stores, products, regions, config,
+                                             assume_unique=assume_unique)
     warehouse.replace("run_drivers", driver_rows(cand, todo, drivers, now))
     run_drivers = warehouse.read("run_drivers")
     warehouse.append("root_cause_drivers", conform(run_drivers, ROOT_CAUSE_DRIVERS))

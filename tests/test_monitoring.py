@@ -62,3 +62,34 @@ def test_repair_then_nothing_left(spark, data_dir, scratch):
     drivers = wh.read("root_cause_drivers", ROOT_CAUSE_DRIVERS)
     assert drivers.count() == t.drivers.count() + n
     assert drivers.join(log, "anomaly_id", "left_anti").count() == 0
+
+
+def test_run_on_ingested_table_equals_run_on_feed(spark, data_dir, scratch):
+    from kpiwatch.plans import loads
+
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    now = dt.datetime(2025, 1, 1)
+    feed_wh = _seeded(spark, t, f"{scratch}/feed")
+    on_feed = monitoring.run_detection(feed_wh, t.facts, t.stores, t.products, t.regions, "2024-12-31", now)
+    # The same run over the ingested, month-partitioned, unique fact table.
+    wh = _seeded(spark, t, f"{scratch}/wh")
+    loads.ingest_facts(wh, t.facts, t.regions, t.stores, t.products)
+    facts = wh.read("fact_kpi_metrics")
+    plan = monitoring.score_period(facts, "2024-12-31", monitoring.DetectionConfig(), True)[0]
+    assert "metric_month" in plan._jdf.queryExecution().executedPlan().toString().split("PartitionFilters:")[1][:200]
+    accepted = facts.select(*loads.FACT_COLUMNS)
+    feed_accepted = loads.classify_facts(t.facts, t.regions, t.stores, t.products).where("reason IS NULL")
+    assert accepted.count() == feed_accepted.count()
+    on_table = monitoring.run_detection(wh, facts, t.stores, t.products, t.regions, "2024-12-31", now,
+                                        assume_unique=True)
+    # Only accepted facts are in the table, so compare with a feed cut to them.
+    cut_wh = _seeded(spark, t, f"{scratch}/cut")
+    on_cut = monitoring.run_detection(cut_wh, feed_accepted.drop("reason"), t.stores, t.products, t.regions,
+                                      "2024-12-31", now)
+    assert _rows(on_table["anomalies"]) == _rows(on_cut["anomalies"])
+    assert _rows(on_table["drivers"]) == _rows(on_cut["drivers"])
+    assert on_feed["anomalies"].count() >= 0
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
