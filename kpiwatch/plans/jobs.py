@@ -44,18 +44,26 @@ def _warehouse(spark: SparkSession, purpose: str, seed: Tables | None = None, ta
 
 # -- detection --------------------------------------------------------------
 def daily_kpi_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue, profit and margin totals as one long series per KPI: the detector's input."""
     return detection.daily_kpi_totals(Tables(spark, root).facts)
 
 
 def rolling_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Every point of each KPI series with its rolling 28-point mean, deviation and z-score, for trend
+    charts and threshold tuning.
+    """
     return detection.rolling_baseline_report(Tables(spark, root).facts)
 
 
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose KPI total leaves its rolling baseline by more than the medium threshold, over the whole
+    history.
+    """
     return detection.detect_anomalies(Tables(spark, root).facts)
 
 
 def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """How many days each sensitivity level would flag, per KPI and severity, to choose a threshold."""
     return detection.sensitivity_sweep(Tables(spark, root).facts)
 
 
@@ -75,100 +83,129 @@ def _root_causes(spark: SparkSession, root: str, baseline: str) -> DataFrame:
 
 
 def find_root_causes(spark: SparkSession, root: str) -> DataFrame:
+    """For every detected anomaly, the stores, products and regions that explain most of the day's move
+    against the 28 days before.
+    """
     return _root_causes(spark, root, "sum")
 
 
 def find_root_causes_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """The same attribution against each member's mean day over the baseline instead of the baseline's sum."""
     return _root_causes(spark, root, "mean")
 
 
 # -- anomaly log and drivers ------------------------------------------------
 def kpi_trend_with_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The daily KPI series with the logged anomalies (count and worst severity) marked on it."""
     t = Tables(spark, root)
     return dashboard.kpi_trend_with_anomalies(t.facts, t.anomaly_log)
 
 
 def headline_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The three drivers shown in a run summary per logged anomaly: stores first, then products, then
+    regions.
+    """
     return drivers.headline_drivers(Tables(spark, root).drivers)
 
 
 def root_cause_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged anomaly's drivers as one readable line, largest contribution first."""
     return drivers.root_cause_text(Tables(spark, root).drivers)
 
 
 def primary_driver(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged anomaly's single largest driver across all driver types."""
     return drivers.primary_driver(Tables(spark, root).drivers)
 
 
 def driver_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how strongly each store, product and region drives anomalies (the treemap's table)."""
     return drivers.driver_breakdown(Tables(spark, root).drivers)
 
 
 def anomaly_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged anomaly with its root-cause line and primary driver."""
     t = Tables(spark, root)
     return dashboard.anomaly_dashboard(t.anomaly_log, t.drivers)
 
 
 def anomaly_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver of the logged anomalies, ranked within its type, for drilling down from the dashboard."""
     t = Tables(spark, root)
     return drivers.anomaly_drilldown(t.anomaly_log, t.drivers)
 
 
 def recent_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard rows dated within 30 days of the last business date, newest first."""
     t = Tables(spark, root)
     return dashboard.recent_anomalies(t.anomaly_log, t.drivers, DEFAULT_AS_OF, 30)
 
 
 def recent_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows whose date is within 30 days before a moment (noon of the last business date)."""
     # Noon on the last business date: the boundary date 30 days back is excluded.
     return dashboard.recent_anomaly_log(Tables(spark, root).anomaly_log, f"{DEFAULT_AS_OF} 12:00:00", 30)
 
 
 def slice_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard slicers' result; with no slicer set, every logged anomaly."""
     return dashboard.slice_anomalies(Tables(spark, root).anomaly_log)
 
 
 def anomaly_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly anomaly counts, mean absolute deviation and resolution speed per KPI, severity and status."""
     return dashboard.anomaly_trends(Tables(spark, root).anomaly_log)
 
 
 def anomalies_by_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Anomaly counts per KPI and severity, plus per severity overall."""
     return dashboard.anomalies_by_severity(Tables(spark, root).anomaly_log)
 
 
 def anomalies_by_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """Anomaly counts per KPI, plus the total."""
     return dashboard.anomalies_by_kpi(Tables(spark, root).anomaly_log)
 
 
 def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's headline numbers for the whole two-year range."""
     t = Tables(spark, root)
     return dashboard.kpi_cards(t.facts, t.anomaly_log, DEFAULT_START, DEFAULT_AS_OF)
 
 
 # -- loads ------------------------------------------------------------------
 def refresh_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the three dimensions into a new warehouse, with counts of rows read, loaded and
+    rejected.
+    """
     t = Tables(spark, root)
     wh = _warehouse(spark, "refresh_dimensions")
     return loads.refresh_dimensions(wh, t.regions, t.stores, t.products)
 
 
 def dimension_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every dimension row the refresh refuses, with the first rule it breaks."""
     t = Tables(spark, root)
     return loads.dimension_rejects(t.regions, t.stores, t.products)
 
 
 def ingest_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The landed fact feed appended once per metric_id into a month-partitioned warehouse table; returns
+    the table.
+    """
     t = Tables(spark, root)
     wh = _warehouse(spark, "ingest_facts")
     return loads.ingest_facts(wh, t.facts, t.regions, t.stores, t.products)
 
 
 def fact_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed fact the ingest refuses, with the first rule it breaks."""
     t = Tables(spark, root)
     return loads.fact_rejects(t.facts, t.regions, t.stores, t.products)
 
 
 def load_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the price-change table with each change's percentage; rejected rows are quarantined."""
     t = Tables(spark, root)
     wh = _warehouse(spark, "load_price_changes")
     return loads.load_price_changes(wh, t.price_changes, t.products)
@@ -181,6 +218,7 @@ def _feed_glob(root: str) -> str:
 
 
 def stream_ingest_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact ingest run as a checkpointed stream over the landed feed; returns the resulting table."""
     t = Tables(spark, root)
     wh = _warehouse(spark, "stream_ingest_facts")
     q = streaming.stream_ingest_facts(
@@ -192,6 +230,7 @@ def stream_ingest_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_kpi_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals kept current by a checkpointed stream over the landed feed; returns the latest totals."""
     wh = _warehouse(spark, "stream_daily_kpi_totals")
     q = streaming.stream_daily_kpi_totals(
         spark, _feed_glob(root), wh, f"{wh.root}/_checkpoint"
@@ -202,6 +241,9 @@ def stream_daily_kpi_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # -- monitoring and triage --------------------------------------------------
 def run_detection(spark: SparkSession, root: str) -> DataFrame:
+    """The monitoring run for the last 90 days: logs anomalies not logged yet and their drivers; returns
+    the new anomalies.
+    """
     t = Tables(spark, root)
     wh = _warehouse(spark, "run_detection", t, ("anomaly_log", "root_cause_drivers"))
     out = monitoring.run_detection(
@@ -211,6 +253,9 @@ def run_detection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_missing_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers for every logged anomaly that has none, appended to the driver table; returns the appended
+    rows.
+    """
     t = Tables(spark, root)
     wh = _warehouse(spark, "repair_missing_drivers", t, ("anomaly_log", "root_cause_drivers"))
     return monitoring.repair_missing_drivers(
@@ -219,17 +264,20 @@ def repair_missing_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_status_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The triage batch applied in order to a new log snapshot; returns each changed anomaly's final state."""
     t = Tables(spark, root)
     wh = _warehouse(spark, "apply_status_updates", t, ("anomaly_log",))
     return maintenance.apply_status_updates(wh, t.status_updates)
 
 
 def status_update_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every refused triage request with its reason."""
     t = Tables(spark, root)
     return triage.status_update_rejects(t.anomaly_log, t.status_updates)
 
 
 def dedupe_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log collapsed to its first row per date and KPI, with only those rows' drivers kept."""
     t = Tables(spark, root)
     wh = _warehouse(spark, "dedupe_anomaly_log", t, ("anomaly_log", "root_cause_drivers"))
     return maintenance.dedupe_anomaly_log(wh)
@@ -244,153 +292,189 @@ def purge_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_reporting_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the reporting views as SQL temp views; returns each view's column and row count."""
     t = Tables(spark, root)
     return views.register_reporting_views(t.facts, t.stores, t.products, t.regions, t.anomaly_log, t.drivers)
 
 
 # -- pricing ----------------------------------------------------------------
 def pricing_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Price-change counts and percentage statistics per change reason, most frequent first."""
     return pricing.pricing_by_reason(Tables(spark, root).price_changes)
 
 
 def price_change_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Price changes per percentage band, from large decrease to large increase."""
     return pricing.price_change_histogram(Tables(spark, root).price_changes)
 
 
 def latest_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most recent price changes of known products."""
     t = Tables(spark, root)
     return pricing.latest_price_changes(t.price_changes, t.products)
 
 
 def most_repriced_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product names repriced more than once, most repriced first."""
     t = Tables(spark, root)
     return pricing.most_repriced_products(t.price_changes, t.products)
 
 
 # -- reporting --------------------------------------------------------------
 def triage_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per assignee, anomalies by triage state and the age of the open ones."""
     return dashboard.triage_workload(Tables(spark, root).anomaly_log, DEFAULT_AS_OF)
 
 
 def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """A product's revenue and units in the week before each price change and from it on."""
     t = Tables(spark, root)
     return pricing.price_change_impact(t.price_changes, t.facts, 7)
 
 
 def kpi_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact with its store, product and region attributes (left joins)."""
     t = Tables(spark, root)
     return reports.kpi_data(t.facts, t.stores, t.products, t.regions)
 
 
 def daily_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting layer's daily view: sums, mean margin, units, active stores, products sold and
+    transactions.
+    """
     return reports.daily_kpi_summary(Tables(spark, root).facts)
 
 
 def approx_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active stores and products sold, estimated by sketches for a cheap refresh at scale."""
     return reports.approx_daily_activity(Tables(spark, root).facts)
 
 
 def store_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measures per store and the region its facts were booked to."""
     t = Tables(spark, root)
     return reports.store_performance(t.facts, t.stores, t.regions)
 
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measures per product with its name, category and subcategory."""
     t = Tables(spark, root)
     return reports.product_performance(t.facts, t.products)
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, mean margin and selling products per category, largest revenue first."""
     t = Tables(spark, root)
     return reports.category_performance(t.facts, t.products)
 
 
 def regional_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, mean margin and selling stores per region, largest revenue first."""
     t = Tables(spark, root)
     return reports.regional_performance(t.facts, t.stores, t.regions)
 
 
 def store_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stores per region and store type."""
     t = Tables(spark, root)
     return reports.store_distribution(t.stores, t.regions)
 
 
 def product_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Products per category."""
     return reports.product_distribution(Tables(spark, root).products)
 
 
 def latest_days(spark: SparkSession, root: str) -> DataFrame:
+    """The seven most recent days of the daily summary."""
     return reports.latest_days(Tables(spark, root).facts, 7)
 
 
 def recent_days_report(spark: SparkSession, root: str) -> DataFrame:
+    """Formatted totals of the last days before the last business date, newest first."""
     return reports.recent_days_report(Tables(spark, root).facts, DEFAULT_AS_OF, 5)
 
 
 def top_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The five store names (per region) with the highest revenue."""
     t = Tables(spark, root)
     return reports.top_stores(t.facts, t.stores, t.regions, 5)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five product names (per category) with the highest revenue."""
     t = Tables(spark, root)
     return reports.top_products(t.facts, t.products, 5)
 
 
 def latest_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The five newest facts, to eyeball the last load."""
     return reports.latest_facts(Tables(spark, root).facts, 5)
 
 
 def store_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten stores with their region's name, to check a dimension load."""
     t = Tables(spark, root)
     return reports.store_preview(t.stores, t.regions, 10)
 
 
 def product_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten products, to check a dimension load."""
     return reports.product_preview(Tables(spark, root).products, 10)
 
 
 def region_list(spark: SparkSession, root: str) -> DataFrame:
+    """All regions, to check the region load."""
     return reports.region_list(Tables(spark, root).regions)
 
 
 def backfill_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Profit and units refilled on facts that arrived with either at zero (unit price 100.00)."""
     return reports.backfill_measures(Tables(spark, root).facts, "100.00")
 
 
 # -- quality ----------------------------------------------------------------
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every broken reference: stores without a region, facts without a store or product, price changes
+    without a product.
+    """
     t = Tables(spark, root)
     return quality.orphan_rows(t.regions, t.stores, t.products, t.facts, t.price_changes)
 
 
 def row_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Table row counts against the seeded warehouse's expected sizes."""
     t = Tables(spark, root)
     names = ("dim_regions", "dim_stores", "dim_products", "fact_kpi_metrics", "pricing_changes", "anomaly_log")
     return quality.row_count_report({n: t(n) for n in names})
 
 
 def readiness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each load stage's input tables hold enough rows."""
     t = Tables(spark, root)
     names = ("dim_regions", "dim_stores", "dim_products", "fact_kpi_metrics")
     return quality.readiness_report({n: t(n) for n in names})
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Five integrity issue counts, each passing at zero."""
     t = Tables(spark, root)
     return quality.integrity_report(t.regions, t.stores, t.products, t.facts)
 
 
 def fact_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of facts with null or negative revenue or zero units."""
     return quality.fact_quality_report(Tables(spark, root).facts)
 
 
 def pricing_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of price changes with missing values, bad prices or unknown products."""
     t = Tables(spark, root)
     return quality.pricing_quality_report(t.price_changes, t.products)
 
 
 def view_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the three fact-based reporting views return rows."""
     t = Tables(spark, root)
     return quality.view_health_report({
         "daily_kpi_summary": reports.daily_kpi_summary(t.facts),
@@ -400,6 +484,7 @@ def view_health_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared-constraint violation of every table, before a write."""
     t = Tables(spark, root)
     names = ("dim_regions", "dim_stores", "dim_products", "fact_kpi_metrics", "pricing_changes",
              "anomaly_log", "root_cause_drivers")
@@ -407,6 +492,7 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """First and last date, span and distinct dates of each dated table."""
     t = Tables(spark, root)
     return quality.date_coverage({
         "fact_kpi_metrics.metric_date": (t.facts, "metric_date"),
