@@ -59,3 +59,13 @@ def mean_of(value) -> Column:
     v = _col(value)
     n = F.count(v)
     return F.when(n > 0, F.sum(v.cast(_WIDE)).cast("double") / n.cast("double"))
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime or ISO string.
+
+    A Python datetime passed to ``F.lit`` is read in the session time zone;
+    going through its ISO text keeps wall-clock times exactly as given.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from kpiwatch.functions.exact import mean_of
+from kpiwatch.functions.exact import mean_of, ntz_literal
 from kpiwatch.functions.sql import DAILY_SERIES, UNIQUE_FACTS
 from kpiwatch.operators.detection import daily_kpi_totals
 from kpiwatch.operators.drivers import PRIMARY_DRIVER_SQL, ROOT_CAUSE_TEXT_SQL, driver_summaries
@@ -42,7 +42,7 @@ def recent_anomalies(log: DataFrame, drivers: DataFrame, as_of="2024-12-31", day
 
 def recent_anomaly_log(log: DataFrame, now, days: int = 30) -> DataFrame:
     """Log rows whose date, taken as its midnight, is at or after ``now - days``."""
-    cutoff = F.lit(now).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
+    cutoff = ntz_literal(now) - F.expr(f"INTERVAL {int(days)} DAYS")
     rows = log.where(F.col("metric_date").cast("timestamp_ntz") >= cutoff).select(
         "anomaly_id", "metric_date", "kpi_type", "severity", "deviation_percent",
         "actual_value", "expected_value", "anomaly_score",

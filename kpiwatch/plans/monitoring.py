@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from kpiwatch.config import KPI_TYPES, DetectionConfig
-from kpiwatch.functions.exact import div_half_up
+from kpiwatch.functions.exact import div_half_up, ntz_literal
 from kpiwatch.functions.sql import DAILY_SERIES, SCORED_SERIES, SEVERITY
 from kpiwatch.functions.sql import div_half_up as sql_div_half_up
 from kpiwatch.operators import attribution, detection
@@ -77,7 +77,7 @@ def log_rows(flagged: DataFrame, now) -> DataFrame:
     """Flagged points shaped as log rows, rounded exactly; deviation null when the mean is 0."""
     n = F.col("n_values")
     return flagged.select(
-        F.lit(now).cast("timestamp_ntz").alias("detection_date"),
+        ntz_literal(now).alias("detection_date"),
         "metric_date", "kpi_type",
         F.round(F.col("z_score"), 4).cast(DecimalType(10, 4)).alias("anomaly_score"),
         div_half_up(F.col("window_sum"), n, 2, precision=15).alias("expected_value"),
@@ -126,7 +126,7 @@ def driver_rows(candidates: DataFrame, anomalies: DataFrame, existing_drivers: D
     )
     out = numbered.select(*DRIVER_COLUMNS)
     if now is not None:
-        out = out.withColumn("created_at", F.lit(now).cast("timestamp_ntz"))
+        out = out.withColumn("created_at", ntz_literal(now))
     return out
 
 
@@ -194,7 +194,7 @@ def repair_missing_drivers(warehouse: Warehouse, facts: DataFrame, stores: DataF
     log = warehouse.read("anomaly_log")
     drivers = warehouse.read("root_cause_drivers")
     rows = missing_driver_rows(log, drivers, facts, stores, products, regions, config)
-    stamp = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+    stamp = ntz_literal(now) if now is not None else F.localtimestamp()
     warehouse.replace("repair_drivers", rows.withColumn("created_at", stamp))
     staged = warehouse.read("repair_drivers")
     warehouse.append("root_cause_drivers", conform(staged, ROOT_CAUSE_DRIVERS))
