@@ -79,3 +79,35 @@ def test_window_check_sees_an_unpartitioned_window(spark):
 
     df = spark.range(3).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert _window_partition_sizes(df) == [0]
+
+
+def _job_count(spark, run) -> int:
+    group = f"count-{id(run)}"
+    spark.sparkContext.setJobGroup(group, "job count")
+    try:
+        run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_attribution_job_count_does_not_grow_with_anomalies(spark, data_dir):
+    from kpiwatch.config import DetectionConfig
+    from kpiwatch.operators import attribution, detection
+    from kpiwatch.sources.tables import Tables
+
+    def run_for(folder, sensitivity):
+        t = Tables(spark, str(data_dir / folder))
+        cfg = DetectionConfig(sensitivity=sensitivity)
+        daily = detection.daily_kpi_totals(t.facts)
+        flagged = detection.flag(detection.rolling_baseline(daily, cfg), cfg.threshold)
+        n = flagged.count()
+        jobs_run = _job_count(spark, lambda: attribution.find_root_causes(
+            t.facts, daily, flagged, t.stores, t.products, t.regions, cfg).write.format("noop").mode(
+            "overwrite").save())
+        return n, jobs_run
+
+    few, jobs_few = run_for("sf0.001", "low")
+    many, jobs_many = run_for("sf0.001", "high")
+    assert many > few
+    assert jobs_few > 0 and jobs_many == jobs_few
