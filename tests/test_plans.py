@@ -1,5 +1,7 @@
 """Plan checks: the jobs stay in the JVM and never fall back to nested loops."""
 
+import uuid
+
 import pytest
 
 from kpiwatch.plans import jobs
@@ -82,7 +84,7 @@ def test_window_check_sees_an_unpartitioned_window(spark):
 
 
 def _job_count(spark, run) -> int:
-    group = f"count-{id(run)}"
+    group = f"count-{uuid.uuid4().hex}"
     spark.sparkContext.setJobGroup(group, "job count")
     try:
         run()
