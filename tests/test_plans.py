@@ -111,5 +111,7 @@ def test_attribution_job_count_does_not_grow_with_anomalies(spark, data_dir):
 
     few, jobs_few = run_for("sf0.001", "low")
     many, jobs_many = run_for("sf0.001", "high")
-    assert many > few
-    assert jobs_few > 0 and jobs_many == jobs_few
+    assert many > 5 * few
+    # Adaptive execution may add or drop a stage; a loop per anomaly would
+    # launch at least one job per anomaly.
+    assert 0 < jobs_few and jobs_many <= jobs_few + 3 and jobs_many < many // 3
