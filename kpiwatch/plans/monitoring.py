@@ -27,7 +27,7 @@ from kpiwatch.functions.sql import DAILY_SERIES, SCORED_SERIES, SEVERITY
 from kpiwatch.functions.sql import div_half_up as sql_div_half_up
 from kpiwatch.operators import attribution, detection
 from kpiwatch.operators.attribution import driver_type_position, root_cause_base_sql
-from kpiwatch.operators.facts import in_date_range
+from kpiwatch.operators.facts import in_date_range, unique_facts
 from kpiwatch.schemas import ANOMALY_LOG, ROOT_CAUSE_DRIVERS
 from kpiwatch.sources.tables import conform
 from kpiwatch.sources.warehouse import Warehouse
@@ -36,6 +36,10 @@ RUN_COLUMNS = (
     "anomaly_id", "detection_date", "metric_date", "kpi_type", "anomaly_score", "expected_value",
     "actual_value", "deviation_percent", "severity", "status",
 )
+# Fact columns a monitoring run reads.
+RUN_FACT_COLUMNS = (
+    "metric_date", "store_id", "product_id", "region_id", "revenue", "profit", "margin",
+)
 DRIVER_COLUMNS = (
     "driver_id", "anomaly_id", "driver_type", "driver_entity_id", "driver_entity_name",
     "contribution_percent", "impact_value",
@@ -147,6 +151,13 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
     """
     if now is None:
         now = dt.datetime.combine(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1), dt.time())
+    if not assume_unique:
+        # Stage the period's facts once, de-duplicated: scoring and
+        # attribution both read this snapshot, so the feed is scanned and
+        # shuffled once and both passes see exactly the same rows.
+        start, end = period_bounds(as_of, config.period_days)
+        warehouse.replace("run_facts", unique_facts(in_date_range(facts, start, end), RUN_FACT_COLUMNS))
+        facts, assume_unique = warehouse.read("run_facts"), True
     period, scored = score_period(facts, as_of, config, assume_unique)
     warehouse.replace("run_scored", scored)
     scored = warehouse.read("run_scored")
