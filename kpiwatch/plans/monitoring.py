@@ -139,11 +139,12 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
                   config: DetectionConfig = DetectionConfig(), assume_unique: bool = False) -> dict:
     """One monitoring run against the warehouse's anomaly_log and root_cause_drivers.
 
-    The period's facts are read twice: once for the daily series and once for
-    the member-day sums of attribution.  The scored series (one row per KPI
-    and date) and the run's new rows are staged as small tables, so every
-    later step reads them instead of recomputing them, and the log is never
-    appended to by a job that reads it.  Returns ``{"anomalies", "drivers",
+    The period's facts are de-duplicated and staged once; the daily series
+    and the member-day sums of attribution both read that snapshot.  The
+    scored series (one row per KPI and date) and the run's new rows are
+    staged as small tables too, so every later step reads them instead of
+    recomputing them, and the log is never appended to by a job that reads
+    it.  Returns ``{"anomalies", "drivers",
     "rejected", "summary"}`` read back from what the run wrote.  Pass
     ``assume_unique=True`` when ``facts`` is the warehouse fact table written
     by the ingest (one row per metric_id): the de-duplication shuffles are
