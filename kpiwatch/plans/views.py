@@ -49,3 +49,20 @@ def register_reporting_views(facts: DataFrame, stores: DataFrame, products: Data
         for name in views
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+# The recent-anomalies read as SQL over the published dashboard view, with
+# named parameters (the reporting procedure's SQL form).
+RECENT_ANOMALIES_VIEW_SQL = """
+SELECT * FROM vw_anomaly_dashboard
+WHERE metric_date >= date_sub(CAST(:as_of AS DATE), :days_back)
+ORDER BY metric_date DESC, severity DESC, anomaly_id ASC
+"""
+
+
+def recent_anomalies_sql(spark, as_of="2024-12-31", days_back: int = 30) -> DataFrame:
+    """Dashboard rows dated on or after ``as_of - days_back``, read through the view.
+
+    Needs ``register_reporting_views`` to have run in this session.
+    """
+    return spark.sql(RECENT_ANOMALIES_VIEW_SQL, args={"as_of": str(as_of), "days_back": int(days_back)})

@@ -74,3 +74,23 @@ def test_orphans_include_null_references(spark):
                               spark.createDataFrame([], "metric_id long, store_id long, product_id long"),
                               spark.createDataFrame([], "change_id long, product_id long"))
     assert sorted((r.child_id, r.ref_value) for r in out.collect()) == [(11, None), (12, 8)]
+
+
+def test_recent_anomalies_through_the_view(spark, data_dir):
+    from kpiwatch.plans import dashboard
+
+    root = str(data_dir / "sf0.01")
+    t = Tables(spark, root)
+    views.register_reporting_views(t.facts, t.stores, t.products, t.regions, t.anomaly_log, t.drivers).collect()
+    via_view = [tuple(r) for r in views.recent_anomalies_sql(spark, "2024-12-31", 60).collect()]
+    direct = [tuple(r) for r in dashboard.recent_anomalies(t.anomaly_log, t.drivers, "2024-12-31", 60).collect()]
+    assert via_view == direct and via_view
+
+
+def test_command_line(capsys, data_dir, spark):
+    from kpiwatch.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "detect_anomalies" in capsys.readouterr().out.split()
+    assert main(["region_list", str(data_dir / "sf0.001"), "--show", "3"]) == 0
+    assert "region_name" in capsys.readouterr().out
