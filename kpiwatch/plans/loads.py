@@ -17,7 +17,6 @@ from kpiwatch.schemas import FACT_KPI_METRICS, KEYS, REQUIRED, TEXT_LIMITS
 from kpiwatch.sources.warehouse import Warehouse
 
 FACT_COLUMNS = tuple(f.name for f in FACT_KPI_METRICS.fields)
-DIMENSION_TABLES = ("dim_regions", "dim_stores", "dim_products")
 
 
 def _first_reason(rules) -> Column:
