@@ -37,6 +37,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Warehouse:
+    """Tables under ``root``, read and written by name.
+
+    The snapshot folders are named like partitions, so a table's history can
+    be read directly when needed: ``spark.read.parquet(f"{root}/anomaly_log")``
+    has a ``snapshot`` column.  Jobs always go through :meth:`read`, which
+    returns only the newest finished snapshot.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
