@@ -1,8 +1,10 @@
 """Typed reads of the landed extracts.
 
-Every table is read with its declared schema, so a drifted file fails fast
-instead of silently changing a type, and Catalyst can push filters and column
-pruning straight into the Parquet scan.
+Every table is read with its declared schema, so a column whose type drifted
+fails the read instead of silently changing a result, and Catalyst can push
+filters and column pruning straight into the Parquet scan.  A declared
+column that the files lack would otherwise read as nulls, so the files'
+columns are checked first (from the Parquet footers, without a job).
 """
 
 from __future__ import annotations
@@ -16,9 +18,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read extract ``name`` (``<root>/<name>.parquet``) with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
+    """Read extract ``name`` (``<root>/<name>.parquet``) with its declared schema.
+
+    With ``strict`` a declared column missing from the files raises instead
+    of reading as nulls.
+    """
+    path = table_path(root, name)
+    schema = SCHEMAS[name]
+    if strict:
+        present = set(spark.read.parquet(path).columns)
+        missing = [f.name for f in schema.fields if f.name not in present]
+        if missing:
+            raise ValueError(f"{path} lacks declared columns {missing}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:

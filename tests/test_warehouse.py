@@ -22,3 +22,16 @@ def test_missing_table(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     assert not wh.exists("nothing")
     assert wh.read_or_empty("nothing", "id long").count() == 0
+
+
+def test_extract_missing_a_column_is_refused(spark, scratch):
+    import pytest
+
+    from kpiwatch.sources.tables import read_table
+
+    # A made-up region extract that lost its country column.
+    spark.createDataFrame([(1, "North")], "region_id long, region_name string").write.parquet(
+        f"{scratch}/dim_regions.parquet")
+    with pytest.raises(ValueError, match="country"):
+        read_table(spark, scratch, "dim_regions")
+    assert read_table(spark, scratch, "dim_regions", strict=False).first().country is None
