@@ -67,3 +67,18 @@ def test_stream_daily_totals_equal_batch(spark, data_dir, scratch):
     want = reports.daily_kpi_summary(t.facts).select(
         "metric_date", "total_revenue", "total_profit", "total_units", "transaction_count")
     assert _rows(got) == _rows(want)
+
+
+def test_continuous_trigger_then_stop(spark, data_dir, scratch):
+    t = Tables(spark, str(data_dir / "sf0.001"))
+    landing = f"{scratch}/landing"
+    t.facts.write.parquet(f"{landing}/part=0")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    q = ingest.stream_daily_kpi_totals(spark, f"{landing}/*", wh, f"{scratch}/ckpt", available_now=False)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    want = reports.daily_kpi_summary(t.facts).select(
+        "metric_date", "total_revenue", "total_profit", "total_units", "transaction_count")
+    assert _rows(ingest.current_daily_totals(wh)) == _rows(want)
