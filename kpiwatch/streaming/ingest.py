@@ -27,13 +27,13 @@ TOTAL = DecimalType(25, 2)
 
 
 def _start(spark: SparkSession, landing: str, checkpoint: str, handler, max_files: int | None,
-           available_now: bool, name: str):
+           available_now: bool, name: str, interval: str = "1 minute"):
     reader = spark.readStream.schema(FACT_KPI_METRICS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(landing)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -45,11 +45,11 @@ def ingest_batch(warehouse: Warehouse, batch: DataFrame, regions: DataFrame, sto
 
 def stream_ingest_facts(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
                         regions: DataFrame, stores: DataFrame, products: DataFrame,
-                        max_files: int | None = 1000, available_now: bool = True):
+                        max_files: int | None = 1000, available_now: bool = True, interval: str = "1 minute"):
     """Start the continuous fact ingest; returns the StreamingQuery.
 
     With ``available_now`` the query processes what has landed and stops;
-    otherwise it polls every minute.  ``max_files`` bounds each micro-batch,
+    otherwise it polls every ``interval``.  ``max_files`` bounds each micro-batch,
     so a large backlog is worked off in steps that each commit to the
     checkpoint.
     """
@@ -57,7 +57,7 @@ def stream_ingest_facts(spark: SparkSession, landing: str, warehouse: Warehouse,
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(warehouse, batch, regions, stores, products)
 
-    return _start(spark, landing, checkpoint, handle, max_files, available_now, "stream_ingest_facts")
+    return _start(spark, landing, checkpoint, handle, max_files, available_now, "stream_ingest_facts", interval)
 
 
 def totals_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -132,9 +132,11 @@ def current_daily_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_daily_kpi_totals(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
-                            max_files: int | None = 1000, available_now: bool = True):
-    """Start the continuous day-totals query; returns the StreamingQuery."""
+                            max_files: int | None = 1000, available_now: bool = True,
+                            interval: str = "1 minute"):
+    """Start the continuous day-totals query; returns the StreamingQuery (see ``stream_ingest_facts``)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         totals_batch(warehouse, batch, batch_id)
 
-    return _start(spark, landing, checkpoint, handle, max_files, available_now, "stream_daily_kpi_totals")
+    return _start(spark, landing, checkpoint, handle, max_files, available_now, "stream_daily_kpi_totals",
+                  interval)

@@ -74,7 +74,8 @@ def test_continuous_trigger_then_stop(spark, data_dir, scratch):
     landing = f"{scratch}/landing"
     t.facts.write.parquet(f"{landing}/part=0")
     wh = Warehouse(spark, f"{scratch}/wh")
-    q = ingest.stream_daily_kpi_totals(spark, f"{landing}/*", wh, f"{scratch}/ckpt", available_now=False)
+    q = ingest.stream_daily_kpi_totals(spark, f"{landing}/*", wh, f"{scratch}/ckpt", available_now=False,
+                                       interval="1 second")
     try:
         q.processAllAvailable()
     finally:
