@@ -3,8 +3,8 @@
 Every table is read with its declared schema, so a column whose type drifted
 fails the read instead of silently changing a result, and Catalyst can push
 filters and column pruning straight into the Parquet scan.  A declared
-column that the files lack would otherwise read as nulls, so the files'
-columns are checked first (from the Parquet footers, without a job).
+column that the files lack would otherwise read as nulls, so loads read
+with ``strict=True``, which checks the files' columns first.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
     """Read extract ``name`` (``<root>/<name>.parquet``) with its declared schema.
 
     With ``strict`` a declared column missing from the files raises instead
-    of reading as nulls.
+    of reading as nulls.  The check infers the files' schema (a small job),
+    so the loads that gate data into the warehouse use it and repeated
+    analysis reads do not.
     """
     path = table_path(root, name)
     schema = SCHEMAS[name]
@@ -37,12 +39,13 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
 class Tables:
     """The extracts of one folder, read lazily by name: ``Tables(spark, root).facts``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
         self.spark = spark
         self.root = root
+        self.strict = strict
 
     def __call__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.strict)
 
     @property
     def regions(self) -> DataFrame:
