@@ -76,3 +76,48 @@ def test_star_join_extract_for_a_range(spark, data_dir):
     assert {r.metric_id for r in got.collect()} == ids and got.count() == len(ids)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(metric_date" in plan
+
+
+def test_other_window_sizes_match_pandas(spark):
+    import math
+
+    import pandas as pd
+
+    from kpiwatch.config import DetectionConfig
+    from kpiwatch.operators import detection
+
+    # Made-up series with gaps between dates.
+    rows = [("revenue", dt.date(2024, 1, 1) + dt.timedelta(days=3 * i), Decimal(100 + (i * 37) % 23))
+            for i in range(40)]
+    cfg = DetectionConfig(window=10, min_periods=3)
+    got = detection.rolling_baseline(
+        spark.createDataFrame(rows, "kpi_type string, metric_date date, value decimal(25,2)"), cfg
+    ).orderBy("metric_date").collect()
+    s = pd.Series([float(v) for _, _, v in rows])
+    mean, std = s.rolling(10, min_periods=3).mean(), s.rolling(10, min_periods=3).std()
+    for r, m, sd in zip(got, mean, std):
+        if math.isnan(m):
+            assert r.rolling_mean is None
+        else:
+            assert math.isclose(r.rolling_mean, m, rel_tol=1e-12)
+            assert math.isclose(r.rolling_std, sd, rel_tol=1e-9)
+    assert max(r.n_obs for r in got) == 10
+
+
+def test_backfill_with_another_unit_price(spark, data_dir):
+    from decimal import ROUND_DOWN, ROUND_HALF_UP
+
+    t = Tables(spark, str(data_dir / "odd"))
+    got = {r.metric_id: r for r in reports.backfill_measures(t.facts, "37.50").collect()}
+    price = Decimal("37.50")
+    for r in {x.metric_id: x for x in t.facts.collect()}.values():
+        g = got[r.metric_id]
+        reset = r.profit == 0 or r.units_sold == 0
+        assert g.backfilled == reset
+        if not reset:
+            assert (g.profit, g.units_sold) == (r.profit, r.units_sold)
+        elif r.revenue is None:
+            assert g.profit is None and g.units_sold is None
+        else:
+            assert g.profit == (r.revenue * r.margin / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert g.units_sold == int((r.revenue / price).to_integral_value(rounding=ROUND_DOWN))
