@@ -121,3 +121,23 @@ def test_backfill_with_another_unit_price(spark, data_dir):
         else:
             assert g.profit == (r.revenue * r.margin / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
             assert g.units_sold == int((r.revenue / price).to_integral_value(rounding=ROUND_DOWN))
+
+
+def test_smaller_n_is_a_prefix(spark, data_dir):
+    from kpiwatch.operators import pricing
+
+    t = Tables(spark, str(data_dir / "odd"))
+    pairs = [
+        (lambda n: reports.top_stores(t.facts, t.stores, t.regions, n), 5),
+        (lambda n: reports.top_products(t.facts, t.products, n), 5),
+        (lambda n: reports.latest_days(t.facts, n), 7),
+        (lambda n: reports.latest_facts(t.facts, n), 5),
+        (lambda n: reports.store_preview(t.stores, t.regions, n), 10),
+        (lambda n: reports.product_preview(t.products, n), 10),
+        (lambda n: pricing.latest_price_changes(t.price_changes, t.products, n), 10),
+        (lambda n: pricing.most_repriced_products(t.price_changes, t.products, n), 5),
+    ]
+    for make, n in pairs:
+        full = [tuple(r) for r in make(n).collect()]
+        assert len(full) == n
+        assert [tuple(r) for r in make(2).collect()] == full[:2]
