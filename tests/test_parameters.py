@@ -141,3 +141,23 @@ def test_smaller_n_is_a_prefix(spark, data_dir):
         full = [tuple(r) for r in make(n).collect()]
         assert len(full) == n
         assert [tuple(r) for r in make(2).collect()] == full[:2]
+
+
+def test_custom_expectations_and_stages(spark, data_dir):
+    from kpiwatch.operators import quality
+
+    t = Tables(spark, str(data_dir / "sf0.01"))
+    names = ("dim_regions", "dim_stores", "dim_products", "fact_kpi_metrics", "pricing_changes", "anomaly_log")
+    tables = {n: t(n) for n in names}
+    counts = {n: df.count() for n, df in tables.items()}
+    expect = (("dim_regions", "==", 7), ("dim_stores", ">=", counts["dim_stores"] + 1))
+    got = {r.table_name: (r.row_count, r.status) for r in quality.row_count_report(
+        tables, expect, always_ready=("anomaly_log",)).collect()}
+    assert got == {"dim_regions": (7, "PASS"), "dim_stores": (counts["dim_stores"], "FAIL"),
+                   "anomaly_log": (counts["anomaly_log"], "READY")}
+    stages = (("small", (("dim_regions", 1), ("dim_stores", 1))),
+              ("big", (("dim_stores", 1), ("fact_kpi_metrics", counts["fact_kpi_metrics"] + 1))))
+    rows = {(r.stage, r.table_name): (r.passed, r.stage_ready) for r in quality.readiness_report(
+        tables, stages).collect()}
+    assert rows == {("small", "dim_regions"): (True, True), ("small", "dim_stores"): (True, True),
+                    ("big", "dim_stores"): (True, False), ("big", "fact_kpi_metrics"): (False, False)}
