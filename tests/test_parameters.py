@@ -161,3 +161,29 @@ def test_custom_expectations_and_stages(spark, data_dir):
         tables, stages).collect()}
     assert rows == {("small", "dim_regions"): (True, True), ("small", "dim_stores"): (True, True),
                     ("big", "dim_stores"): (True, False), ("big", "fact_kpi_metrics"): (False, False)}
+
+
+def test_trends_truncate_the_mean_resolution_time(spark):
+    from kpiwatch.schemas import ANOMALY_LOG
+
+    # Made-up log rows: three resolved anomalies taking 1, 2 and 2 calendar
+    # days, one resolved without a date, and one with no status.
+    d = dt.date(2024, 5, 10)
+
+    def row(i, status, detected, resolved):
+        return (i, detected, d, "revenue", Decimal("3.1"), Decimal("1"), Decimal("2"), Decimal("-4.5"), "high",
+                status, None, None, resolved, None)
+
+    t0 = dt.datetime(2024, 5, 11, 23, 59)
+    rows = [
+        row(1, "resolved", t0, dt.datetime(2024, 5, 12, 0, 1)),
+        row(2, "resolved", t0, dt.datetime(2024, 5, 13, 8, 0)),
+        row(3, "resolved", t0, dt.datetime(2024, 5, 13, 9, 0)),
+        row(4, "resolved", t0, None),
+        row(5, None, t0, None),
+    ]
+    got = {r.status: r for r in dashboard.anomaly_trends(spark.createDataFrame(rows, ANOMALY_LOG)).collect()}
+    assert (got["resolved"].anomaly_count, got["resolved"].resolved_count, got["resolved"].avg_resolution_days) == \
+        (4, 4, 1)
+    assert (got[None].anomaly_count, got[None].resolved_count, got[None].avg_resolution_days) == (1, 0, None)
+    assert got["resolved"].avg_deviation == 4.5
