@@ -187,3 +187,24 @@ def test_trends_truncate_the_mean_resolution_time(spark):
         (4, 4, 1)
     assert (got[None].anomaly_count, got[None].resolved_count, got[None].avg_resolution_days) == (1, 0, None)
     assert got["resolved"].avg_deviation == 4.5
+
+
+def test_sweep_with_custom_levels(spark, data_dir):
+    from kpiwatch.config import DetectionConfig
+    from kpiwatch.operators import detection
+
+    facts = Tables(spark, str(data_dir / "sf0.01")).facts
+    levels = {"strict": 4.0, "loose": 1.5}
+    sweep = {}
+    for r in detection.sensitivity_sweep(facts, levels=levels).collect():
+        sweep[(r.sensitivity, r.kpi_type, r.severity)] = r.anomaly_count
+    scored = detection.rolling_baseline(detection.daily_kpi_totals(facts), DetectionConfig()).collect()
+    for name, threshold in levels.items():
+        want = {}
+        for r in scored:
+            if r.z_score is not None and abs(r.z_score) > threshold:
+                a = abs(r.z_score)
+                sev = "critical" if a >= 4 else "high" if a >= 3 else "medium" if a >= 2 else "low"
+                want[(name, r.kpi_type, sev)] = want.get((name, r.kpi_type, sev), 0) + 1
+        assert {k: v for k, v in sweep.items() if k[0] == name} == want
+    assert any(k[2] == "low" for k in sweep)
