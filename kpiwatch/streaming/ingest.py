@@ -27,12 +27,14 @@ TOTAL = DecimalType(25, 2)
 
 
 def _start(spark: SparkSession, landing: str, checkpoint: str, handler, max_files: int | None,
-           available_now: bool, name: str, interval: str = "1 minute"):
+           available_now: bool, interval: str = "1 minute"):
     reader = spark.readStream.schema(FACT_KPI_METRICS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(landing)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
+    # No query name: names must be unique among a session's active queries,
+    # and the checkpoint folder already identifies the query.
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -57,7 +59,7 @@ def stream_ingest_facts(spark: SparkSession, landing: str, warehouse: Warehouse,
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(warehouse, batch, regions, stores, products)
 
-    return _start(spark, landing, checkpoint, handle, max_files, available_now, "stream_ingest_facts", interval)
+    return _start(spark, landing, checkpoint, handle, max_files, available_now, interval)
 
 
 def totals_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -138,5 +140,4 @@ def stream_daily_kpi_totals(spark: SparkSession, landing: str, warehouse: Wareho
     def handle(batch: DataFrame, batch_id: int) -> None:
         totals_batch(warehouse, batch, batch_id)
 
-    return _start(spark, landing, checkpoint, handle, max_files, available_now, "stream_daily_kpi_totals",
-                  interval)
+    return _start(spark, landing, checkpoint, handle, max_files, available_now, interval)
