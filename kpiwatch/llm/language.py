@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiwatch.llm.common import stored
+
 ORDER = 4
 UNDETERMINED = "und"
 #: Characters scored at once; longer texts are scored in parts.
@@ -201,7 +203,9 @@ def fit_identifier(labelled: DataFrame, sample_docs: int = 500, margin: float =
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs)
               .select("doc_id", (F.col("place") % 5 == 0).alias("calibrates")))
-    sample = labelled.select("doc_id", "text", "lang").join(chosen, "doc_id").where(r"text rlike '\\p{L}'")
+    # the chosen ids are few, so the texts needn't be shuffled to find theirs
+    sample = stored(labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
+                    .where(r"text rlike '\\p{L}'"), "language-sample")
     counted = (sample.where("not calibrates").select("lang", "text").groupBy("lang")
                .applyInPandas(_count, "lang string, keys binary, counts binary").collect())
     counts = {r.lang: (np.frombuffer(r["keys"], "<u8"), np.frombuffer(r["counts"], "<i8")) for r in counted}

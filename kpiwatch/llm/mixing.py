@@ -62,14 +62,16 @@ def source_weights(sources: DataFrame, evenness: float, max_passes: float, budge
     stay as close to it as that limit allows.
     """
     n = sources.count()
-    target = evenness * log(n) if n else 0.0
+    if not n:
+        return sources.withColumn("weight", F.lit(0.0))
+    target = evenness * log(n)
     exponent = _bisect(sources, budget, lambda entropy, _: entropy >= target - 1e-12)
-    if n and _measures(sources, [exponent], budget)[0][1] > max_passes:
+    if _measures(sources, [exponent], budget)[0][1] > max_passes:
         # passes fall as the exponent rises: take the first that keeps the limit
         too_many = _bisect(sources, budget, lambda _, passes: passes > max_passes)
         exponent = min(1.0, too_many + 2.0 ** (-HALVINGS * ROUNDS))
     raised = F.exp(F.lit(exponent) * F.ln("share"))
-    total = sources.agg(F.sum(raised)).first()[0] or 1.0
+    total = sources.agg(F.sum(raised)).first()[0]
     return sources.withColumn("weight", raised / F.lit(total))
 
 

@@ -1,7 +1,7 @@
 """Quality rules that clean a document line by line before judging it.
 
 Lines that fail a rule are removed: unfinished lines (no sentence mark),
-navigation (menus, breadcrumbs, tables of links) and boilerplate.  A document
+navigation (menus, breadcrumbs, tables of links), garbled text and boilerplate.  A document
 that loses too much of its text that way is rejected, and so is one that is
 too short or repeats itself.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>"
 #: Marks that a sentence can end with, in several scripts.
 SENTENCE_MARKS = re.compile(r"[.!?:;…。！？؟।]")
-#: Signs between the entries of menus and breadcrumbs.
-MENU_SIGNS = re.compile(r"[|<>»«›‹•·]")
+#: Signs between the entries of menus and breadcrumbs, and those that litter garbled text.
+SIGNS = re.compile(r"[#*$%&|<>»«›‹•·]")
 BOILERPLATE = re.compile(
     r"\b(?:accept (?:all )?cookies|all rights reserved|click here|cookie policy|enable javascript"
     r"|lorem ipsum|privacy policy|sign up for our|terms of (?:use|service)|subscribe to our)\b", re.IGNORECASE)
@@ -35,9 +35,9 @@ MAX_LOST = 50
 
 
 def line_fails(line: str, n_words: int) -> bool:
-    """Whether a line is unfinished, navigation or boilerplate."""
-    menu_signs = len(MENU_SIGNS.findall(line))
-    return (menu_signs >= 2 and menu_signs * 4 >= n_words
+    """Whether a line is unfinished, navigation, littered with signs or boilerplate."""
+    signs = len(SIGNS.findall(line))
+    return (signs >= 2 and signs * 4 >= n_words
             or n_words >= HEADING_WORDS and not SENTENCE_MARKS.search(line)
             or BOILERPLATE.search(line) is not None)
 
