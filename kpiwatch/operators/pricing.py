@@ -10,6 +10,8 @@ from kpiwatch.functions.exact import div_half_up, mean_of
 from kpiwatch.functions.sql import div_half_up as sql_div_half_up
 
 PERCENT = DecimalType(10, 2)
+# Holds the percentage of any two prices; tables store PERCENT.
+WIDE_PERCENT = DecimalType(15, 2)
 
 # Bands of the price-change histogram: (order, label, upper bound); the
 # first band whose test holds wins and the last one catches the rest.
@@ -27,11 +29,16 @@ PRICE_BANDS = (
 def price_change_percent(old: str = "old_price", new: str = "new_price") -> Column:
     """(new - old) / old * 100, exact, half away from zero to 2 places; null unless old > 0."""
     old, new = F.col(old), F.col(new)
-    return F.when(old > 0, div_half_up((new - old) * F.lit(100), old, 2, precision=10)).cast(PERCENT)
+    return F.when(old > 0, div_half_up((new - old) * F.lit(100), old, 2)).cast(WIDE_PERCENT)
+
+
+def stored_percent(percent: Column | None = None) -> Column:
+    """The price-change percentage as tables hold it: null when it does not fit."""
+    return (price_change_percent() if percent is None else percent).try_cast(PERCENT)
 
 
 def with_percent(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("price_change_percent", price_change_percent())
+    return changes.withColumn("price_change_percent", stored_percent())
 
 
 def pricing_by_reason(changes: DataFrame) -> DataFrame:
@@ -40,8 +47,8 @@ def pricing_by_reason(changes: DataFrame) -> DataFrame:
     return changes.groupBy("change_reason").agg(
         F.count(F.lit(1)).alias("change_count"),
         mean_of(pct).alias("avg_price_change"),
-        F.min(pct).alias("min_change"),
-        F.max(pct).alias("max_change"),
+        stored_percent(F.min(pct)).alias("min_change"),
+        stored_percent(F.max(pct)).alias("max_change"),
     ).orderBy(F.col("change_count").desc(), F.col("change_reason").asc_nulls_last())
 
 
@@ -73,7 +80,7 @@ def latest_price_changes(changes: DataFrame, products: DataFrame, n: int = 10) -
     joined = changes.join(products.select("product_id", "product_name", "category"), "product_id", "inner")
     return joined.select(
         "change_id", "product_name", "category", "change_date", "old_price", "new_price",
-        price_change_percent().alias("price_change_percent"), "change_reason",
+        stored_percent().alias("price_change_percent"), "change_reason",
     ).orderBy(F.col("change_date").desc_nulls_last(), F.col("change_id").desc()).limit(n)
 
 
@@ -121,7 +128,7 @@ def price_change_impact(changes: DataFrame, facts: DataFrame, days: int = 7,
         F.coalesce(F.sum(F.when(~after, F.col("units"))), F.lit(0)).cast("bigint").alias("units_before"),
         F.coalesce(F.sum(F.when(after, F.col("units"))), F.lit(0)).cast("bigint").alias("units_after"),
     )
-    out = base.select("change_id", "product_id", "change_date", price_change_percent().alias("price_change_percent"))
+    out = base.select("change_id", "product_id", "change_date", stored_percent().alias("price_change_percent"))
     return out.join(per_change, "change_id", "inner").select(
         "change_id", "product_id", "change_date", "price_change_percent", "revenue_before", "revenue_after",
         "units_before", "units_after",

@@ -63,7 +63,14 @@ def daily_kpi_summary(facts: DataFrame, assume_unique: bool = False) -> DataFram
 
 
 def latest_days(facts: DataFrame, n: int = 7, assume_unique: bool = False) -> DataFrame:
-    return daily_kpi_summary(facts, assume_unique).orderBy(F.col("metric_date").desc()).limit(n)
+    """The daily summary of the ``n`` latest dates; only their facts are de-duplicated and summed."""
+    return daily_kpi_summary(_of_latest_dates(facts, n), assume_unique).orderBy(F.col("metric_date").desc())
+
+
+def _of_latest_dates(facts: DataFrame, n: int) -> DataFrame:
+    """The facts of the ``n`` latest dates (at most ``n`` rows are broadcast)."""
+    dates = facts.select("metric_date").distinct().orderBy(F.col("metric_date").desc()).limit(n)
+    return facts.join(F.broadcast(dates), "metric_date", "left_semi")
 
 
 def approx_daily_activity(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -203,11 +210,11 @@ def top_products(facts: DataFrame, products: DataFrame, n: int = 5, assume_uniqu
 def latest_facts(facts: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest facts, a repeated metric_id once.
 
-    The newest ``n`` distinct keys are found on the two key columns alone, so
-    the full rows of only those keys are de-duplicated.
+    The ``n`` latest dates hold at least ``n`` facts, so only their keys are
+    ranked, and only the rows of the newest ``n`` keys are de-duplicated.
     """
     keys = (
-        facts.select("metric_date", "metric_id").distinct()
+        _of_latest_dates(facts, n).select("metric_date", "metric_id").distinct()
         .orderBy(F.col("metric_date").desc(), F.col("metric_id").desc()).limit(n)
     )
     # ``keys`` holds at most n rows.

@@ -93,6 +93,26 @@ def dedupe_anomaly_log(log: DataFrame, drivers: DataFrame) -> tuple[DataFrame, D
     return kept, kept_drivers
 
 
+def recheck_anomaly_log(log: DataFrame, current: DataFrame, series: DataFrame) -> DataFrame:
+    """Compare the log with today's detection: confirmed, withdrawn or missed per date and KPI.
+
+    ``current`` is the detector's result and ``series`` the daily KPI totals,
+    both over the facts as they are now.  Of rerun copies the first logged row
+    counts.
+    """
+    first = F.min_by(F.struct("anomaly_id", "status", "actual_value", "severity"), F.struct("detection_date", "anomaly_id"))
+    logged = log.groupBy("metric_date", "kpi_type").agg(first.alias("logged"))
+    now = current.select("metric_date", "kpi_type", F.col("severity").alias("current_severity"))
+    both = logged.join(now, ["metric_date", "kpi_type"], "full")
+    values = series.select("metric_date", "kpi_type", F.col("value").cast("decimal(25,2)").alias("current_value"))
+    outcome = (F.when(F.col("logged").isNull(), "missed").when(F.col("current_severity").isNull(), "withdrawn")
+               .otherwise("confirmed"))
+    return both.join(values, ["metric_date", "kpi_type"], "left").select(
+        "metric_date", "kpi_type", outcome.alias("outcome"), "logged.anomaly_id", "logged.status",
+        F.col("logged.actual_value").alias("logged_value"), "current_value",
+        F.col("logged.severity").alias("logged_severity"), "current_severity")
+
+
 def purge_anomalies(log: DataFrame, drivers: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove the anomalies in ``ids`` (a DataFrame with anomaly_id) and all their drivers."""
     ids = ids.select("anomaly_id").where(F.col("anomaly_id").isNotNull())

@@ -178,7 +178,7 @@ def refresh_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the three dimensions into a new warehouse, with counts of rows read, loaded and
     rejected.
     """
-    t = Tables(spark, root, strict=True)
+    t = Tables(spark, root)
     wh = _warehouse(spark, "refresh_dimensions")
     return loads.refresh_dimensions(wh, t.regions, t.stores, t.products)
 
@@ -193,7 +193,7 @@ def ingest_facts(spark: SparkSession, root: str) -> DataFrame:
     """The landed fact feed appended once per metric_id into a month-partitioned warehouse table; returns
     the table.
     """
-    t = Tables(spark, root, strict=True)
+    t = Tables(spark, root)
     wh = _warehouse(spark, "ingest_facts")
     return loads.ingest_facts(wh, t.facts, t.regions, t.stores, t.products)
 
@@ -206,7 +206,7 @@ def fact_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def load_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the price-change table with each change's percentage; rejected rows are quarantined."""
-    t = Tables(spark, root, strict=True)
+    t = Tables(spark, root)
     wh = _warehouse(spark, "load_price_changes")
     return loads.load_price_changes(wh, t.price_changes, t.products)
 
@@ -219,7 +219,7 @@ def _feed_glob(root: str) -> str:
 
 def stream_ingest_facts(spark: SparkSession, root: str) -> DataFrame:
     """The fact ingest run as a checkpointed stream over the landed feed; returns the resulting table."""
-    t = Tables(spark, root, strict=True)
+    t = Tables(spark, root)
     wh = _warehouse(spark, "stream_ingest_facts")
     q = streaming.stream_ingest_facts(
         spark, _feed_glob(root), wh, f"{wh.root}/_checkpoint",
@@ -283,6 +283,26 @@ def dedupe_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.dedupe_anomaly_log(wh)
 
 
+def anomaly_narratives(spark: SparkSession, root: str) -> DataFrame:
+    """The log with a readable summary of each anomaly that had none."""
+    t = Tables(spark, root)
+    return maintenance.write_narratives(
+        _warehouse(spark, "anomaly_narratives", t, ("anomaly_log", "root_cause_drivers")))
+
+
+def recheck_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
+    """Which logged anomalies today's facts confirm or withdraw, and which flagged days were never logged."""
+    t = Tables(spark, root)
+    # One reduction of the facts serves the detection and the current values.
+    wh = _warehouse(spark, "recheck_anomaly_log")
+    wh.replace("daily_series", detection.daily_kpi_totals(t.facts))
+    series = wh.read("daily_series")
+    config = DetectionConfig()
+    current = detection.describe_anomalies(
+        detection.flag(detection.rolling_baseline(series, config), config.threshold))
+    return triage.recheck_anomaly_log(t.anomaly_log, current, series)
+
+
 def purge_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Purges the anomalies triaged as false positives."""
     t = Tables(spark, root)

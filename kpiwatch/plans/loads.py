@@ -10,13 +10,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from kpiwatch.functions.sql import UNIQUE_FACTS
-from kpiwatch.operators.pricing import PCT_SQL, price_change_percent
+from kpiwatch.operators.pricing import PCT_SQL, stored_percent
 from kpiwatch.schemas import FACT_KPI_METRICS, KEYS, REQUIRED, TEXT_LIMITS
 from kpiwatch.sources.warehouse import Warehouse
 
 FACT_COLUMNS = tuple(f.name for f in FACT_KPI_METRICS.fields)
+# The warehouse fact table.  Reads declare it, as a table to which only
+# rejected rows were sent has no file to infer it from.
+STORED_FACTS = StructType([*FACT_KPI_METRICS.fields, StructField("metric_month", DateType())])
 
 
 def _first_reason(rules) -> Column:
@@ -139,7 +143,7 @@ def ingest_facts(warehouse: Warehouse, facts: DataFrame, regions: DataFrame, sto
     twice and loses nothing.
     """
     append_new_facts(warehouse, facts, regions, stores, products)
-    return warehouse.read("fact_kpi_metrics").select(*FACT_COLUMNS)
+    return warehouse.read("fact_kpi_metrics", STORED_FACTS).select(*FACT_COLUMNS)
 
 
 def not_yet_loaded(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def not_yet_loaded(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
     if not warehouse.exists("fact_kpi_metrics"):
         return accepted
     months = accepted.select("metric_month").distinct()
-    have = warehouse.read("fact_kpi_metrics").select("metric_month", "metric_id").join(
+    have = warehouse.read("fact_kpi_metrics", STORED_FACTS).select("metric_month", "metric_id").join(
         F.broadcast(months), "metric_month", "left_semi")
     return accepted.join(have, ["metric_month", "metric_id"], "left_anti")
 
@@ -196,7 +200,7 @@ def price_change_table(changes: DataFrame, products: DataFrame) -> tuple[DataFra
     c = classify_price_changes(changes, products)
     accepted = c.where(F.col("reason").isNull()).select(
         "change_id", "product_id", "change_date", "old_price", "new_price",
-        price_change_percent().alias("price_change_percent"), "change_reason", "created_at",
+        stored_percent().alias("price_change_percent"), "change_reason", "created_at",
     )
     rejected = c.where(F.col("reason").isNotNull()).select("change_id", "product_id", "reason")
     return accepted, rejected

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.operators import triage
+from kpiwatch.operators import drivers, triage
 from kpiwatch.schemas import ANOMALY_LOG, ROOT_CAUSE_DRIVERS
 from kpiwatch.sources.warehouse import Warehouse
 
@@ -30,12 +30,22 @@ def apply_status_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     return warehouse.read("status_update_results")
 
 
+def write_narratives(warehouse: Warehouse) -> DataFrame:
+    """Fill the log's empty narratives in a new snapshot; a second run changes nothing."""
+    told = drivers.anomaly_narratives(
+        warehouse.read("anomaly_log", ANOMALY_LOG), warehouse.read("root_cause_drivers", ROOT_CAUSE_DRIVERS))
+    warehouse.replace("anomaly_log", told)
+    return warehouse.read("anomaly_log", ANOMALY_LOG)
+
+
 def dedupe_anomaly_log(warehouse: Warehouse) -> DataFrame:
     """Collapse rerun copies to the first logged row per (date, KPI), drivers included."""
     kept, kept_drivers = triage.dedupe_anomaly_log(
         warehouse.read("anomaly_log", ANOMALY_LOG), warehouse.read("root_cause_drivers", ROOT_CAUSE_DRIVERS))
-    warehouse.replace("anomaly_log", kept)
+    # Drivers first: a run that stops in between leaves no driver without its
+    # anomaly, and the next run finds the same rows to remove.
     warehouse.replace("root_cause_drivers", kept_drivers)
+    warehouse.replace("anomaly_log", kept)
     return warehouse.read("anomaly_log", ANOMALY_LOG)
 
 
@@ -49,8 +59,9 @@ def purge_anomalies(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     warehouse.replace("purge_ids", ids.select("anomaly_id").distinct())
     kept_log, kept_drivers = triage.purge_anomalies(
         before["anomaly_log"], before["root_cause_drivers"], warehouse.read("purge_ids"))
-    warehouse.replace("anomaly_log", kept_log)
+    # Drivers first, as in the de-duplication.
     warehouse.replace("root_cause_drivers", kept_drivers)
+    warehouse.replace("anomaly_log", kept_log)
     rows = None
     for name, old in before.items():
         b = old.agg(F.count(F.lit(1)).alias("rows_before"))

@@ -78,7 +78,7 @@ def score_period(facts: DataFrame, as_of, config: DetectionConfig,
 
 
 def log_rows(flagged: DataFrame, now) -> DataFrame:
-    """Flagged points shaped as log rows, rounded exactly; deviation null when the mean is 0."""
+    """Flagged points shaped as log rows, rounded exactly; deviation null when the mean is 0 or too near it."""
     n = F.col("n_values")
     return flagged.select(
         ntz_literal(now).alias("detection_date"),
@@ -87,8 +87,8 @@ def log_rows(flagged: DataFrame, now) -> DataFrame:
         div_half_up(F.col("window_sum"), n, 2, precision=15).alias("expected_value"),
         F.col("value").cast(DecimalType(15, 2)).alias("actual_value"),
         F.when(F.col("window_sum") != 0, div_half_up(
-            (F.col("value") * n - F.col("window_sum")) * F.lit(100), F.col("window_sum"), 2, precision=10,
-        )).alias("deviation_percent"),
+            (F.col("value") * n - F.col("window_sum")) * F.lit(100), F.col("window_sum"), 2,
+        ).try_cast(DecimalType(10, 2))).alias("deviation_percent"),
         detection.severity_of(F.abs(F.col("z_score"))).alias("severity"),
         F.lit("new").alias("status"),
     )
@@ -116,7 +116,8 @@ def driver_rows(candidates: DataFrame, anomalies: DataFrame, existing_drivers: D
         anomalies.select("anomaly_id", "kpi_type", "metric_date"), ["kpi_type", "metric_date"], "inner"
     )
     contribution = F.when(F.col("total_x") == 0, F.lit(0).cast(DecimalType(10, 2))).otherwise(
-        div_half_up(F.col("impact_x") * F.lit(100), F.col("total_x"), 2, precision=10)
+        # Null when the total is so near zero that the column can't hold the share.
+        div_half_up(F.col("impact_x") * F.lit(100), F.col("total_x"), 2).try_cast(DecimalType(10, 2))
     )
     shaped = matched.select(
         "anomaly_id", "driver_type", "driver_entity_id", "driver_entity_name",
@@ -171,8 +172,12 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
     staged = flagged.where(F.col("anomaly_id").isNotNull())
     warehouse.append("anomaly_log", conform(staged, ANOMALY_LOG))
 
+    # Taken from the log, so that a rerun also finishes the anomalies of a run
+    # that stopped before its drivers were written.
     drivers = warehouse.read("root_cause_drivers")
-    todo = staged.join(drivers.select("anomaly_id"), "anomaly_id", "left_anti")
+    todo = (warehouse.read("anomaly_log", ANOMALY_LOG).where(F.col("detection_date") == ntz_literal(now))
+            .select("anomaly_id", "kpi_type", "metric_date")
+            .join(drivers.select("anomaly_id"), "anomaly_id", "left_anti"))
     daily = scored.select("kpi_type", "metric_date", "value")
     cand = attribution.root_cause_candidates(period, daily, todo, stores, products, regions, config,
                                              assume_unique=assume_unique)

@@ -3,8 +3,8 @@
 Every table is read with its declared schema, so a column whose type drifted
 fails the read instead of silently changing a result, and Catalyst can push
 filters and column pruning straight into the Parquet scan.  A declared
-column that the files lack would otherwise read as nulls, so loads read
-with ``strict=True``, which checks the files' columns first.
+column that the files lack would otherwise read as nulls, so the first read
+of each extract in a session checks the files' columns.
 """
 
 from __future__ import annotations
@@ -18,34 +18,38 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
+# Extracts whose columns have been checked, as (application, path).
+_checked: set[tuple[str, str]] = set()
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read extract ``name`` (``<root>/<name>.parquet``) with its declared schema.
 
-    With ``strict`` a declared column missing from the files raises instead
-    of reading as nulls.  The check infers the files' schema (a small job),
-    so the loads that gate data into the warehouse use it and repeated
-    analysis reads do not.
+    A declared column missing from the files raises instead of reading as
+    nulls.  The check infers the files' schema (a small job), so it is made
+    once per path and session.
     """
     path = table_path(root, name)
     schema = SCHEMAS[name]
-    if strict:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _checked:
         present = set(spark.read.parquet(path).columns)
         missing = [f.name for f in schema.fields if f.name not in present]
         if missing:
             raise ValueError(f"{path} lacks declared columns {missing}")
+        _checked.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
 class Tables:
     """The extracts of one folder, read lazily by name: ``Tables(spark, root).facts``."""
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.strict = strict
 
     def __call__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name, self.strict)
+        return read_table(self.spark, self.root, name)
 
     @property
     def regions(self) -> DataFrame:

@@ -24,6 +24,8 @@ from kpiwatch.schemas import FACT_KPI_METRICS
 from kpiwatch.sources.warehouse import Warehouse
 
 TOTAL = DecimalType(25, 2)
+COUNTED = ("metric_id bigint, metric_date date, revenue decimal(15,2), profit decimal(15,2), units_sold int,"
+           " batch_id bigint, metric_month date")
 
 
 def _start(spark: SparkSession, landing: str, checkpoint: str, handler, max_files: int | None,
@@ -75,12 +77,12 @@ def totals_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         # Only the months this batch touches are read (partition pruning via
         # a broadcast semi-join; months are bounded by the calendar).
         months = rows.select("metric_month").distinct()
-        counted = warehouse.read("counted_facts").select("metric_month", "metric_id").join(
+        counted = warehouse.read("counted_facts", COUNTED).select("metric_month", "metric_id").join(
             F.broadcast(months), "metric_month", "left_semi")
         rows = rows.join(counted, ["metric_month", "metric_id"], "left_anti")
     tagged = rows.withColumn("batch_id", F.lit(batch_id).cast(LongType())).hint("rebalance", "metric_month")
-    warehouse.append("counted_facts", tagged, partition_by=["metric_month", "batch_id"])
-    counted = warehouse.read("counted_facts").where(F.col("batch_id") == batch_id)
+    warehouse.append("counted_facts", tagged, partition_by=["metric_month"])
+    counted = warehouse.read("counted_facts", COUNTED).where(F.col("batch_id") == batch_id)
     delta = counted.groupBy("metric_date").agg(
         F.sum("revenue").cast(TOTAL).alias("d_revenue"),
         F.sum("profit").cast(TOTAL).alias("d_profit"),
@@ -114,6 +116,10 @@ def _latest_totals(warehouse: Warehouse, below: int | None = None) -> str | None
     fs, p = warehouse._fs(f"{warehouse.root}/daily_totals")
     if not fs.exists(p):
         return None
+    if below:  # batches are numbered without gaps, so there is normally nothing to search
+        previous = f"{warehouse.root}/daily_totals/batch_id={below - 1:012d}"
+        if fs.exists(warehouse._Path(previous, "_SUCCESS")):
+            return previous
     best = None
     for status in fs.listStatus(p):
         name = status.getPath().getName()

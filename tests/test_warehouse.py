@@ -33,5 +33,6 @@ def test_extract_missing_a_column_is_refused(spark, scratch):
     spark.createDataFrame([(1, "North")], "region_id long, region_name string").write.parquet(
         f"{scratch}/dim_regions.parquet")
     with pytest.raises(ValueError, match="country"):
-        read_table(spark, scratch, "dim_regions", strict=True)
-    assert read_table(spark, scratch, "dim_regions").first().country is None
+        read_table(spark, scratch, "dim_regions")
+    with pytest.raises(ValueError, match="country"):  # not only the first time
+        read_table(spark, scratch, "dim_regions")
