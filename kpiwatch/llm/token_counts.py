@@ -10,7 +10,6 @@ thus holds its token count.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from math import inf, log
 
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.byte_bpe import CHUNK, SPLIT_PATTERN, TOGETHER, read_ranks
+from kpiwatch.llm.byte_bpe import CHUNK, SPLIT_PATTERN, read_ranks
 
 #: Pre-tokens of more bytes are scored on their own, so that one can't fill the trie.
 LONGEST_SHARED = 100
@@ -76,19 +75,32 @@ class PrefixTrie:
         return before[-1][1]
 
 
+class TokenCounter:
+    """Counts the tokens of texts; remembers the counts of the chunks it has met."""
+
+    def __init__(self, scores: dict[bytes, float], remembered: int = 600_000):
+        self._trie = PrefixTrie(scores)
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._counts: dict[str, int] = {}
+        self._remembered = remembered
+
+    def count(self, text: str) -> int:
+        chunks = CHUNK.findall(text)
+        if len(self._counts) > self._remembered:
+            self._counts.clear()
+        for chunk in set(chunks).difference(self._counts):
+            self._counts[chunk] = sum(self._trie.count(t.encode()) for t in self._split(chunk))
+        return sum(map(self._counts.__getitem__, chunks))
+
+
 def count_tokens(spark: SparkSession, text: Column, rank_file: str) -> Column:
     """Number of tokens (bigint) of each whole text; null and empty texts have none."""
     ranks = spark.sparkContext.broadcast(read_ranks(rank_file))
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie, split = PrefixTrie(zipf_scores(ranks.value)), regex.compile(SPLIT_PATTERN).findall
+        counter = TokenCounter(zipf_scores(ranks.value))
         for texts in batches:
-            totals = []
-            for i in range(0, len(texts), TOGETHER):
-                chunks = [Counter(CHUNK.findall(t.as_py() or "")) for t in texts[i:i + TOGETHER]]
-                counts = {c: sum(trie.count(t.encode()) for t in split(c)) for c in set().union(*chunks)}
-                totals += [sum(counts[c] * n for c, n in own.items()) for own in chunks]
-            yield pa.array(totals, pa.int64())
+            yield pa.array([counter.count(t.as_py() or "") for t in texts], pa.int64())
 
     return count(text)
