@@ -7,8 +7,7 @@ from dataclasses import dataclass, field
 # KPI columns of the fact table, in their canonical order.
 KPI_TYPES = ("revenue", "profit", "margin")
 
-# Driver dimensions in their canonical order; "pricing" is a legal
-# driver_type in the log but is never produced by attribution.
+# Driver types in their canonical order; "pricing" stands for a repriced product.
 DRIVER_TYPES = ("store", "product", "region", "pricing")
 
 # Sensitivity names and the z-score each one must exceed.

@@ -131,6 +131,24 @@ def root_cause_candidates(facts: DataFrame, daily: DataFrame, anomalies: DataFra
     (within one anomaly and driver_type the total is fixed, so the order of
     abs(contribution) is the order of abs(impact)).
     """
+    needed = facts_in_windows(facts, anomalies, config.lookback_days)
+    changes = member_changes(member_day_sums(needed, config.kpis, assume_unique), daily, anomalies, config, baseline)
+    return strongest_members(changes, member_names(stores, products, regions), config, baseline)
+
+
+def facts_in_windows(facts: DataFrame, anomalies: DataFrame, lookback: int) -> DataFrame:
+    """The facts dated on an anomaly's day or inside its baseline."""
+    # The dates are distinct calendar dates (bounded by the span of the data,
+    # not by its volume), so they are broadcast and the semi-join runs before
+    # any de-duplication shuffle.
+    dates = _expand(anomalies.select("kpi_type", "metric_date").distinct(), lookback)
+    return facts.join(F.broadcast(dates.select(F.col("fact_date").alias("metric_date")).distinct()),
+                      "metric_date", "left_semi")
+
+
+def member_changes(sums: DataFrame, daily: DataFrame, anomalies: DataFrame,
+                   config: DetectionConfig = DetectionConfig(), baseline: str = "sum") -> DataFrame:
+    """Members whose change explains enough of an anomaly, from their day sums (see ``member_day_sums``)."""
     if baseline not in ("sum", "mean"):
         raise ValueError(f"baseline must be 'sum' or 'mean', not {baseline!r}")
     kpis = list(config.kpis)
@@ -139,13 +157,7 @@ def root_cause_candidates(facts: DataFrame, daily: DataFrame, anomalies: DataFra
         (F.col("day_dates") > 0) & (F.col("baseline_dates") > 0)
     )
     expanded = _expand(keys, config.lookback_days)
-    # Only facts dated inside some anomaly's window are summed.  The window
-    # dates are distinct calendar dates (bounded by the span of the data, not
-    # by its volume), so they are broadcast and the semi-join runs before the
-    # de-duplication shuffle.
-    window_dates = expanded.select(F.col("fact_date").alias("metric_date")).distinct()
-    needed = facts.join(F.broadcast(window_dates), "metric_date", "left_semi")
-    sums = member_day_sums(needed, kpis, assume_unique).withColumnRenamed("metric_date", "fact_date")
+    sums = sums.withColumnRenamed("metric_date", "fact_date")
     # The expanded anomalies (at most lookback + 1 rows per anomaly) are the
     # broadcast side; the member-day sums keep their own partitioning.
     paired = F.broadcast(expanded).join(sums, "fact_date", "inner").select(
@@ -175,10 +187,17 @@ def root_cause_candidates(facts: DataFrame, daily: DataFrame, anomalies: DataFra
     passes = F.when(
         F.col("total_x") == 0, F.lit(0) >= min_c
     ).otherwise(F.abs(F.col("impact_x")) * F.lit(100) >= min_c * F.abs(F.col("total_x")))
-    kept = cand.where(passes)
+    return cand.where(passes)
 
-    names = member_names(stores, products, regions)
-    named = kept.join(names, ["driver_type", "member_id"], "inner")
+
+def strongest_members(changes: DataFrame, names: DataFrame, config: DetectionConfig = DetectionConfig(),
+                      baseline: str = "sum") -> DataFrame:
+    """The named members with the largest changes per anomaly and driver_type.
+
+    ``names`` has driver_type, member_id and member_name; with an
+    anomaly_date, a member counts only for the anomalies of that date.
+    """
+    named = changes.join(names, [c for c in names.columns if c != "member_name"], "inner")
     w = Window.partitionBy("kpi_type", "anomaly_date", "driver_type").orderBy(
         F.abs(F.col("impact_x")).desc(), F.col("member_id").asc()
     )
@@ -193,7 +212,7 @@ def root_cause_candidates(facts: DataFrame, daily: DataFrame, anomalies: DataFra
         normal = F.col("normal_sum")
         impact = F.col("impact_x").cast(TOTAL)
     else:
-        kd = k.cast(DoubleType())
+        kd = F.col("baseline_dates").cast(DoubleType())
         normal = F.col("normal_sum").cast(DoubleType()) / kd
         impact = F.col("anomaly_value").cast(DoubleType()) - normal
     return ranked.select(

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.config import DetectionConfig
-from kpiwatch.operators import attribution, detection, drivers, pricing, quality, reports, triage
-from kpiwatch.plans import dashboard, loads, maintenance, monitoring, views
+from kpiwatch.operators import attribution, detection, drivers, learned, pricing, quality, reports, triage
+from kpiwatch.plans import dashboard, loads, maintenance, monitoring, repricing, series, views
 from kpiwatch.schemas import ANOMALY_LOG
 from kpiwatch.sources.tables import Tables, table_path
 from kpiwatch.sources.warehouse import Warehouse, run_folder
+from kpiwatch.streaming import alerts
 from kpiwatch.streaming import ingest as streaming
 
 # The last business date of the extracts; reports measured "up to today"
@@ -94,6 +95,20 @@ def find_root_causes_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     return _root_causes(spark, root, "mean")
 
 
+def forecast_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPI forecasts four weeks ahead, with those of the past year beside what really happened."""
+    wh = _warehouse(spark, "forecast_kpis")
+    wh.replace("daily_series", detection.daily_kpi_totals(Tables(spark, root).facts))
+    return learned.forecast_kpis(wh.read("daily_series"), DEFAULT_AS_OF)
+
+
+def score_store_days(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each store's day is, to find local faults that company totals hide."""
+    wh = _warehouse(spark, "score_store_days")
+    wh.replace("store_days", learned.store_days(Tables(spark, root).facts))
+    return learned.score_store_days(wh.read("store_days"))
+
+
 # -- anomaly log and drivers ------------------------------------------------
 def kpi_trend_with_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """The daily KPI series with the logged anomalies (count and worst severity) marked on it."""
@@ -239,6 +254,20 @@ def stream_daily_kpi_totals(spark: SparkSession, root: str) -> DataFrame:
     return streaming.current_daily_totals(wh)
 
 
+def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts on anomalous days kept current by a checkpointed stream over the landed feed; returns the open
+    ones.
+    """
+    wh = _warehouse(spark, "stream_anomaly_alerts")
+    alerts.stream_anomaly_alerts(spark, _feed_glob(root), wh, f"{wh.root}/_checkpoint").awaitTermination()
+    return wh.read("open_alerts")
+
+
+def refresh_kpi_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sums, overall and per store, product and region, brought up to date with the landed feed."""
+    return series.refresh_kpi_series(_warehouse(spark, "refresh_kpi_series"), Tables(spark, root).facts)
+
+
 # -- monitoring and triage --------------------------------------------------
 def run_detection(spark: SparkSession, root: str) -> DataFrame:
     """The monitoring run for the last 90 days: logs anomalies not logged yet and their drivers; returns
@@ -263,6 +292,15 @@ def repair_missing_drivers(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def pricing_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """'pricing' drivers for the logged anomalies that follow a price change, appended to the driver table;
+    returns the appended rows.
+    """
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "pricing_drivers", t, ("anomaly_log", "root_cause_drivers"))
+    return repricing.add_pricing_drivers(wh, t.facts, t.price_changes, t.products, _now_after(DEFAULT_AS_OF))
+
+
 def apply_status_updates(spark: SparkSession, root: str) -> DataFrame:
     """The triage batch applied in order to a new log snapshot; returns each changed anomaly's final state."""
     t = Tables(spark, root)
@@ -296,11 +334,11 @@ def recheck_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
     # One reduction of the facts serves the detection and the current values.
     wh = _warehouse(spark, "recheck_anomaly_log")
     wh.replace("daily_series", detection.daily_kpi_totals(t.facts))
-    series = wh.read("daily_series")
+    daily = wh.read("daily_series")
     config = DetectionConfig()
     current = detection.describe_anomalies(
-        detection.flag(detection.rolling_baseline(series, config), config.threshold))
-    return triage.recheck_anomaly_log(t.anomaly_log, current, series)
+        detection.flag(detection.rolling_baseline(daily, config), config.threshold))
+    return triage.recheck_anomaly_log(t.anomaly_log, current, daily)
 
 
 def purge_anomalies(spark: SparkSession, root: str) -> DataFrame:

@@ -110,8 +110,8 @@ def new_anomalies(scored: DataFrame, log: DataFrame, now,
     return with_ids.select(*RUN_COLUMNS).unionByName(rejected.select(*RUN_COLUMNS))
 
 
-def driver_rows(candidates: DataFrame, anomalies: DataFrame, existing_drivers: DataFrame, now=None) -> DataFrame:
-    """Attribution candidates matched to anomaly ids, rounded, with new driver ids."""
+def rounded_drivers(candidates: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Attribution candidates matched to anomaly ids, rounded as the driver table stores them."""
     matched = candidates.join(
         anomalies.select("anomaly_id", "kpi_type", "metric_date"), ["kpi_type", "metric_date"], "inner"
     )
@@ -119,14 +119,18 @@ def driver_rows(candidates: DataFrame, anomalies: DataFrame, existing_drivers: D
         # Null when the total is so near zero that the column can't hold the share.
         div_half_up(F.col("impact_x") * F.lit(100), F.col("total_x"), 2).try_cast(DecimalType(10, 2))
     )
-    shaped = matched.select(
+    return matched.select(
         "anomaly_id", "driver_type", "driver_entity_id", "driver_entity_name",
         contribution.alias("contribution_percent"),
         F.round(F.col("impact_value"), 2).cast(DecimalType(15, 2)).alias("impact_value"),
         "driver_rank",
     )
+
+
+def driver_rows(candidates: DataFrame, anomalies: DataFrame, existing_drivers: DataFrame, now=None) -> DataFrame:
+    """Attribution candidates as rows of the driver table, with new driver ids."""
     numbered = _next_ids(
-        shaped, existing_drivers, "driver_id",
+        rounded_drivers(candidates, anomalies), existing_drivers, "driver_id",
         [F.col("anomaly_id"), driver_type_position(F.col("driver_type")), F.col("driver_rank")],
     )
     out = numbered.select(*DRIVER_COLUMNS)
