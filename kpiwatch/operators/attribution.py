@@ -38,6 +38,8 @@ TOTAL = DecimalType(25, 2)
 
 # Driver dimensions: (driver_type, fact column holding the member id).
 DIMENSIONS = (("store", "store_id"), ("product", "product_id"), ("region", "region_id"))
+# Stands for all facts of a day among the members.
+EVERYTHING = "everything"
 
 
 def driver_type_position(col: Column) -> Column:
@@ -64,15 +66,21 @@ def member_names(stores: DataFrame, products: DataFrame, regions: DataFrame) ->
     return out.where(F.col("member_id").isNotNull() & F.col("member_name").isNotNull())
 
 
-def member_day_sums(facts: DataFrame, kpis=KPI_TYPES, assume_unique: bool = False) -> DataFrame:
-    """KPI sums per (metric_date, driver_type, member_id); null member ids dropped."""
+def member_day_sums(facts: DataFrame, kpis=KPI_TYPES, assume_unique: bool = False,
+                    with_totals: bool = False) -> DataFrame:
+    """KPI sums per (metric_date, driver_type, member_id); null member ids dropped.
+
+    ``with_totals`` adds each day's sums over all facts (see ``day_totals``),
+    so that one pass over the facts serves detection and attribution.
+    """
     kpis = list(kpis)
     base = unique_facts(
         facts, ["metric_date", *[c for _, c in DIMENSIONS], *kpis], assume_unique
     )
-    members = F.array(
-        *[F.struct(F.lit(t).alias("driver_type"), F.col(c).alias("member_id")) for t, c in DIMENSIONS]
-    )
+    members = [(t, F.col(c)) for t, c in DIMENSIONS]
+    if with_totals:
+        members.append((EVERYTHING, F.lit(0).cast("bigint")))
+    members = F.array(*[F.struct(F.lit(t).alias("driver_type"), c.alias("member_id")) for t, c in members])
     exploded = base.select("metric_date", *kpis, F.explode(members).alias("m")).where(
         F.col("m.member_id").isNotNull()
     )
@@ -83,6 +91,12 @@ def member_day_sums(facts: DataFrame, kpis=KPI_TYPES, assume_unique: bool = Fals
     ).agg(*[F.sum(k).cast(TOTAL).alias(k) for k in kpis])
 
 
+def day_totals(sums: DataFrame, kpis=KPI_TYPES) -> DataFrame:
+    """The daily KPI series (kpi_type, metric_date, value) from member-day sums with totals."""
+    return sums.where(F.col("driver_type") == EVERYTHING).select("metric_date", *kpis).unpivot(
+        "metric_date", list(kpis), "kpi_type", "value").select("kpi_type", "metric_date", "value")
+
+
 def _kpi_value(kpis) -> Column:
     expr = None
     for k in kpis:
@@ -157,7 +171,7 @@ def member_changes(sums: DataFrame, daily: DataFrame, anomalies: DataFrame,
         (F.col("day_dates") > 0) & (F.col("baseline_dates") > 0)
     )
     expanded = _expand(keys, config.lookback_days)
-    sums = sums.withColumnRenamed("metric_date", "fact_date")
+    sums = sums.where(F.col("driver_type") != EVERYTHING).withColumnRenamed("metric_date", "fact_date")
     # The expanded anomalies (at most lookback + 1 rows per anomaly) are the
     # broadcast side; the member-day sums keep their own partitioning.
     paired = F.broadcast(expanded).join(sums, "fact_date", "inner").select(

@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from kpiwatch.functions.exact import div_half_up, mean_of
 from kpiwatch.functions.sql import div_half_up as sql_div_half_up
+from kpiwatch.operators.facts import unique_facts
 
 PERCENT = DecimalType(10, 2)
 # Holds the percentage of any two prices; tables store PERCENT.
@@ -106,19 +107,18 @@ def price_change_impact(changes: DataFrame, facts: DataFrame, days: int = 7,
     exact and half away from zero, null when before is 0.  Changes without a
     product or date are left out.
 
-    Facts are first reduced to product-day sums, and each change is expanded
-    to its 2 * days dates, so the join is an equi-join on (product, date)
-    whose change side is at most 2 * days rows per change.
+    Each change is expanded to its 2 * days dates, so both joins are
+    equi-joins on (product, date).  Facts of other product-days are left out
+    before copies are removed, and the rest is reduced to product-day sums.
     """
-    from kpiwatch.operators.facts import unique_facts
-
     d = F.col("change_date")
     base = changes.where(F.col("product_id").isNotNull() & d.isNotNull())
     expanded = base.select(
         "change_id", "product_id", "change_date",
         F.explode(F.sequence(F.date_sub(d, days), F.date_add(d, days - 1))).alias("metric_date"),
     )
-    sums = unique_facts(facts, ["metric_date", "product_id", "revenue", "units_sold"], assume_unique).groupBy(
+    near = facts.join(expanded.select("product_id", "metric_date").distinct(), ["product_id", "metric_date"], "left_semi")
+    sums = unique_facts(near, ["metric_date", "product_id", "revenue", "units_sold"], assume_unique).groupBy(
         "product_id", "metric_date").agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units"))
     joined = expanded.join(sums, ["product_id", "metric_date"], "left")
     after = F.col("metric_date") >= F.col("change_date")

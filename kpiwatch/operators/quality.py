@@ -91,26 +91,29 @@ def readiness_report(tables: dict, stages=STAGE_MINIMUMS) -> DataFrame:
 def integrity_report(regions: DataFrame, stores: DataFrame, products: DataFrame,
                      facts: DataFrame, assume_unique: bool = False) -> DataFrame:
     """Five issue counts, each passing at zero."""
-    f = unique_facts(facts, ["store_id", "product_id", "revenue"], assume_unique)
     stores_wo_region = stores.select("region_id").join(
         regions.select("region_id"), "region_id", "left_anti"
     ).agg(F.count(F.lit(1)).alias("issues")).select(F.lit("stores_without_region").alias("check_name"), "issues")
 
-    def facts_without(key: str, parent: DataFrame, check: str) -> DataFrame:
-        # Count facts per key first (combined map-side, so a hot store is one
-        # row per task), then anti-join only the per-key counts.
-        per_key = f.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        missing = per_key.join(parent.select(key), key, "left_anti")
-        return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("issues")).select(
-            F.lit(check).alias("check_name"), "issues")
-
-    facts_wo_store = facts_without("store_id", stores, "facts_without_store")
-    facts_wo_product = facts_without("product_id", products, "facts_without_product")
-    revenue = f.agg(
-        F.count_if(F.col("revenue") < 0).alias("negative_revenue"),
-        F.count_if(F.col("revenue").isNull()).alias("null_revenue"),
-    ).unpivot([], ["negative_revenue", "null_revenue"], "check_name", "issues")
-    out = _union([stores_wo_region, facts_wo_store, facts_wo_product, revenue])
+    # All checks of the facts read one row per (store, product), so the feed is
+    # de-duplicated once and a hot store is combined before the joins.
+    pairs = unique_facts(facts, ["store_id", "product_id", "revenue"], assume_unique).groupBy(
+        "store_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("revenue") < 0).alias("negative"),
+        F.count_if(F.col("revenue").isNull()).alias("missing"),
+    )
+    for key, parent in (("store_id", stores), ("product_id", products)):
+        known = parent.select(key, F.lit(True).alias(f"{key}_known")).distinct()
+        pairs = pairs.join(known, key, "left")
+    fact_issues = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in (
+        ("facts_without_store", F.when(F.col("store_id_known").isNull(), F.col("n"))),
+        ("facts_without_product", F.when(F.col("product_id_known").isNull(), F.col("n"))),
+        ("negative_revenue", F.col("negative")),
+        ("null_revenue", F.col("missing")),
+    )])
+    fact_issues = fact_issues.unpivot([], fact_issues.columns, "check_name", "issues")
+    out = stores_wo_region.unionByName(fact_issues)
     return out.select("check_name", F.col("issues").cast(LongType()).alias("issues"),
                       _status(F.col("issues") == 0).alias("status"))
 

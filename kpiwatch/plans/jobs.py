@@ -71,16 +71,19 @@ def sensitivity_sweep(spark: SparkSession, root: str) -> DataFrame:
 def _root_causes(spark: SparkSession, root: str, baseline: str) -> DataFrame:
     t = Tables(spark, root)
     config = DetectionConfig()
-    facts = t.facts
-    # The scored series (one row per KPI and date) feeds both the anomaly
-    # list and the day totals; checkpointing it to the session's checkpoint
-    # folder computes it once and cuts its lineage.
-    scored = detection.rolling_baseline(detection.daily_kpi_totals(facts), config).checkpoint()
+    # One pass over the facts: their sums per member and day, a table that
+    # both the detection and the attribution read.
+    wh = _warehouse(spark, "find_root_causes")
+    sums = attribution.member_day_sums(t.facts, config.kpis, with_totals=True)
+    wh.replace("member_days", sums, partition_by=["driver_type"])
+    sums = wh.read("member_days", sums.schema)
+    # One row per KPI and date, used for both the anomalies and the day totals.
+    scored = detection.rolling_baseline(attribution.day_totals(sums, config.kpis), config).checkpoint()
     daily = scored.select("kpi_type", "metric_date", "value")
     anomalies = detection.flag(scored, config.threshold)
-    return attribution.find_root_causes(
-        facts, daily, anomalies, t.stores, t.products, t.regions, config, baseline=baseline
-    )
+    changes = attribution.member_changes(sums, daily, anomalies, config, baseline)
+    names = attribution.member_names(t.stores, t.products, t.regions)
+    return attribution.strongest_members(changes, names, config, baseline).drop("impact_x", "total_x")
 
 
 def find_root_causes(spark: SparkSession, root: str) -> DataFrame:
@@ -535,9 +538,10 @@ def view_health_report(spark: SparkSession, root: str) -> DataFrame:
     """Whether the three fact-based reporting views return rows."""
     t = Tables(spark, root)
     return quality.view_health_report({
-        "daily_kpi_summary": reports.daily_kpi_summary(t.facts),
-        "store_performance": reports.store_performance(t.facts, t.stores, t.regions),
-        "product_performance": reports.product_performance(t.facts, t.products),
+        # Repeated facts change sums, not the number of rows, so they needn't be removed.
+        "daily_kpi_summary": reports.daily_kpi_summary(t.facts, assume_unique=True),
+        "store_performance": reports.store_performance(t.facts, t.stores, t.regions, assume_unique=True),
+        "product_performance": reports.product_performance(t.facts, t.products, assume_unique=True),
     })
 
 

@@ -164,8 +164,13 @@ def not_yet_loaded(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
 
 def append_new_facts(warehouse: Warehouse, facts: DataFrame, regions: DataFrame, stores: DataFrame,
                      products: DataFrame) -> None:
-    """Append accepted, not yet loaded facts and quarantine the rest (idempotent)."""
+    """Append accepted, not yet loaded facts and quarantine the rest (idempotent).
+
+    The facts are classified once, into a working table that both outputs read.
+    """
     c = with_month(classify_facts(facts, regions, stores, products))
+    staged = warehouse.replace("classified_facts", c)
+    c = warehouse.read("classified_facts", c.schema)
     accepted = c.where(F.col("reason").isNull()).select(*FACT_COLUMNS, "metric_month")
     rejected = c.where(F.col("reason").isNotNull()).select(
         "metric_id", "store_id", "product_id", "region_id", "reason")
@@ -180,6 +185,7 @@ def append_new_facts(warehouse: Warehouse, facts: DataFrame, regions: DataFrame,
     accepted = accepted.hint("rebalance", "metric_month")
     warehouse.append("fact_kpi_metrics", accepted, partition_by=["metric_month"])
     warehouse.append("fact_rejects", rejected)
+    warehouse.discard(staged)
 
 
 # -- price changes ----------------------------------------------------------

@@ -7,10 +7,9 @@ drivers by anomaly_id against the driver table, so a rerun appends nothing
 and a rerun after a crash between the two writes finishes the second one
 (``repair_missing_drivers`` does the same for any logged anomaly).
 
-New ids continue after the largest id in the table.  They are numbered over
-the run's own new rows only, which are bounded by ``3 KPIs x period days``
-anomalies (and 15 drivers each), so the single ordered numbering pass stays
-small whatever the size of the fact table.
+New ids continue after the largest id in the table.  New anomalies are at most
+one per KPI and day of the period, so one ordered pass numbers them; their
+drivers are numbered in blocks.
 """
 
 from __future__ import annotations
@@ -46,6 +45,10 @@ DRIVER_COLUMNS = (
 )
 
 
+# Anomalies whose drivers are numbered together.
+ANOMALIES_PER_BLOCK = 10_000
+
+
 def _kpi_position():
     expr = None
     for i, k in enumerate(KPI_TYPES, start=1):
@@ -128,12 +131,23 @@ def rounded_drivers(candidates: DataFrame, anomalies: DataFrame) -> DataFrame:
 
 
 def driver_rows(candidates: DataFrame, anomalies: DataFrame, existing_drivers: DataFrame, now=None) -> DataFrame:
-    """Attribution candidates as rows of the driver table, with new driver ids."""
-    numbered = _next_ids(
-        rounded_drivers(candidates, anomalies), existing_drivers, "driver_id",
-        [F.col("anomaly_id"), driver_type_position(F.col("driver_type")), F.col("driver_rank")],
-    )
-    out = numbered.select(*DRIVER_COLUMNS)
+    """Attribution candidates as rows of the driver table, with new driver ids.
+
+    Ids continue after the largest in use, in the order of anomaly, driver
+    type and rank.  Rows are numbered within blocks of anomalies, each block
+    after the rows of those before it, so no task has to sort them all.
+    """
+    found = rounded_drivers(candidates, anomalies).withColumn(
+        "block", F.floor(F.col("anomaly_id") / ANOMALIES_PER_BLOCK)).checkpoint()
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = found.groupBy("block").agg(F.count(F.lit(1)).alias("n")).select(
+        "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    last = existing_drivers.agg(F.coalesce(F.max("driver_id"), F.lit(0)).alias("last"))
+    within = Window.partitionBy("block").orderBy(
+        "anomaly_id", driver_type_position(F.col("driver_type")), "driver_rank")
+    out = found.join(blocks, "block").crossJoin(last).withColumn(
+        "driver_id", (F.col("last") + F.col("before") + F.row_number().over(within)).cast(LongType())
+    ).select(*DRIVER_COLUMNS)
     if now is not None:
         out = out.withColumn("created_at", ntz_literal(now))
     return out
@@ -162,8 +176,10 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
         # attribution both read this snapshot, so the feed is scanned and
         # shuffled once and both passes see exactly the same rows.
         start, end = period_bounds(as_of, config.period_days)
-        warehouse.replace("run_facts", unique_facts(in_date_range(facts, start, end), RUN_FACT_COLUMNS))
+        staged_facts = warehouse.replace("run_facts", unique_facts(in_date_range(facts, start, end), RUN_FACT_COLUMNS))
         facts, assume_unique = warehouse.read("run_facts"), True
+    else:
+        staged_facts = None
     period, scored = score_period(facts, as_of, config, assume_unique)
     warehouse.replace("run_scored", scored)
     scored = warehouse.read("run_scored")
@@ -188,6 +204,8 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
     warehouse.replace("run_drivers", driver_rows(cand, todo, drivers, now))
     run_drivers = warehouse.read("run_drivers")
     warehouse.append("root_cause_drivers", conform(run_drivers, ROOT_CAUSE_DRIVERS))
+    if staged_facts:
+        warehouse.discard(staged_facts)
     return {
         "anomalies": staged,
         "drivers": run_drivers,
@@ -196,27 +214,28 @@ def run_detection(warehouse: Warehouse, facts: DataFrame, stores: DataFrame, pro
     }
 
 
-def missing_driver_rows(log: DataFrame, drivers: DataFrame, facts: DataFrame, stores: DataFrame,
-                        products: DataFrame, regions: DataFrame,
-                        config: DetectionConfig = DetectionConfig()) -> DataFrame:
-    """Driver rows for every logged anomaly without any, over the whole fact table."""
-    todo = log.select("anomaly_id", "kpi_type", "metric_date").join(
-        drivers.select("anomaly_id"), "anomaly_id", "left_anti"
-    )
-    daily = detection.daily_kpi_totals(facts, config.kpis)
-    cand = attribution.root_cause_candidates(facts, daily, todo, stores, products, regions, config)
-    return driver_rows(cand, todo, drivers)
-
-
 def repair_missing_drivers(warehouse: Warehouse, facts: DataFrame, stores: DataFrame,
                            products: DataFrame, regions: DataFrame, now=None,
                            config: DetectionConfig = DetectionConfig()) -> DataFrame:
-    """Append drivers for logged anomalies that have none; returns the appended rows."""
+    """Append drivers for logged anomalies that have none; returns the appended rows.
+
+    The facts around those anomalies are read once and reduced to sums per
+    member and day, which also give the days' totals.
+    """
     log = warehouse.read("anomaly_log")
     drivers = warehouse.read("root_cause_drivers")
-    rows = missing_driver_rows(log, drivers, facts, stores, products, regions, config)
+    todo = log.select("anomaly_id", "kpi_type", "metric_date").join(
+        drivers.select("anomaly_id"), "anomaly_id", "left_anti")
+    sums = attribution.member_day_sums(attribution.facts_in_windows(facts, todo, config.lookback_days), config.kpis,
+                                       with_totals=True)
+    staged_sums = warehouse.replace("member_days", sums)
+    sums = warehouse.read("member_days", sums.schema)
+    changes = attribution.member_changes(sums, attribution.day_totals(sums, config.kpis), todo, config)
+    found = attribution.strongest_members(changes, attribution.member_names(stores, products, regions), config)
+    rows = driver_rows(found, todo, drivers)
     stamp = ntz_literal(now) if now is not None else F.localtimestamp()
     warehouse.replace("repair_drivers", rows.withColumn("created_at", stamp))
+    warehouse.discard(staged_sums)
     staged = warehouse.read("repair_drivers")
     warehouse.append("root_cause_drivers", conform(staged, ROOT_CAUSE_DRIVERS))
     return staged.select(*DRIVER_COLUMNS)

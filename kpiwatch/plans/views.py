@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.operators import reports
-from kpiwatch.operators.facts import unique_facts
 from kpiwatch.plans import dashboard
 
 VIEW_NAMES = (
@@ -23,15 +22,17 @@ VIEW_NAMES = (
 
 def reporting_views(facts: DataFrame, stores: DataFrame, products: DataFrame, regions: DataFrame,
                     log: DataFrame, drivers: DataFrame, assume_unique: bool = False) -> dict:
-    """The five reporting views as lazy DataFrames, by view name."""
-    if not assume_unique:
-        # De-duplicate once for the three fact views.
-        facts = unique_facts(facts)
+    """The five reporting views as lazy DataFrames, by view name.
+
+    Each fact view cuts the facts to its own columns before it removes copies.
+    Copies change its sums but not its number of rows, so with
+    ``assume_unique`` the rows of any feed can be counted.
+    """
     return {
-        "vw_daily_kpi_summary": reports.daily_kpi_summary(facts, assume_unique=True),
+        "vw_daily_kpi_summary": reports.daily_kpi_summary(facts, assume_unique),
         "vw_anomaly_dashboard": dashboard.anomaly_dashboard(log, drivers),
-        "vw_store_performance": reports.store_performance(facts, stores, regions, assume_unique=True),
-        "vw_product_performance": reports.product_performance(facts, products, assume_unique=True),
+        "vw_store_performance": reports.store_performance(facts, stores, regions, assume_unique),
+        "vw_product_performance": reports.product_performance(facts, products, assume_unique),
         "vw_anomaly_trends": dashboard.anomaly_trends(log),
     }
 
@@ -42,11 +43,10 @@ def register_reporting_views(facts: DataFrame, stores: DataFrame, products: Data
     views = reporting_views(facts, stores, products, regions, log, drivers, assume_unique)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    spark = facts.sparkSession
     counts = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("view_name"), F.lit(len(views[name].columns)).alias("column_count"), "row_count")
-        for name in views
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("view_name"), F.lit(len(df.columns)).alias("column_count"), "row_count")
+        for name, df in reporting_views(facts, stores, products, regions, log, drivers, assume_unique=True).items()
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)
 

@@ -10,6 +10,7 @@ of each extract in a session checks the files' columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiwatch.schemas import SCHEMAS
 
@@ -84,12 +85,19 @@ class Tables:
         return self("status_updates")
 
 
+# What a job's new rows hold in columns that the job does not set.
+DEFAULTS = {"created_at": F.localtimestamp, "updated_at": F.localtimestamp, "detection_date": F.localtimestamp,
+            "status": lambda: F.lit("new")}
+
+
 def conform(df: DataFrame, schema) -> DataFrame:
-    """Shape ``df`` to ``schema``: its columns in order and type, missing ones null."""
-    from pyspark.sql import functions as F
+    """Shape a job's new rows to ``schema``: its columns in order and type.
 
+    Columns that ``df`` lacks get their default, else null; given values stay,
+    nulls too.
+    """
     cols = []
     for field in schema.fields:
-        c = F.col(field.name) if field.name in df.columns else F.lit(None)
+        c = F.col(field.name) if field.name in df.columns else DEFAULTS.get(field.name, lambda: F.lit(None))()
         cols.append(c.cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -48,6 +48,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -108,9 +109,18 @@ class Warehouse:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(path)
         writer.parquet(path)
         return path
 
+    def discard(self, path: str) -> None:
+        """Delete a working snapshot that this object wrote and that nothing will read again."""
+        if path not in self._written:
+            raise ValueError(f"{path} was not written here")
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+        self._written.remove(path)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Add the rows of ``df`` to the newest snapshot of ``name``."""
         path = self.current_path(name)
