@@ -2,8 +2,9 @@
 
 Each language gets an interpolated Kneser-Ney model of four-letter sequences,
 learned from a bounded sample of labelled documents.  A text belongs to the
-language whose model gives the lowest cross-entropy per character.  Texts that
-no model explains about as well as it explains known texts are rejected.
+language whose model gives the lowest cross-entropy per character.  For
+rejection each stretch of a text counts by the model that explains it best, so
+that texts in several known languages stay and texts in none are rejected.
 
 A sequence of characters is packed into one 64-bit number, 16 bits each, the
 last character lowest, and the models' tables are sorted arrays of these.
@@ -27,6 +28,12 @@ ORDER = 4
 UNDETERMINED = "und"
 #: Characters scored at once; longer texts are scored in parts.
 PART = 1 << 19
+#: Characters that are taken to be in one language.
+STRETCH = 64
+#: Nats that any text may cost above its limit: a few odd characters, such as a code in a short text, don't reject it.
+TOLERATED = 32.0
+#: Nats per character, more than any text costs.
+UNLIMITED = 1e6
 
 
 @cache
@@ -128,54 +135,69 @@ class LanguageModels:
             logs[~known] = np.log(self.probabilities(keys[~known], ORDER))
         return logs
 
-    def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Characters scored in each text, and its cross-entropy per character under each language."""
-        lengths, sums = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.languages)))
+    def measure(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the texts cost, in nats: under each language, and by stretches.
+
+        The first two arrays have a row for each text and a column for each
+        language: the cost of the whole text, and that of the stretches which this
+        language explains best.  The third has the number of characters in these.
+        """
+        whole, best, chars = np.zeros((3, len(texts), len(self.languages)))
         waiting, size = [], 0
         for i, text in enumerate(texts):
             keys = sequences(characters(text))
-            lengths[i] = len(keys)
             for start in range(0, len(keys), PART):
                 part = keys[start:start + PART]
                 waiting.append((i, part))
                 size += len(part)
                 if size >= PART:
-                    self._add_up(waiting, sums)
+                    self._add_up(waiting, whole, best, chars)
                     waiting, size = [], 0
-        self._add_up(waiting, sums)
-        return lengths, -sums / np.maximum(lengths, 1)[:, None]
+        self._add_up(waiting, whole, best, chars)
+        return whole, best, chars
+
+    def costs_if_unknown(self, texts: list[str], languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's cost per character, and what it would be if the text's language had no model.
 
-    def _add_up(self, parts: list[tuple[int, np.ndarray]], sums: np.ndarray) -> None:
+        Without any model, all characters are as likely.
+        """
+        whole, best, chars = self.measure(texts)
+        n = np.maximum(chars.sum(axis=1), 1)
+        others = np.where(np.array(self.languages, object) == np.array(languages, object)[:, None], np.inf, whole)
+        return best.sum(axis=1) / n, np.minimum(others.min(axis=1) / n, -np.log(self._unseen))
+
+    def _add_up(self, parts: list[tuple[int, np.ndarray]], whole: np.ndarray, best: np.ndarray,
+                chars: np.ndarray) -> None:
         if parts:
             logs = self.log_likelihood(np.concatenate([keys for _, keys in parts]))
-            starts = np.cumsum([0, *(len(keys) for _, keys in parts[:-1])])
-            np.add.at(sums, [i for i, _ in parts], np.add.reduceat(logs, starts, axis=0, dtype=np.float64))
+            ends = np.cumsum([len(keys) for _, keys in parts])
+            starts = np.concatenate([np.arange(end - len(keys), end, STRETCH) for end, (_, keys) in zip(ends, parts)])
+            text = np.repeat([i for i, _ in parts], [-(-len(keys) // STRETCH) for _, keys in parts])
+            cost = -np.add.reduceat(logs, starts, axis=0, dtype=np.float64)
+            np.add.at(whole, text, cost)
+            cheapest = cost.argmin(axis=1)
+            np.add.at(best, (text, cheapest), cost.min(axis=1))
+            np.add.at(chars, (text, cheapest), np.diff(starts, append=ends[-1]))
 
 
 class LanguageIdentifier:
-    """Fitted models with the cross-entropy above which a text is rejected, by its length."""
+    """Fitted models with the cost per character, for each language, above which a text is rejected."""
 
     def __init__(self, models: LanguageModels | None, limits: np.ndarray):
         self.models = models
         self.limits = limits
 
-    @staticmethod
-    def length_band(lengths: np.ndarray) -> np.ndarray:
-        return np.frexp(lengths)[1].clip(0, 31)
-
     def predict(self, texts: list[str]) -> pd.DataFrame:
         """Per text: language, its posterior probability (all languages being as likely), and rejection."""
         if self.models is None:
             return pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "rejected": True}, index=range(len(texts)))
-        lengths, entropy = self.models.cross_entropies(texts)
-        best = entropy.argmin(axis=1)
-        lowest = entropy.min(axis=1)
-        score = 1 / np.exp(lengths[:, None] * (lowest[:, None] - entropy)).sum(axis=1)
-        blank = lengths == 0
+        whole, best, chars = self.models.measure(texts)
+        score = 1 / np.exp(whole.min(axis=1, keepdims=True) - whole).sum(axis=1)
+        blank = chars.sum(axis=1) == 0
         return pd.DataFrame({
-            "lang": np.where(blank, UNDETERMINED, np.array(self.models.languages, object)[best]),
+            "lang": np.where(blank, UNDETERMINED, np.array(self.models.languages, object)[whole.argmin(axis=1)]),
             "score": np.where(blank, 0.0, score),
-            "rejected": blank | (lowest > self.limits[self.length_band(lengths)])})
+            "rejected": blank | ((best - self.limits * chars).sum(axis=1) > TOLERATED)})
 
 
 def _count(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -194,10 +216,12 @@ def fit_identifier(labelled: DataFrame, sample_docs: int = 500, margin: float =
 
     At most ``sample_docs`` documents of each language are used, whatever the
     size of the input: those with the smallest hashes of their doc_id.  Four
-    fifths of them are counted.  The others calibrate rejection: a text is
-    rejected if its cross-entropy exceeds, ``margin``-fold, that of every
-    calibration text of at least about its length.  Rows with a null or a text
-    without letters teach nothing.
+    fifths of them are counted.  The others calibrate rejection, each language on
+    its own and for texts of any length.  A language's limit lies halfway between
+    what its texts cost per character and what they would cost if it were unknown,
+    or at ``margin`` times the cost of its harder texts if that is more.  Medians
+    and the 95th percentile are taken, so that a few mislabelled texts change
+    little.  Rows with a null or a text without letters teach nothing.
     """
     ids = labelled.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -210,24 +234,24 @@ def fit_identifier(labelled: DataFrame, sample_docs: int = 500, margin: float =
                .applyInPandas(_count, "lang string, keys binary, counts binary").collect())
     counts = {r.lang: (np.frombuffer(r["keys"], "<u8"), np.frombuffer(r["counts"], "<i8")) for r in counted}
     if not counts:
-        return LanguageIdentifier(None, np.zeros(32))
+        return LanguageIdentifier(None, np.zeros(0))
     models = LanguageModels(counts)
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, entropy = shared.value.cross_entropies(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(LanguageIdentifier.length_band(lengths), pa.int32()), pa.array(entropy.min(axis=1))],
-                ["band", "entropy"])
-
-    highest = (sample.where("calibrates").select("text").mapInArrow(measure, "band int, entropy double")
-               .groupBy("band").agg(F.max("entropy")).collect())
-    limits = np.zeros(32)
-    for band, entropy in highest:
-        limits[:band + 1] = np.maximum(limits[:band + 1], margin * entropy)
-    limits[limits == 0] = limits[limits > 0].min(initial=np.inf)
-    return LanguageIdentifier(models, limits)
+            known, unknown = shared.value.costs_if_unknown(batch["text"].to_pylist(), batch["lang"].to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(known), pa.array(unknown)],
+                                             ["lang", "known", "unknown"])
+
+    levels = (sample.where("calibrates").select("lang", "text")
+              .mapInArrow(measure, "lang string, known double, unknown double").groupBy("lang")
+              .agg(F.expr("(median(known) + median(unknown)) / 2").alias("halfway"),
+                   F.percentile("known", F.lit(0.95)).alias("hard")).collect())
+    found = {r.lang: max(r.halfway, margin * r.hard) for r in levels}
+    # a language without calibration texts is judged as loosely as any other
+    loosest = max(found.values(), default=UNLIMITED)
+    return LanguageIdentifier(models, np.array([found.get(lang, loosest) for lang in models.languages]))
 
 
 def language(docs: DataFrame, text: Column, identifier: LanguageIdentifier) -> Column:
