@@ -10,6 +10,10 @@ Each shard builds suffix automata of its pieces in the order of their
 documents.  A piece is first streamed through the automaton of all earlier
 ones: where the longest match reaches the window's length, the words are
 removed.  Only then is it added.  Equal pieces are streamed once.
+
+An anchor with too many words for one automaton, such as that of a line in a
+third of all documents, is not matched in a shard.  Its pieces are cut into
+their windows, and these are dealt by their own hashes.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ from kpiwatch.llm.repeats import RepeatFilter, repeat_filter
 #: An odd factor with well-spread bits, for hashing runs of words.
 FACTOR = 0x9E3779B97F4A7C15
 SHINGLE_WORDS = 8
+#: The filters have from 2**27 to 2**30 bits (16 to 128 MB), about one for each word between these bounds.
+FILTER_BITS = range(27, 31)
+BYTES_PER_WORD = 6
 
 
 class SuffixAutomaton:
@@ -160,10 +167,44 @@ def _match_shard(length: int) -> Callable:
     return match
 
 
+def _windows_of(length: int) -> Callable:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each window of each piece: its hash and its first word's place in the piece."""
+        for batch in batches:
+            for key, doc, piece in zip(*(batch[c].to_pylist() for c in ("piece_key", "first_doc", "piece"))):
+                words = piece.split(b" ")
+                found = [xxhash.xxh3_128_digest(b" ".join(words[i:i + length])) for i in range(len(words) - length + 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.binary()), pa.array([key] * len(found), pa.binary()),
+                     pa.array([doc] * len(found), pa.int64()), pa.array(range(len(found)), pa.int32())],
+                    ["window", "piece_key", "first_doc", "first"])
+
+    return cut
+
+
 _SPANS = "array<struct<first: int, last: int>>"
 
 
-def drop_repeated_passages(docs: DataFrame, window_words: int = 50, filter_bits: int = 27) -> DataFrame:
+def _match_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """What ``_match_shard`` finds, by grouping equal windows; no task needs the pieces of an anchor together."""
+    cut = stored(pieces.select("piece_key", "first_doc", "piece").mapInArrow(
+        _windows_of(length), "window binary, piece_key binary, first_doc bigint, first int"), "passage-windows")
+    # most windows of a crowded anchor are in one piece only; only the others are joined
+    repeated = (cut.groupBy("window").agg(F.min("first_doc").alias("earliest"), F.max("first_doc").alias("latest"))
+                .where("earliest < latest").select("window", "earliest"))
+    spans = (cut.join(repeated, "window").where("first_doc > earliest")
+             .groupBy("piece_key").agg(F.collect_list(F.struct("first", (F.col("first") + length).alias("last"))).alias("spans")))
+    return (pieces.select("piece_key", "first_doc").join(spans, "piece_key", "left")
+            .select("piece_key", "first_doc", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")))
+
+
+def filter_bits_for(n_bytes: int) -> int:
+    """The filters' size, as a power of two, for texts of ``n_bytes`` in all."""
+    return min(max((n_bytes // BYTES_PER_WORD).bit_length(), FILTER_BITS[0]), FILTER_BITS[-1])
+
+
+def drop_repeated_passages(docs: DataFrame, window_words: int = 50, filter_bits: int | None = None,
+                           shard_words: int = 200_000) -> DataFrame:
     """``docs`` without the passages that a document with a smaller doc_id has.
 
     Words are what blanks separate.  A word is removed if it lies in a window
@@ -174,12 +215,16 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 50, filter_bits:
     A null text has no words.  Rows with the same doc_id never take words from
     each other, and rows without a doc_id neither lose words nor cost others any.
 
-    The filters have 2**filter_bits bits each, at any size of input.  When they
-    fill up, more windows are matched, with the same result.
+    The filters have 2**filter_bits bits each; by default they grow with the
+    input up to 2**30 bits.  When they fill up, more windows are matched, with the
+    same result.  Anchors whose pieces have more than ``shard_words`` words in all
+    are matched window by window, also with the same result.
     """
     spark = docs.sparkSession
     text_key = free_name(docs, "text_key")
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    if filter_bits is None:
+        filter_bits = filter_bits_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def anchors(text: str | None) -> np.ndarray:
         return np.unique(windows(_words(text), window_words)[0])
@@ -208,10 +253,19 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 50, filter_bits:
     pieces = stored(texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         cut, "piece_key binary, anchor bigint, doc_id bigint, text_key bigint, start int, n_words int,"
         " piece binary"), "passages")
-    matched = stored(pieces.groupBy("anchor", "piece_key", "piece").agg(F.min("doc_id").alias("first_doc"))
+    crowded = stored(pieces.groupBy("anchor").agg(F.sum("n_words").alias("n_words"))
+                     .where(F.col("n_words") > shard_words).select("anchor"), "crowded-anchors")
+
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.groupBy("anchor", "piece_key", "piece").agg(F.min("doc_id").alias("first_doc"))
+
+    matched = stored(distinct(pieces.join(crowded, "anchor", "left_anti"))
                      .repartition("anchor").sortWithinPartitions("anchor", "first_doc")
                      .mapInArrow(_match_shard(window_words), f"piece_key binary, first_doc bigint, spans {_SPANS}"),
                      "matched-passages")
+    if not crowded.isEmpty():
+        by_window = stored(distinct(pieces.join(crowded, "anchor", "left_semi")), "crowded-passages")
+        matched = matched.union(stored(_match_windows(by_window, window_words), "matched-windows"))
     # a later document loses the whole piece, the first one what still earlier documents have of it
     whole = F.expr("array(struct(0 as first, n_words as last))")
     lost = (pieces.drop("anchor", "piece").join(matched, "piece_key")

@@ -72,6 +72,16 @@ def test_repeated_passages_of_other_lengths(docs, texts, length):
     assert _by_id(kept.select("doc_id", "n_words", "n_removed", _sha("text"))) == plain.dedupe_passages(texts, length)
 
 
+@pytest.mark.parametrize("shard_words", [0, 2000])
+def test_crowded_anchors_are_matched_by_window(docs, texts, shard_words):
+    kept = passages.drop_repeated_passages(docs, window_words=12, filter_bits=10, shard_words=shard_words)
+    assert _by_id(kept.select("doc_id", "n_words", "n_removed", _sha("text"))) == plain.dedupe_passages(texts, 12)
+
+
+def test_the_passage_filter_grows_up_to_a_bound():
+    assert [passages.filter_bits_for(n) for n in (0, 10 ** 8, 10 ** 9, 10 ** 15)] == [27, 27, 28, 30]
+
+
 def test_suffix_automaton_finds_the_longest_match():
     rng = random.Random(3)
     added = [[rng.choice("abc") for _ in range(rng.randrange(1, 30))] for _ in range(12)]
