@@ -11,7 +11,7 @@ that are shuffled on their own.
 
 from __future__ import annotations
 
-from math import log
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,18 +31,23 @@ def token_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)).cast("bigint")
 
 
-def _measures(sources: DataFrame, exponents: list[float], budget: int) -> list[tuple[float, float]]:
-    """Entropy of the weights, and passes over the most repeated source, for each exponent."""
+def _measures(sources: DataFrame, exponents: list[float], budget: int | None) -> list[tuple[float, float]]:
+    """Entropy of the weights, and passes over the most repeated source, for each exponent.
+
+    Without a budget, the least repeated source is read once.
+    """
     columns = []
     for x in exponents:
         raised = F.exp(F.lit(x) * F.ln("share"))
-        columns += [F.sum(raised), F.sum(raised * F.ln("share")), F.max(raised / F.col("n_tokens"))]
+        columns += [F.sum(raised), F.sum(raised * F.ln("share")), F.max(raised / F.col("n_tokens")),
+                    F.min(raised / F.col("n_tokens"))]
     row = sources.agg(*[c.alias(f"m{i}") for i, c in enumerate(columns)]).first()
-    return [(log(row[i]) - exponents[i // 3] * row[i + 1] / row[i], budget * row[i + 2] / row[i])
-            for i in range(0, len(row), 3)]
+    return [(log(row[i]) - exponents[i // 4] * row[i + 1] / row[i],
+             row[i + 2] / row[i + 3] if budget is None else budget * row[i + 2] / row[i])
+            for i in range(0, len(row), 4)]
 
 
-def _bisect(sources: DataFrame, budget: int, low_enough) -> float:
+def _bisect(sources: DataFrame, budget: int | None, low_enough) -> float:
     """The largest exponent from 0 to 1 for which ``low_enough(entropy, passes)`` holds, else 0."""
     low, width = 0.0, 1.0
     if low_enough(*_measures(sources, [1.0], budget)[0]):
@@ -54,7 +59,8 @@ def _bisect(sources: DataFrame, budget: int, low_enough) -> float:
     return low
 
 
-def source_weights(sources: DataFrame, evenness: float, max_passes: float, budget: int) -> DataFrame:
+def source_weights(sources: DataFrame, evenness: float, max_passes: float,
+                   budget: int | None) -> DataFrame:
     """``sources`` (source, n_tokens, share) with their ``weight`` in the mix.
 
     ``evenness`` is the target entropy as a fraction of that of equal weights.
@@ -87,14 +93,17 @@ def mixing_plan(sized: DataFrame, evenness: float = 0.95, max_passes: float = 4.
     ``sized`` has source, doc_id and n_tokens.  ``passes`` whole passes are
     made over a source's documents, and one more over those whose place in
     that pass is at most ``last_place`` (null: none).  ``quota`` is the number of tokens
-    that the source is due.
+    that the source is due.  The default ``budget`` is the smallest in which every
+    source is read at least once; a smaller one leaves documents out.
     """
     totals = stored(sized.groupBy("source").agg(F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0"),
                     "source-tokens")
     everything = totals.agg(F.sum("n_tokens")).first()[0] or 0
-    budget = everything if budget is None else budget
     shares = totals.withColumn("share", F.col("n_tokens") / F.lit(max(everything, 1)))
-    quotas = stored(source_weights(shares, evenness, max_passes, budget)
+    weights = source_weights(shares, evenness, max_passes, budget)
+    if budget is None:
+        budget = ceil(weights.agg(F.max(F.col("n_tokens") / F.col("weight"))).first()[0] or 0)
+    quotas = stored(weights
                     .withColumn("quota", F.round(F.col("weight") * budget).cast("bigint"))
                     .withColumn("passes", F.expr("quota div n_tokens"))
                     .withColumn("budget", F.lit(budget).cast("bigint"))
