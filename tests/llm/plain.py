@@ -120,3 +120,17 @@ def url_parts(url):
     rest = url.split("://", 1)[1]
     host = re.match(r"[^/?#]*", rest)[0]
     return host.translate(UPPER), re.match(r"[^?#]*", rest[len(host):])[0]
+
+
+def periodic_runs(words, min_periods, min_words):
+    """(start, length, smallest period) of every longest periodic stretch."""
+    found = {}
+    for period in range(1, len(words) // min_periods + 1):
+        start = 0
+        for i in range(len(words) - period + 1):
+            if i + period == len(words) or words[i] != words[i + period]:
+                length = i + period - start
+                if length >= max(min_words, min_periods * period):
+                    found.setdefault((start, length), period)
+                start = i + 1
+    return sorted(((start, length, period) for (start, length), period in found.items()), key=lambda r: (r[0], r[2]))
