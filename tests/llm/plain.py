@@ -134,3 +134,30 @@ def periodic_runs(words, min_periods, min_words):
                     found.setdefault((start, length), period)
                 start = i + 1
     return sorted(((start, length, period) for (start, length), period in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def merkle_tree(nodes):
+    """The top hash over ``nodes``, and each one's siblings (before, after) level by level."""
+    paths = [[] for _ in nodes]
+    level = [(node, [i]) for i, node in enumerate(nodes)]
+    while len(level) > 1:
+        runs = [level[k:k + 8] for k in range(0, len(level), 8)]
+        for run in runs:
+            for j, (_, leaves) in enumerate(run):
+                for i in leaves:
+                    paths[i].append(("".join(h for h, _ in run[:j]), "".join(h for h, _ in run[j + 1:])))
+        level = [(sha256("".join(h for h, _ in run)), [i for _, leaves in run for i in leaves]) for run in runs]
+    return level[0][0], paths
+
+
+def merkle_manifest(rows):
+    """rows: (group, key, leaf) -> the same with subroot, root and path, in order."""
+    groups = defaultdict(list)
+    for group, key, leaf in rows:
+        groups[group].append((key is not None, key, leaf))
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = [merkle_tree([leaf for _, _, leaf in sorted(groups[g], key=lambda x: (x[0], x[1] or 0, x[2]))]) for g in names]
+    root, above = merkle_tree([subroot for subroot, _ in trees])
+    return [(g, key, leaf, subroot, root, path + top)
+            for g, (subroot, paths), top in zip(names, trees, above)
+            for (_, key, leaf), path in zip(sorted(groups[g], key=lambda x: (x[0], x[1] or 0, x[2])), paths)]
