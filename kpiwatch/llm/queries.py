@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm import (byte_bpe, language, line_dedup, mixing, passages, quality, simhash, token_counts,
-                          url_filter, vectors)
+from kpiwatch.llm import (byte_bpe, language, line_dedup, mixing, passages, pitman_yor, quality, simhash,
+                          token_counts, url_filter, vectors)
 from kpiwatch.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -23,9 +23,9 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def held_out():
+def held_out(fold: int = 0):
     """One document in five, by its id, is kept from learning."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == fold, F.lit(False))
 
 
 def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,3 +104,11 @@ def dedupe_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding's number of near duplicates under its label, and their group."""
     return vectors.near_vectors(_read(spark, sf_dir, "embeddings"))
+
+
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is under a language model of those that are not held out."""
+    docs = _read(spark, sf_dir, "documents")
+    scores = pitman_yor.score_texts(docs, ~held_out(1))
+    return scores.withColumn("held_out", held_out(1)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")

@@ -1,6 +1,7 @@
 """Plain single-machine versions of the corpus operators, to compare the jobs with."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -161,3 +162,12 @@ def merkle_manifest(rows):
     return [(g, key, leaf, subroot, root, path + top)
             for g, (subroot, paths), top in zip(names, trees, above)
             for (_, key, leaf), path in zip(sorted(groups[g], key=lambda x: (x[0], x[1] or 0, x[2])), paths)]
+
+
+def unigram_scores(docs):
+    """docs: (key, text, learns) -> per key: tokens, known ones, learned in all, log10 of the smoothed frequencies."""
+    split = [(key, WORD.findall((text or "").translate(UPPER)) + ["\n"], learns) for key, text, learns in docs]
+    count = Counter(w for _, words, learns in split if learns for w in words)
+    total, kinds = sum(count.values()), len(count)
+    return {key: (len(words), sum(count[w] > 0 for w in words), total,
+                  sum(math.log10((count[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in words)) for key, words, _ in split}
