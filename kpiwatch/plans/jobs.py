@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.config import DetectionConfig
-from kpiwatch.operators import attribution, detection, drivers, learned, pricing, quality, reports, triage
+from kpiwatch.operators import (attribution, combinations, detection, drivers, learned, list_prices, pricing, quality,
+                                reports, triage)
 from kpiwatch.plans import dashboard, loads, maintenance, monitoring, repricing, series, views
 from kpiwatch.schemas import ANOMALY_LOG
 from kpiwatch.sources.tables import Tables, table_path
@@ -98,6 +99,20 @@ def find_root_causes_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     return _root_causes(spark, root, "mean")
 
 
+def find_combined_causes(spark: SparkSession, root: str) -> DataFrame:
+    """For every detected anomaly, the combinations of store type, category and region that explain the move."""
+    t = Tables(spark, root)
+    config = DetectionConfig()
+    wh = _warehouse(spark, "find_combined_causes")
+    # One pass over the facts serves the detection and the attribution.
+    wh.replace("label_days", combinations.label_day_sums(t.facts, t.stores, t.products, config))
+    sums = wh.read("label_days")
+    scored = detection.rolling_baseline(detection.daily_kpi_totals(
+        sums.withColumn("metric_id", F.lit(0)), config.kpis, assume_unique=True), config).checkpoint()
+    return combinations.find_combined_causes(
+        sums, scored.select("kpi_type", "metric_date", "value"), detection.flag(scored, config.threshold), config)
+
+
 def forecast_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPI forecasts four weeks ahead, with those of the past year beside what really happened."""
     wh = _warehouse(spark, "forecast_kpis")
@@ -344,6 +359,18 @@ def recheck_anomaly_log(spark: SparkSession, root: str) -> DataFrame:
     return triage.recheck_anomaly_log(t.anomaly_log, current, daily)
 
 
+def group_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged anomaly's incident: what happened on neighbouring days under one KPI or with shared drivers."""
+    t = Tables(spark, root)
+    return maintenance.group_incidents(_warehouse(spark, "group_incidents", t, ("anomaly_log", "root_cause_drivers")))
+
+
+def standardise_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One label for each group of spellings, put in place in copies of the tables; returns the labels."""
+    tables = ("dim_stores", "dim_products", "pricing_changes")
+    return maintenance.standardise_labels(_warehouse(spark, "standardise_labels", Tables(spark, root), tables))
+
+
 def purge_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Purges the anomalies triaged as false positives."""
     t = Tables(spark, root)
@@ -381,6 +408,12 @@ def most_repriced_products(spark: SparkSession, root: str) -> DataFrame:
     return pricing.most_repriced_products(t.price_changes, t.products)
 
 
+def facts_at_list_price(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact beside the list price that was valid on its day."""
+    t = Tables(spark, root)
+    return list_prices.facts_at_list_price(t.facts, t.price_changes)
+
+
 # -- reporting --------------------------------------------------------------
 def triage_workload(spark: SparkSession, root: str) -> DataFrame:
     """Per assignee, anomalies by triage state and the age of the open ones."""

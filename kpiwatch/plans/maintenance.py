@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.operators import drivers, triage
+from kpiwatch.operators import drivers, incidents, spellings, triage
 from kpiwatch.schemas import ANOMALY_LOG, ROOT_CAUSE_DRIVERS
 from kpiwatch.sources.warehouse import Warehouse
 
@@ -71,3 +71,23 @@ def purge_anomalies(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
             (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after")
         rows = r if rows is None else rows.unionByName(r)
     return rows
+
+
+def group_incidents(warehouse: Warehouse) -> DataFrame:
+    """Write the ``incidents`` table and each log row's incident (``anomaly_incidents``), which is returned."""
+    log = warehouse.read("anomaly_log", ANOMALY_LOG)
+    warehouse.replace("anomaly_incidents", incidents.group_incidents(
+        log, warehouse.read("root_cause_drivers", ROOT_CAUSE_DRIVERS)))
+    grouped = warehouse.read("anomaly_incidents")
+    warehouse.replace("incidents", incidents.incident_table(grouped, log))
+    return grouped
+
+
+def standardise_labels(warehouse: Warehouse, labelled=spellings.LABELLED) -> DataFrame:
+    """Write the tables of ``labelled`` with one label for each group of spellings; returns the labels."""
+    tables = {name: warehouse.read(name) for name in labelled}
+    warehouse.replace("standard_labels", spellings.all_standard_labels(tables, labelled))
+    labels = warehouse.read("standard_labels")
+    for name, columns in labelled.items():
+        warehouse.replace(name, spellings.with_standard_labels(tables[name], name, labels, columns))
+    return labels
