@@ -44,7 +44,8 @@ def severity_of(abs_z: Column) -> Column:
     return expr.otherwise("low")
 
 
-def rolling_baseline(daily: DataFrame, config: DetectionConfig = DetectionConfig()) -> DataFrame:
+def rolling_baseline(daily: DataFrame, config: DetectionConfig = DetectionConfig(),
+                     by=("kpi_type",)) -> DataFrame:
     """Every point with its rolling mean, sample deviation and z-score.
 
     The window is the last ``config.window`` points of the series, the current
@@ -52,17 +53,18 @@ def rolling_baseline(daily: DataFrame, config: DetectionConfig = DetectionConfig
     ``config.min_periods`` points the statistics are null, and so is z when
     the deviation is 0.  Null values (a day whose KPI is null on every row)
     count as points but are skipped by the mean and deviation.  Also carries the window's exact decimal sum
-    (``window_sum``) so that stored values can be rounded exactly.
+    (``window_sum``) so that stored values can be rounded exactly.  The columns
+    ``by`` name a series.
     """
     w = (
-        Window.partitionBy("kpi_type")
+        Window.partitionBy(*by)
         .orderBy("metric_date")
         .rowsBetween(-(config.window - 1), Window.currentRow)
     )
     v = F.col("value").cast(DoubleType())
     enough = F.count(F.lit(1)).over(w) >= config.min_periods
     scored = daily.select(
-        "kpi_type",
+        *by,
         "metric_date",
         "value",
         F.count(F.lit(1)).over(w).cast(IntegerType()).alias("n_obs"),

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.config import DetectionConfig
-from kpiwatch.operators import (attribution, combinations, detection, drivers, learned, list_prices, pricing, quality,
-                                reports, triage)
-from kpiwatch.plans import dashboard, loads, maintenance, monitoring, repricing, series, views
+from kpiwatch.operators import (attribution, combinations, detection, drivers, learned, level_shifts, list_prices,
+                                pricing, quality, replay, reports, triage)
+from kpiwatch.plans import activity, dashboard, loads, maintenance, monitoring, repricing, series, views
 from kpiwatch.schemas import ANOMALY_LOG
 from kpiwatch.sources.tables import Tables, table_path
 from kpiwatch.sources.warehouse import Warehouse, run_folder
@@ -113,6 +113,16 @@ def find_combined_causes(spark: SparkSession, root: str) -> DataFrame:
         sums, scored.select("kpi_type", "metric_date", "value"), detection.flag(scored, config.threshold), config)
 
 
+def detect_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Dates from which a daily KPI runs at a lastingly different level, apart from single spikes."""
+    return level_shifts.detect_level_shifts(detection.daily_kpi_totals(Tables(spark, root).facts))
+
+
+def replay_detection(spark: SparkSession, root: str) -> DataFrame:
+    """When each anomaly would first have been flagged, had the detector run every night."""
+    return replay.replay_detection(Tables(spark, root).facts)
+
+
 def forecast_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPI forecasts four weeks ahead, with those of the past year beside what really happened."""
     wh = _warehouse(spark, "forecast_kpis")
@@ -444,6 +454,13 @@ def approx_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_daily_activity(Tables(spark, root).facts)
 
 
+def active_counts_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active stores and products over the last 7, 28, 90 and 365 days of each date, from daily summaries."""
+    wh = _warehouse(spark, "active_counts_by_period")
+    activity.refresh_activity(wh, Tables(spark, root).facts)
+    return activity.active_counts_by_period(wh)
+
+
 def store_performance(spark: SparkSession, root: str) -> DataFrame:
     """Daily measures per store and the region its facts were booked to."""
     t = Tables(spark, root)
