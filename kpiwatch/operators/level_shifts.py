@@ -42,7 +42,7 @@ def cuts(values: np.ndarray, min_points: int, penalty: float) -> list[int]:
     return found[::-1]
 
 
-def detect_level_shifts(daily: DataFrame, min_points: int = 28, penalty: float = 2.0) -> DataFrame:
+def detect_level_shifts(daily: DataFrame, min_points: int = 28, penalty: float = 3.0) -> DataFrame:
     """One row per shift: its first date, and the median levels of the segments before and from it on.
 
     ``daily`` is the long daily KPI series.  Days whose value is null are no points.  A higher

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.config import DetectionConfig
-from kpiwatch.operators import (attribution, combinations, detection, drivers, learned, level_shifts, list_prices,
-                                pricing, quality, replay, reports, triage)
-from kpiwatch.plans import activity, dashboard, loads, maintenance, monitoring, repricing, series, views
+from kpiwatch.operators import (attribution, combinations, detection, drivers, duplicates, learned, level_shifts,
+                                list_prices, pricing, quality, replay, reports, triage)
+from kpiwatch.plans import (activity, dashboard, loads, maintenance, monitoring, nightly, repricing, series, sql_reports,
+                            views)
 from kpiwatch.schemas import ANOMALY_LOG
 from kpiwatch.sources.tables import Tables, table_path
 from kpiwatch.sources.warehouse import Warehouse, run_folder
-from kpiwatch.streaming import alerts
+from kpiwatch.streaming import alerts, escalations
 from kpiwatch.streaming import ingest as streaming
 
 # The last business date of the extracts; reports measured "up to today"
@@ -291,6 +292,16 @@ def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("open_alerts")
 
 
+def escalate_untouched_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Escalations of anomalies still new after three days, by a checkpointed stream over the log and the requests;
+    returns the open ones.
+    """
+    wh = _warehouse(spark, "escalate_untouched_anomalies")
+    feeds = (table_path(root, name) + "*" for name in ("anomaly_log", "status_updates"))
+    escalations.stream_escalations(spark, *feeds, wh, f"{wh.root}/_checkpoint").awaitTermination()
+    return escalations.open_escalations(wh)
+
+
 def refresh_kpi_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily sums, overall and per store, product and region, brought up to date with the landed feed."""
     return series.refresh_kpi_series(_warehouse(spark, "refresh_kpi_series"), Tables(spark, root).facts)
@@ -309,6 +320,12 @@ def run_detection(spark: SparkSession, root: str) -> DataFrame:
     return out["anomalies"]
 
 
+def nightly_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole night in one run: loads, detection, attribution and narratives; returns each stage's row counts."""
+    t = Tables(spark, root)
+    return nightly.nightly_run(_warehouse(spark, "nightly_run", t, ("anomaly_log", "root_cause_drivers")), t, DEFAULT_AS_OF)
+
+
 def repair_missing_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Drivers for every logged anomaly that has none, appended to the driver table; returns the appended
     rows.
@@ -395,6 +412,14 @@ def register_reporting_views(spark: SparkSession, root: str) -> DataFrame:
     return views.register_reporting_views(t.facts, t.stores, t.products, t.regions, t.anomaly_log, t.drivers)
 
 
+def publish_sql_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the reports as SQL views and table functions; returns how many rows another session gets."""
+    tables = ("fact_kpi_metrics", "dim_stores", "dim_products", "dim_regions", "anomaly_log", "root_cause_drivers")
+    sql_reports.publish_sql_reports(spark, {name: table_path(root, name) for name in tables})
+    return sql_reports.count_published(spark.newSession(), {
+        "kpi_data": "DATE'2024-12-01', DATE'2024-12-31'", "recent_anomalies": f"30, DATE'{DEFAULT_AS_OF}'"})
+
+
 # -- pricing ----------------------------------------------------------------
 def pricing_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Price-change counts and percentage statistics per change reason, most frequent first."""
@@ -545,6 +570,12 @@ def backfill_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- quality ----------------------------------------------------------------
+def find_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Stores and products that were probably entered twice, for a data steward to merge."""
+    t = Tables(spark, root)
+    return duplicates.find_duplicate_members(t.stores, t.products)
+
+
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every broken reference: stores without a region, facts without a store or product, price changes
     without a product.

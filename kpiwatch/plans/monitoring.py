@@ -81,14 +81,17 @@ def score_period(facts: DataFrame, as_of, config: DetectionConfig,
 
 
 def log_rows(flagged: DataFrame, now) -> DataFrame:
-    """Flagged points shaped as log rows, rounded exactly; deviation null when the mean is 0 or too near it."""
+    """Flagged points shaped as log rows, rounded exactly.
+
+    The deviation is null when the mean is 0 or too near it, and so are values too large for the log.
+    """
     n = F.col("n_values")
     return flagged.select(
         ntz_literal(now).alias("detection_date"),
         "metric_date", "kpi_type",
         F.round(F.col("z_score"), 4).cast(DecimalType(10, 4)).alias("anomaly_score"),
-        div_half_up(F.col("window_sum"), n, 2, precision=15).alias("expected_value"),
-        F.col("value").cast(DecimalType(15, 2)).alias("actual_value"),
+        div_half_up(F.col("window_sum"), n, 2).try_cast(DecimalType(15, 2)).alias("expected_value"),
+        F.col("value").try_cast(DecimalType(15, 2)).alias("actual_value"),
         F.when(F.col("window_sum") != 0, div_half_up(
             (F.col("value") * n - F.col("window_sum")) * F.lit(100), F.col("window_sum"), 2,
         ).try_cast(DecimalType(10, 2))).alias("deviation_percent"),
@@ -101,14 +104,15 @@ def new_anomalies(scored: DataFrame, log: DataFrame, now,
                   config: DetectionConfig = DetectionConfig()) -> DataFrame:
     """Flagged points of ``scored`` not yet in ``log``, shaped as log rows.
 
-    Rows whose deviation is defined get the next anomaly ids; rows with an
-    undefined deviation (a zero mean) keep a null id and are the run's
-    rejects.
+    Rows with all values get the next anomaly ids; rows with an undefined
+    deviation (a zero mean) or a value too large for the log keep a null id
+    and are the run's rejects.
     """
     rows = log_rows(detection.flag(scored, config.threshold), now)
     fresh = rows.join(log.select("metric_date", "kpi_type"), ["metric_date", "kpi_type"], "left_anti")
-    accepted = fresh.where(F.col("deviation_percent").isNotNull())
-    rejected = fresh.where(F.col("deviation_percent").isNull()).withColumn("anomaly_id", F.lit(None).cast(LongType()))
+    whole = F.expr("deviation_percent is not null and expected_value is not null and actual_value is not null")
+    accepted = fresh.where(whole)
+    rejected = fresh.where(~whole).withColumn("anomaly_id", F.lit(None).cast(LongType()))
     with_ids = _next_ids(accepted, log, "anomaly_id", [F.col("metric_date"), _kpi_position()])
     return with_ids.select(*RUN_COLUMNS).unionByName(rejected.select(*RUN_COLUMNS))
 
@@ -125,7 +129,7 @@ def rounded_drivers(candidates: DataFrame, anomalies: DataFrame) -> DataFrame:
     return matched.select(
         "anomaly_id", "driver_type", "driver_entity_id", "driver_entity_name",
         contribution.alias("contribution_percent"),
-        F.round(F.col("impact_value"), 2).cast(DecimalType(15, 2)).alias("impact_value"),
+        F.round(F.col("impact_value"), 2).try_cast(DecimalType(15, 2)).alias("impact_value"),
         "driver_rank",
     )
 
