@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.llm import (byte_bpe, language, line_dedup, mixing, passages, pitman_yor, quality, simhash,
@@ -77,13 +77,19 @@ def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
+def page_text(html: Column) -> Column:
+    """What a page says outside its head, scripts, styles, navigation and footer, a line for each block."""
+    text = F.regexp_replace(html, r"(?is)<(head|script|style|nav|footer)\b.*?</\1>", " ")
+    text = F.regexp_replace(text, r"(?i)</?(?:p|div|li|br|tr|h[1-6]|article|section)\b[^>]*>", "\n")
+    return F.regexp_replace(text, r"<[^>]*>", " ")
+
+
 def filter_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's url is allowed, by the host rules and by what the labels teach about url tokens."""
-    pages = _read(spark, sf_dir, "pages").select("page_id", "url")
-    labels = _read(spark, sf_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), F.expr("coalesce(toxic = 1, false) or coalesce(quality = 0, false)").alias("unwanted"))
-    learned = url_filter.learn_rules(pages.join(labels, "page_id"))
-    return url_filter.judge_urls(pages, HOST_RULES, learned).select(
+    """Whether each page's url is allowed, by the host rules and by what pages of poor quality teach about urls."""
+    pages = _read(spark, sf_dir, "pages")
+    poor = ~quality.quality(page_text(F.col("html")))["kept"]
+    learned = url_filter.learn_rules(pages.where("html is not null").select("url", poor.alias("unwanted")))
+    return url_filter.judge_urls(pages.select("page_id", "url"), HOST_RULES, learned).select(
         "page_id", "host", "path", "rule", "verdict", "learned_rule")
 
 

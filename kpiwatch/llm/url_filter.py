@@ -1,24 +1,20 @@
 """URL filters: fixed host rules, and rules that labels teach.
 
-FP-growth finds combinations of URL tokens that occur often among labelled
-pages.  A combination becomes a blocking rule if most of its pages are
-unwanted.  Pages are matched through an inverted index from a rule's rarest
-token to the rule.
+FP-growth finds combinations of URL tokens that occur often among unwanted
+pages.  A combination becomes a blocking rule if most of all labelled pages that have
+it are unwanted.  Pages are matched through an inverted index from a rule's
+rarest token to the rule.  The rules stay a table, however many there are.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.common import ascii_lower
+from kpiwatch.llm.common import ascii_lower, free_name, stored
 
-UNWANTED = "(unwanted)"  # no URL token has brackets
+RULES = "tokens array<string>, confidence double, rarest string"
 
 
 def host(url: Column) -> Column:
@@ -50,62 +46,92 @@ def url_tokens(url: Column) -> Column:
                                        F.array().cast("array<string>")))
 
 
-def learn_rules(labelled: DataFrame, min_support: float = 0.002, min_pages: int = 20,
-                min_confidence: float = 0.6) -> dict[frozenset, float]:
-    """Token combinations that mean an unwanted page, with their confidence.
+def _merged_tokens(pages: DataFrame) -> DataFrame:
+    """(token, item): tokens that always occur together share an item, named after the first of them.
+
+    Equal are those with the same number of pages and the same sums of the
+    pages' hashes.  A site's template then counts as one item and not as every subset of its tokens.
+    """
+    pages = pages.withColumn("page", F.struct(F.xxhash64("row"), F.hash("row")))
+    seen = (pages.select("page.*", F.explode("tokens").alias("token")).toDF("a", "b", "token").groupBy("token")
+            .agg(F.count("*").alias("n"), F.sum(F.col("a").cast("decimal(20,0)")).alias("a"), F.sum("b").alias("b")))
+    first = seen.groupBy("n", "a", "b").agg(F.min("token").alias("item"))
+    return seen.join(first, ["n", "a", "b"]).select("token", "item", "n")
+
+
+def learn_rules(labelled: DataFrame, min_pages: int = 20, min_confidence: float = 0.6, min_share: float = 0.005) -> DataFrame:
+    """Token combinations that mean an unwanted page (see ``RULES``), with their confidence.
 
-    ``labelled`` has ``url`` and the boolean ``unwanted``.  A rule's tokens and
-    verdict occur in at least ``min_support`` of all rows and in ``min_pages``
-    rows, and at least ``min_confidence`` of the rows with its tokens are unwanted.  Of two rules,
-    one of which holds all tokens of the other, the shorter stays.  The number
-    of rules depends on the support and not on the number of rows.
+    ``labelled`` has ``url`` and the boolean ``unwanted``.  A rule's tokens occur in at least
+    ``min_pages`` unwanted pages, whatever the number of pages, and at least ``min_confidence`` of the pages with its
+    tokens are unwanted.  Rules of several tokens must also cover ``min_share`` of the unwanted pages, as there
+    would be no end of them.  Of two rules, one of which holds all tokens of the other, the shorter
+    stays; of tokens that always occur together, the first in alphabetical order.
     """
-    items = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.select(F.concat(url_tokens(F.col("url")), items).alias("items")).where("size(items) > 0")
-    n = baskets.count()
-    if n < min_pages:
-        return {}
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_pages / n), minConfidence=min_confidence).fit(baskets)
-    found = (model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED)))
-             .select("antecedent", "confidence").collect())
-    rules: dict[frozenset, float] = {}
-    for tokens, confidence in sorted(found, key=lambda r: (len(r[0]), sorted(r[0]))):
-        if not any(shorter <= set(tokens) for shorter in rules):
-            rules[frozenset(tokens)] = confidence
-    return rules
-
-
-def unwanted_tokens(docs: DataFrame, url: Column, rules: dict[frozenset, float]) -> Column:
-    """The tokens of the most confident learned rule that a URL fits, joined by blanks, else null."""
-    shared = docs.sparkSession.sparkContext.broadcast(rules)
-
-    @F.arrow_udf("string")
-    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        frequency, index = defaultdict(int), defaultdict(list)
-        for rule in shared.value:
-            for token in rule:
-                frequency[token] += 1
-        for rule, confidence in sorted(shared.value.items(), key=lambda r: (-r[1], sorted(r[0]))):
-            index[min(rule, key=lambda t: (frequency[t], t))].append((-confidence, sorted(rule)))
-        for urls in batches:
-            found = []
-            for tokens in map(set, urls.to_pylist()):
-                fits = [r for t in tokens for r in index.get(t, ()) if tokens.issuperset(r[1])]
-                found.append(" ".join(min(fits)[1]) if fits else None)
-            yield pa.array(found, pa.string())
-
-    return match(url_tokens(url))
-
-
-def judge_urls(pages: DataFrame, fixed: dict[str, str], learned: dict[frozenset, float]) -> DataFrame:
+    spark = labelled.sparkSession
+    pages = stored(labelled.select(F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"),
+                                   F.coalesce("unwanted", F.lit(False)).alias("unwanted")), "url-tokens")
+    items = stored(_merged_tokens(pages), "url-items")
+    baskets = stored(
+        pages.select("row", "unwanted", F.explode("tokens").alias("item"))
+        .join(items.where("token = item"), "item").groupBy("row", "unwanted").agg(F.collect_list("item").alias("items")),
+        "url-baskets")
+    alone = (baskets.select("unwanted", F.explode("items").alias("item")).groupBy("item")
+             .agg(F.count_if("unwanted").alias("bad"), F.count("*").alias("n"))
+             .where((F.col("bad") >= min_pages) & (F.col("bad") >= min_confidence * F.col("n"))))
+    alone = stored(alone.select(F.array("item").alias("tokens"), (F.col("bad") / F.col("n")).alias("confidence")), "url-rules")
+
+    # A token that is a rule on its own makes every combination with it needless.
+    single = alone.select(F.col("tokens")[0].alias("item"))
+    left = (baskets.select("row", "unwanted", F.explode("items").alias("item")).join(single, "item", "left_anti")
+            .groupBy("row", "unwanted").agg(F.collect_list("item").alias("items")))
+    left = stored(left, "url-combinations")
+    n_bad = left.where("unwanted").count()
+    if n_bad < min_pages:
+        together = spark.createDataFrame([], "tokens array<string>, confidence double")
+    else:
+        sets = FPGrowth(itemsCol="items", minSupport=max(min_share, min_pages / n_bad)).fit(left.where("unwanted")).freqItemsets
+        sets = stored(sets.where("size(items) > 1").select(F.sort_array("items").alias("tokens"), F.col("freq").alias("bad")),
+                      "url-sets")
+        others = _fitting(left.where("not unwanted").select("row", F.col("items").alias("tokens")),
+                          _indexed(sets, items)).groupBy("rule").agg(F.count("*").alias("good"))
+        share = F.col("bad") / (F.col("bad") + F.coalesce("good", F.lit(0)))
+        rules = stored(sets.join(others, sets.tokens == others.rule, "left").select("tokens", share.alias("confidence"))
+                       .where(F.col("confidence") >= min_confidence), "url-rules")
+        wider = _fitting(rules.select("tokens", F.col("tokens").alias("row")), _indexed(rules, items)).where("row != rule")
+        together = rules.join(wider.select(F.col("row").alias("tokens")), "tokens", "left_anti")
+    return stored(_indexed(alone.union(together), items), "url-rules")
+
+
+def _indexed(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """``rules`` with the token that the fewest pages have, under which they are found."""
+    each = rules.select("tokens", F.explode("tokens").alias("token")).join(items, "token")
+    return rules.join(each.groupBy("tokens").agg(F.min(F.struct("n", "token"))["token"].alias("rarest")), "tokens")
+
+
+def _fitting(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """(row, rule, ...) for each page (row, tokens) and each rule all of whose tokens it has."""
+    rules = rules.withColumnRenamed("tokens", "rule")
+    return (pages.select("*", F.explode("tokens").alias("rarest")).join(rules, "rarest")
+            .where(F.size(F.array_except("rule", "tokens")) == 0).drop("tokens", "rarest"))
+
+
+def judge_urls(pages: DataFrame, fixed: dict[str, str], learned: DataFrame | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``learned_rule`` and ``verdict`` for each ``url``.
 
     The longest fitting fixed rule decides; where none fits, a URL is blocked
-    if it fits a learned rule.  Columns of these names in ``pages`` are
-    replaced.  A null url has an empty host and path and is allowed.
+    if it fits a ``learned`` rule, of which the most confident is named by its tokens.
+    Columns of these names in ``pages`` are replaced.  A null url has an empty host and path and is allowed.
     """
-    url = F.col("url")
-    judged = pages.withColumns({"host": host(url), "path": path(url), "learned_rule": unwanted_tokens(pages, url, learned)})
+    url, by_url = F.col("url"), free_name(pages, "judged_url")
+    judged = pages.withColumns({"host": host(url), "path": path(url)}).drop("learned_rule")
+    if learned is None:
+        judged = judged.withColumn("learned_rule", F.lit(None).cast("string"))
+    else:
+        asked = pages.where(url.isNotNull()).select(url.alias("row")).distinct().withColumn("tokens", url_tokens(F.col("row")))
+        best = F.min(F.struct(-F.col("confidence"), "rule"))["rule"]
+        found = _fitting(asked, learned).groupBy(F.col("row").alias(by_url)).agg(F.array_join(best, " ").alias("learned_rule"))
+        judged = judged.join(found, F.col("url") == F.col(by_url), "left").drop(by_url)
     verdicts = F.create_map(*[F.lit(x) for pair in fixed.items() for x in pair]) if fixed else None
     by_method = F.when(F.col("learned_rule").isNull(), "allow").otherwise("block")
     return (judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), fixed))

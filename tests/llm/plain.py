@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -171,3 +172,19 @@ def unigram_scores(docs):
     total, kinds = sum(count.values()), len(count)
     return {key: (len(words), sum(count[w] > 0 for w in words), total,
                   sum(math.log10((count[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in words)) for key, words, _ in split}
+
+
+def url_rules(rows, min_pages, min_confidence):
+    """rows: (url, unwanted) -> the shortest token sets, and the first of those on the same pages, that mean unwanted."""
+    pages = [(frozenset(url.split("/")), bad) for url, bad in rows]
+    where = defaultdict(list)
+    for token in sorted(frozenset().union(*(tokens for tokens, _ in pages))):
+        where[tuple(i for i, (tokens, _) in enumerate(pages) if token in tokens)].append(token)
+    items = [tokens[0] for tokens in where.values()]
+    rules = {}
+    for n in range(1, len(items) + 1):
+        for chosen in map(frozenset, combinations(items, n)):
+            hits = [bad for tokens, bad in pages if chosen <= tokens]
+            if sum(hits) >= min_pages and sum(hits) >= min_confidence * len(hits) and not any(r <= chosen for r in rules):
+                rules[chosen] = sum(hits) / len(hits)
+    return rules
