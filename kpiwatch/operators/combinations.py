@@ -37,11 +37,7 @@ def label_day_sums(facts: DataFrame, stores: DataFrame, products: DataFrame,
     """KPI sums per date and set of labels; labels that a fact lacks are null."""
     kpis = list(config.kpis)
     facts = unique_facts(facts, ["metric_date", "store_id", "product_id", "region_id", *kpis], assume_unique)
-    # Sums per store and product first: far fewer rows reach the joins, and the
-    # busiest store no more than any other.
-    sums = facts.groupBy("metric_date", "store_id", "product_id", "region_id").agg(
-        *[F.sum(k).cast(TOTAL).alias(k) for k in kpis])
-    return (sums.join(stores.select("store_id", _compared(F.col("store_type")).alias("store_type")), "store_id", "left")
+    return (facts.join(stores.select("store_id", _compared(F.col("store_type")).alias("store_type")), "store_id", "left")
             .join(products.select("product_id", _compared(F.col("category")).alias("category")), "product_id", "left")
             .groupBy("metric_date", *LABELS).agg(*[F.sum(k).cast(TOTAL).alias(k) for k in kpis]))
 

@@ -46,20 +46,28 @@ def _mean(sum_col: str = "margin_sum", n_col: str = "margin_n"):
 
 
 def daily_kpi_summary(facts: DataFrame, assume_unique: bool = False) -> DataFrame:
-    """One row per date: sums, mean margin, units, distinct stores and products, rows."""
-    f = unique_facts(
-        facts, ["metric_date", "store_id", "product_id", "revenue", "profit", "margin", "units_sold"],
-        assume_unique,
-    )
-    return f.groupBy("metric_date").agg(
+    """One row per date: sums, mean margin, units, distinct stores and products, rows.
+
+    Stores are counted from their day sums.  Products are counted on the side, from
+    their dates alone: two distinct counts in one aggregation would triple its rows.
+    """
+    f = unique_facts(facts, ["metric_date", "store_id", "revenue", "profit", "margin", "units_sold"], assume_unique)
+    products = facts.select("metric_date", "product_id").distinct().groupBy("metric_date").agg(
+        F.count("product_id").alias("products_sold"))
+    by_store = f.groupBy("metric_date", "store_id").agg(
+        *[F.sum(c).alias(c) for c in ("revenue", "profit", "margin", "units_sold")],
+        F.count("margin").alias("margins"), F.count(F.lit(1)).alias("facts"))
+    margin = F.sum("margin").cast(DoubleType()) / F.nullif(F.sum("margins"), F.lit(0)).cast(DoubleType())
+    return by_store.groupBy("metric_date").agg(
         F.sum("revenue").cast(TOTAL).alias("total_revenue"),
         F.sum("profit").cast(TOTAL).alias("total_profit"),
-        mean_of("margin").alias("avg_margin"),
+        margin.alias("avg_margin"),
         F.sum("units_sold").cast(LongType()).alias("total_units"),
-        F.countDistinct("store_id").alias("active_stores"),
-        F.countDistinct("product_id").alias("products_sold"),
-        F.count(F.lit(1)).alias("transaction_count"),
-    )
+        F.count("store_id").alias("active_stores"),
+        F.sum("facts").alias("transaction_count"),
+    ).join(products, "metric_date").select(
+        "metric_date", "total_revenue", "total_profit", "avg_margin", "total_units", "active_stores", "products_sold",
+        "transaction_count")
 
 
 def latest_days(facts: DataFrame, n: int = 7, assume_unique: bool = False) -> DataFrame:
