@@ -33,7 +33,11 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 #: Unicode's white space, as \s in the split pattern; Python's own \s has more.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(rf"[{_SPACE}]*(?:[^\W_]+|[^{_SPACE}]+)|[{_SPACE}]+")
+#: A run of letters and digits ends a chunk only before an ASCII sign or a blank: whether other
+#: characters are letters depends on the Unicode version, so they are left to the split pattern.
+CHUNK = re.compile(rf"[{_SPACE}]*(?:[^\W_]++(?![^\x00-\x7F\w])|[^{_SPACE}]+)|[{_SPACE}]+")
+#: Longer chunks, such as a script without blanks, are encoded anew each time.
+LONGEST_KEPT = 64
 
 _BYTE_TO_CHAR = {b: chr(0x100 + b) for b in range(256)}
 _UNKNOWN = "<unk>"
@@ -114,7 +118,11 @@ class Codec:
         met = set().union(*chunks)
         self._learn(met - self._ids.keys() if len(self._ids) + len(met) <= self._remembered else met)
         ids = self._ids
-        return [b"".join([ids[c] for c in own]) for own in chunks]
+        encoded = [b"".join([ids[c] for c in own]) for own in chunks]
+        for chunk in met:
+            if len(chunk) > LONGEST_KEPT:
+                del ids[chunk]
+        return encoded
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))

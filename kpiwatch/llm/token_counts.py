@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.byte_bpe import CHUNK, SPLIT_PATTERN, read_ranks
+from kpiwatch.llm.byte_bpe import CHUNK, LONGEST_KEPT, SPLIT_PATTERN, read_ranks
 
 #: Pre-tokens of more bytes are scored on their own, so that one can't fill the trie.
 LONGEST_SHARED = 100
@@ -88,9 +88,14 @@ class TokenCounter:
         chunks = CHUNK.findall(text)
         if len(self._counts) > self._remembered:
             self._counts.clear()
-        for chunk in set(chunks).difference(self._counts):
+        new = set(chunks).difference(self._counts)
+        for chunk in new:
             self._counts[chunk] = sum(self._trie.count(t.encode()) for t in self._split(chunk))
-        return sum(map(self._counts.__getitem__, chunks))
+        total = sum(map(self._counts.__getitem__, chunks))
+        for chunk in new:
+            if len(chunk) > LONGEST_KEPT:
+                del self._counts[chunk]
+        return total
 
 
 def count_tokens(spark: SparkSession, text: Column, rank_file: str) -> Column:

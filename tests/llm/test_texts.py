@@ -196,3 +196,22 @@ def test_token_counts(spark, docs, texts, ranks_file):
     split = regex.compile(byte_bpe.SPLIT_PATTERN).findall
     found = _by_id(docs.select("doc_id", token_counts.count_tokens(spark, F.col("text"), ranks_file)))
     assert found == {i: (sum(trie.count(t.encode()) for t in split(text or "")),) for i, text in texts}
+
+
+def test_every_character_is_encoded_alike(ranks_file):
+    ranks = byte_bpe.read_ranks(ranks_file)
+    plain_codec = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={}, mergeable_ranks=ranks)
+    codec = byte_bpe.Codec(byte_bpe.sentencepiece_model(ranks))
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(characters), 4096):
+        text = " ".join(f"a{c}b {c}" for c in characters[start:start + 4096])
+        assert codec.encode([text])[0] == np.array(plain_codec.encode_ordinary(text), "<u4").tobytes(), hex(start)
+
+
+def test_long_chunks_are_not_remembered(ranks_file):
+    ranks = byte_bpe.read_ranks(ranks_file)
+    codec, counter = byte_bpe.Codec(byte_bpe.sentencepiece_model(ranks)), token_counts.TokenCounter(token_counts.zipf_scores(ranks))
+    for i in range(5):
+        text = f"short{i} " + f"x{i}=" * 3000
+        assert codec.decode(codec.encode([text])[0]) == text.encode() and counter.count(text) > 1000
+    assert max(map(len, [*codec._ids, *counter._counts])) <= byte_bpe.LONGEST_KEPT and len(codec._ids) == 5
