@@ -29,9 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _hang(neighbours: DataFrame, larger_only: bool) -> DataFrame:
-    """Link each node's neighbours, and the node itself, to the smallest of them."""
+    """Link each node's neighbours, and the node itself, to the smallest of them.
+
+    The smallest ones are checkpointed: Spark splits the neighbours of a hot
+    node over several tasks only if no aggregation lies between shuffle and join.
+    """
     least = (neighbours.groupBy("node").agg(F.min("other").alias("least"))
-             .withColumn("least", F.least("node", "least")))
+             .withColumn("least", F.least("node", "least")).checkpoint())
     joined = neighbours.join(least, "node")
     if larger_only:
         hung = joined.where("other > node").select(F.col("other").alias("child"), F.col("least").alias("parent"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.common import BLANKS, free_name, stored
+from kpiwatch.llm.passages import filter_bits_for
 from kpiwatch.llm.repeats import repeat_filter
 
 
@@ -32,7 +33,7 @@ def _keys(text: str | None, min_chars: int) -> set[bytes]:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
-                        filter_bits: int = 27) -> DataFrame:
+                        filter_bits: int | None = None) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents hold.
 
     Lines compare by their key: outer blanks stripped, A-Z lower-cased.  Keys
@@ -46,11 +47,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     repeat a doc_id count as one document.  A row without a doc_id counts for
     nothing and keeps its lines.
 
-    The filters have 2**filter_bits bits each, at any size of input.  When
-    they fill up, more lines are suspected and shuffled, with the same result.
+    The filters have 2**filter_bits bits each; by default they grow with the
+    input, by about one bit for each word, up to 2**30 bits.  When they fill up,
+    more lines are suspected and their hashes shuffled, with the same result.
     """
     spark = docs.sparkSession
     texts = docs.where("doc_id is not null").select("doc_id", "text")
+    if filter_bits is None:
+        filter_bits = filter_bits_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def hashes(text: str | None) -> np.ndarray:
         return np.frombuffer(b"".join(_keys(text, min_chars)), "<u8")[::2]

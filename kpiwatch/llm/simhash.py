@@ -4,14 +4,19 @@ A fingerprint is cut into 32 segments of two bits, and each segment is mapped
 to its number of set bits.  The Manhattan distance between two such vectors
 never exceeds the number of differing bits, so fingerprints within ``d`` bits
 lie within distance ``d`` of each other on this grid.  With the segments in
-``d + 3`` groups, at least three groups then have distance 0: the two meet in
-the grid cell of those three groups.  Pairs that meet are compared bit by bit.
+``d + k`` groups, at least ``k`` groups then have distance 0: the two meet in
+the grid cell of those groups.  Pairs that meet are compared bit by bit.
+
+A larger ``k`` copies each fingerprint to more cells, but the cells are finer
+and fewer strangers meet.  It follows from the number of fingerprints, so that
+the work grows little faster than they do; the pairs found are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +29,10 @@ from kpiwatch.llm.components import connected_components
 
 SEED = 42
 SEGMENTS = 32
-#: Groups of segments in which a pair has to agree to meet in a cell.
-AGREEING = 3
+#: Groups of segments in which a pair has to agree to meet in a cell: the fewest and the most.
+AGREEING = (3, 8)
+#: How often two random segments have equally many set bits.
+EQUAL_SEGMENTS = 3 / 8
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -68,19 +75,36 @@ def _segment_counts(fingerprint: str) -> str:
     return f"(shiftleft({carry}, 1) | ({single}))"
 
 
-def _cell_masks(max_bits: int) -> list[int]:
+def _cell_masks(max_bits: int, agreeing: int) -> list[int]:
     """For every choice of groups, the bits of their segments as a signed number."""
     groups = [sum(3 << 2 * s for s in part.tolist())
-              for part in np.array_split(np.arange(SEGMENTS), max_bits + AGREEING)]
-    masks = [sum(chosen) for chosen in combinations(groups, AGREEING)]
+              for part in np.array_split(np.arange(SEGMENTS), max_bits + agreeing)]
+    masks = [sum(chosen) for chosen in combinations(groups, agreeing)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def near_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs (a, b) of different values of ``fingerprint`` that differ in at most ``max_bits`` bits."""
-    if not 0 <= max_bits <= SEGMENTS - AGREEING:
-        raise ValueError(f"max_bits must be from 0 to {SEGMENTS - AGREEING}")
-    masks = F.array(*[F.lit(m).cast("bigint") for m in _cell_masks(max_bits)])
+def expected_rows(n: int, max_bits: int, agreeing: int) -> float:
+    """Cell entries of ``n`` random fingerprints, and pairs of them that meet in a cell."""
+    together = EQUAL_SEGMENTS ** (SEGMENTS * agreeing / (max_bits + agreeing))
+    return comb(max_bits + agreeing, agreeing) * (n + n * n / 2 * together)
+
+
+def agreeing_groups(n: int, max_bits: int) -> int:
+    """The number of agreeing groups that makes ``n`` fingerprints the least work."""
+    fewest, most = AGREEING
+    return min(range(fewest, min(most, SEGMENTS - max_bits) + 1), key=lambda k: expected_rows(n, max_bits, k))
+
+
+def near_fingerprints(distinct: DataFrame, max_bits: int = 4, agreeing: int | None = None) -> DataFrame:
+    """Pairs (a, b) of different values of ``fingerprint`` that differ in at most ``max_bits`` bits.
+
+    ``agreeing`` sets how fine the cells are; it changes the work, not the pairs.
+    """
+    if not 0 <= max_bits <= SEGMENTS - AGREEING[0]:
+        raise ValueError(f"max_bits must be from 0 to {SEGMENTS - AGREEING[0]}")
+    if agreeing is None:
+        agreeing = agreeing_groups(distinct.count(), max_bits)
+    masks = F.array(*[F.lit(m).cast("bigint") for m in _cell_masks(max_bits, agreeing)])
     cells = (distinct.select("fingerprint", F.expr(_segment_counts("fingerprint")).alias("counts"))
              .select("fingerprint", "counts", F.posexplode(masks).alias("choice", "mask"))
              .select("fingerprint", "choice", F.expr("counts & mask").alias("cell")))

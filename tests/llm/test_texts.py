@@ -1,7 +1,7 @@
 """Operators on texts, against plain versions, on small documents made up for these tests."""
 
-import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -100,19 +100,33 @@ def test_near_duplicates(docs, texts):
     assert _by_id(hexed) == plain.near_duplicates(texts)
 
 
-@pytest.mark.parametrize("bits", [0, 1, 4, 7])
-def test_all_near_fingerprints_are_found(spark, bits):
+@pytest.mark.parametrize("bits, agreeing", [(0, None), (1, None), (4, None), (4, 6), (4, 8), (7, 5)])
+def test_all_near_fingerprints_are_found(spark, bits, agreeing):
     rng = random.Random(bits)
     values = {rng.getrandbits(64) for _ in range(60)}
     for v in list(values):
         for _ in range(4):
             values.add(v ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(1, 10))))
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    found = simhash.near_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint"), bits)
+    found = simhash.near_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint"), bits, agreeing)
     expected = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= bits}
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_cells_get_finer_as_fingerprints_grow(spark):
+    def rows_each(n):
+        return simhash.expected_rows(n, 4, simhash.agreeing_groups(n, 4)) / n
+
+    assert rows_each(10 ** 8) < 10 * rows_each(10 ** 5) < simhash.expected_rows(10 ** 8, 4, 3) / 10 ** 8
+    # what is expected is what random fingerprints do
+    masks, n = simhash._cell_masks(4, 3), 3000
+    prints = spark.range(n).select(F.xxhash64("id").alias("f"))
+    counts = [r[0] for r in prints.select(F.expr(simhash._segment_counts("f"))).collect()]
+    cells = Counter((m, c & m) for m in masks for c in counts)
+    met = sum(k * (k - 1) // 2 for k in cells.values())
+    assert met == pytest.approx(simhash.expected_rows(n, 4, 3) - len(masks) * n, rel=0.5)
+
+
 def test_one_document_of_each_group_stays(docs, texts):
     groups = plain.near_duplicates(texts)
     kept = simhash.keep_one_of_each(docs)
@@ -138,11 +152,6 @@ def test_quality_rules_clean_lines_before_they_judge():
     assert not quality.measure("too short.")["kept"]
 
 
-@pytest.fixture(scope="module")
-def ranks_file():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
 ODD_TEXTS = ["", " ", "  \n \t x", "don't we'll'S", "a   b  c ", "x\x1cy \x1c z", " nb em", "ab12.5,_q_ !?a",
              "日本語 テキスト", "🙂🙂 é", "²³ ½x", "a" * 3000, "\r\n\r\n x", "\x00\x01", "Ⅷ ٣٤ ೫", "'s's 's"]
 
@@ -180,6 +189,14 @@ def _best_cut(token, scores):
                 if token[:i] in scores), default=-np.inf)
 
 
+def _pieces(token, scores):
+    """Number of pieces of the best way to cut a pre-token; the shorter last piece wins a tie."""
+    best = [(0.0, 0, 0)]
+    for end in range(1, len(token) + 1):
+        best.append(max((best[i][0] + scores[token[i:end]], i, best[i][2] + 1) for i in range(end) if token[i:end] in scores))
+    return best[-1][2]
+
+
 def test_trie_scores_are_those_of_the_best_cut(ranks_file):
     scores = token_counts.zipf_scores(byte_bpe.read_ranks(ranks_file))
     trie = token_counts.PrefixTrie(scores, most_nodes=30)
@@ -192,10 +209,11 @@ def test_trie_scores_are_those_of_the_best_cut(ranks_file):
 
 
 def test_token_counts(spark, docs, texts, ranks_file):
-    trie = token_counts.PrefixTrie(token_counts.zipf_scores(byte_bpe.read_ranks(ranks_file)))
+    scores = token_counts.zipf_scores(byte_bpe.read_ranks(ranks_file))
     split = regex.compile(byte_bpe.SPLIT_PATTERN).findall
+    counts = {t: _pieces(t.encode(), scores) for t in {t for _, text in texts for t in split(text or "")}}
     found = _by_id(docs.select("doc_id", token_counts.count_tokens(spark, F.col("text"), ranks_file)))
-    assert found == {i: (sum(trie.count(t.encode()) for t in split(text or "")),) for i, text in texts}
+    assert found == {i: (sum(counts[t] for t in split(text or "")),) for i, text in texts}
 
 
 def test_every_character_is_encoded_alike(ranks_file):
