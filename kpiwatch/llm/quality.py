@@ -21,9 +21,16 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_MARKS = re.compile(r"[.!?:;…。！？؟।]")
 #: Signs between the entries of menus and breadcrumbs, and those that litter garbled text.
 SIGNS = re.compile(r"[#*$%&|<>»«›‹•·]")
+#: Phrases of notices, forms and footers, in English, German, French and Spanish.
 BOILERPLATE = re.compile(
     r"\b(?:accept (?:all )?cookies|all rights reserved|click here|cookie policy|enable javascript"
-    r"|lorem ipsum|privacy policy|sign up for our|terms of (?:use|service)|subscribe to our)\b", re.IGNORECASE)
+    r"|lorem ipsum|privacy policy|sign up for our|terms of (?:use|service)|subscribe to our"
+    r"|alle rechte vorbehalten|allgemeine geschäftsbedingungen|cookies (?:akzeptieren|zulassen)|datenschutzerklärung"
+    r"|hier klicken|javascript aktivieren|newsletter (?:abonnieren|bestellen)"
+    r"|accepter (?:tous )?les cookies|activer javascript|cliquez ici|conditions (?:générales )?d['’]utilisation"
+    r"|inscrivez-vous à notre|mentions légales|politique de confidentialité|tous droits réservés"
+    r"|aceptar (?:todas )?las cookies|aviso legal|haga clic aquí|política de (?:cookies|privacidad)"
+    r"|suscríbete a nuestr[ao]|términos (?:de uso|del servicio)|todos los derechos reservados)\b", re.IGNORECASE)
 
 MIN_WORDS = 50
 #: Percent of the words that may lie in repeated windows of three words.

@@ -146,6 +146,8 @@ def test_quality_rules_clean_lines_before_they_judge():
     menu = "Home | News | Sport | Weather | Travel | Contact"
     found = quality.measure(f"{menu}\n{story}\nWe use cookies, see our privacy policy.")
     assert found["kept"] and found["clean_text"] == story
+    for notice in ("Diese Seite hat eine Datenschutzerklärung.", "Tous droits réservés.", "Lea el aviso legal."):
+        assert quality.measure(f"{notice}\n{story}")["clean_text"] == story
     menus = "\n".join(" | ".join(f"entry{i}x{j}" for j in range(12)) for i in range(30))
     found = quality.measure(f"{menus}\n{story}")
     assert not found["base_failed"] and not found["kept"]
