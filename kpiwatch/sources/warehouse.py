@@ -121,6 +121,16 @@ class Warehouse:
         fs.delete(p, True)
         self._written.remove(path)
 
+    def retire(self, name: str, keep: int = 2) -> None:
+        """Delete the older snapshots of ``name`` that this object wrote.
+
+        The newest ``keep`` stay, so that whoever is reading the previous one can finish.
+        """
+        for number in self._snapshots(name)[:-keep]:
+            path = self._snapshot_path(name, number)
+            if path in self._written:
+                self.discard(path)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Add the rows of ``df`` to the newest snapshot of ``name``."""
         path = self.current_path(name)

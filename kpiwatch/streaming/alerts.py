@@ -45,8 +45,11 @@ def alert_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int,
     withdrawn = already.join(flagged, key, "left_anti").withColumn("event", F.lit("withdrawn"))
     events = opened.unionByName(withdrawn, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     # A few rows at most; staged so that the history isn't read while it is written.
-    warehouse.replace("new_alert_events", events.coalesce(1))
+    staged = warehouse.replace("new_alert_events", events.coalesce(1))
     warehouse.append("alert_history", warehouse.read("new_alert_events"))
+    warehouse.discard(staged)
+    for table in ("open_alerts", "kpi_series"):
+        warehouse.retire(table)
 
 
 def stream_anomaly_alerts(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,

@@ -70,7 +70,8 @@ def totals_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     ``counted_facts`` holds every metric_id already counted, tagged with the
     batch that counted it.  The day totals after batch N are the totals after
     the previous batch plus the rows batch N counted; both reads are fixed by
-    N, so replaying a batch rewrites the same snapshot.
+    N, so replaying a batch rewrites the same snapshot.  Totals from before the
+    previous batch are deleted, if this run wrote them.
     """
     rows = with_month(batch.select("metric_id", "metric_date", "revenue", "profit", "units_sold").distinct())
     if warehouse.exists("counted_facts"):
@@ -109,7 +110,14 @@ def totals_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         (F.coalesce(F.col("transaction_count"), F.lit(0)) + F.coalesce(F.col("d_count"), F.lit(0)))
         .cast(LongType()).alias("transaction_count"),
     )
-    merged.write.mode("overwrite").parquet(f"{warehouse.root}/daily_totals/batch_id={batch_id:012d}")
+    merged.write.mode("overwrite").parquet(_totals_path(warehouse, batch_id))
+    warehouse._written.add(_totals_path(warehouse, batch_id))
+    if _totals_path(warehouse, batch_id - 2) in warehouse._written:
+        warehouse.discard(_totals_path(warehouse, batch_id - 2))
+
+
+def _totals_path(warehouse: Warehouse, batch_id: int) -> str:
+    return f"{warehouse.root}/daily_totals/batch_id={batch_id:012d}"
 
 
 def _latest_totals(warehouse: Warehouse, below: int | None = None) -> str | None:
@@ -117,7 +125,7 @@ def _latest_totals(warehouse: Warehouse, below: int | None = None) -> str | None
     if not fs.exists(p):
         return None
     if below:  # batches are numbered without gaps, so there is normally nothing to search
-        previous = f"{warehouse.root}/daily_totals/batch_id={below - 1:012d}"
+        previous = _totals_path(warehouse, below - 1)
         if fs.exists(warehouse._Path(previous, "_SUCCESS")):
             return previous
     best = None
@@ -128,7 +136,7 @@ def _latest_totals(warehouse: Warehouse, below: int | None = None) -> str | None
         n = int(name.split("=", 1)[1])
         if (below is None or n < below) and (best is None or n > best):
             best = n
-    return None if best is None else f"{warehouse.root}/daily_totals/batch_id={best:012d}"
+    return None if best is None else _totals_path(warehouse, best)
 
 
 def current_daily_totals(warehouse: Warehouse) -> DataFrame:

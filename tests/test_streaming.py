@@ -1,12 +1,14 @@
 """Streaming jobs give the batch result across batch sizes, restarts and replays."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from kpiwatch.operators import reports
 from kpiwatch.plans import loads
 from kpiwatch.sources.tables import Tables
 from kpiwatch.sources.warehouse import Warehouse
-from kpiwatch.streaming import ingest
+from kpiwatch.streaming import alerts, ingest
 
 
 def _rows(df):
@@ -83,3 +85,22 @@ def test_continuous_trigger_then_stop(spark, data_dir, scratch):
     want = reports.daily_kpi_summary(t.facts).select(
         "metric_date", "total_revenue", "total_profit", "total_units", "transaction_count")
     assert _rows(ingest.current_daily_totals(wh)) == _rows(want)
+
+
+def test_many_batches_leave_few_snapshots(spark, data_dir, scratch):
+    facts = Tables(spark, str(data_dir / "sf0.001")).facts
+    wh = Warehouse(spark, f"{scratch}/wh")
+    for batch_id in range(4):
+        batch = facts.where(F.pmod("metric_id", F.lit(4)) == batch_id)
+        alerts.alert_batch(wh, batch, batch_id)
+        ingest.totals_batch(wh, batch, batch_id)
+    left = {t: len([p for p in Path(scratch, "wh", t).iterdir() if p.is_dir()])
+            for t in ("open_alerts", "kpi_series", "new_alert_events", "daily_totals")}
+    assert left == {"open_alerts": 2, "kpi_series": 2, "new_alert_events": 0, "daily_totals": 2}
+    want = reports.daily_kpi_summary(facts).select(
+        "metric_date", "total_revenue", "total_profit", "total_units", "transaction_count")
+    assert _rows(ingest.current_daily_totals(wh)) == _rows(want)
+    # another run deletes nothing that it didn't write
+    Warehouse(spark, wh.root).retire("kpi_series", keep=1)
+    assert wh.read("kpi_series").where("dimension = 'all'").count() == facts.select("metric_date").distinct().count()
+    assert len(list(Path(scratch, "wh", "kpi_series").iterdir())) == 2
