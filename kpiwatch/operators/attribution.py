@@ -160,9 +160,44 @@ def facts_in_windows(facts: DataFrame, anomalies: DataFrame, lookback: int) -> D
                       "metric_date", "left_semi")
 
 
+def large_members(sums: DataFrame, daily: DataFrame, anomalies: DataFrame,
+                  config: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """Pairs of anomaly and member, with no pair missing that passes the filter of ``member_changes``.
+
+    A member's change is at most the sum of its absolute values over the
+    anomaly's days, hence over the anomaly's year and the ``lookback_days`` before
+    it.  Few members are that large, however many there are, so the
+    others need not be compared with each anomaly.
+    """
+    kpis = list(config.kpis)
+    years = F.array_distinct(F.array(F.year("metric_date"), F.year(F.date_add("metric_date", config.lookback_days))))
+    sizes = (sums.where(F.col("driver_type") != EVERYTHING)
+             .select("driver_type", "member_id", *kpis, F.explode(years).alias("year"))
+             .groupBy("driver_type", "member_id", "year")
+             .agg(*[F.coalesce(F.sum(F.abs(k)), F.lit(0)).cast(TOTAL).alias(k) for k in kpis])
+             .unpivot(["driver_type", "member_id", "year"], kpis, "kpi_type", "size"))
+    totals = anomaly_totals(daily, anomalies, config.lookback_days).where("day_dates > 0 and baseline_dates > 0").select(
+        "kpi_type", "anomaly_date", F.year("anomaly_date").alias("year"),
+        (F.col("day_total") - F.col("baseline_total")).alias("total_x"))
+    return (sizes.join(F.broadcast(totals), ["kpi_type", "year"]).where(_explains("size", config))
+            .select("kpi_type", "anomaly_date", "driver_type", "member_id"))
+
+
+def _explains(impact: str, config: DetectionConfig) -> Column:
+    """Whether ``impact`` is a large enough share of the anomaly's total change, ``total_x``."""
+    min_c = F.lit(str(config.min_contribution)).cast(DecimalType(10, 4))
+    return F.when(F.col("total_x") == 0, F.lit(0) >= min_c).otherwise(
+        F.abs(F.col(impact)) * F.lit(100) >= min_c * F.abs(F.col("total_x")))
+
+
 def member_changes(sums: DataFrame, daily: DataFrame, anomalies: DataFrame,
-                   config: DetectionConfig = DetectionConfig(), baseline: str = "sum") -> DataFrame:
-    """Members whose change explains enough of an anomaly, from their day sums (see ``member_day_sums``)."""
+                   config: DetectionConfig = DetectionConfig(), baseline: str = "sum",
+                   among: DataFrame | None = None) -> DataFrame:
+    """Members whose change explains enough of an anomaly, from their day sums (see ``member_day_sums``).
+
+    ``among`` has the pairs to compare (see ``large_members``, for the baseline
+    "sum"); without it, every member is compared with every anomaly.
+    """
     if baseline not in ("sum", "mean"):
         raise ValueError(f"baseline must be 'sum' or 'mean', not {baseline!r}")
     kpis = list(config.kpis)
@@ -170,11 +205,16 @@ def member_changes(sums: DataFrame, daily: DataFrame, anomalies: DataFrame,
     totals = anomaly_totals(daily, keys, config.lookback_days).where(
         (F.col("day_dates") > 0) & (F.col("baseline_dates") > 0)
     )
-    expanded = _expand(keys, config.lookback_days)
     sums = sums.where(F.col("driver_type") != EVERYTHING).withColumnRenamed("metric_date", "fact_date")
-    # The expanded anomalies (at most lookback + 1 rows per anomaly) are the
-    # broadcast side; the member-day sums keep their own partitioning.
-    paired = F.broadcast(expanded).join(sums, "fact_date", "inner").select(
+    if among is None:
+        # The expanded anomalies (at most lookback + 1 rows per anomaly) are the
+        # broadcast side; the member-day sums keep their own partitioning.
+        paired = F.broadcast(_expand(keys, config.lookback_days)).join(sums, "fact_date", "inner")
+    else:
+        paired = sums.join(among, ["driver_type", "member_id"]).where(
+            F.col("fact_date").between(F.date_sub("anomaly_date", config.lookback_days), F.col("anomaly_date"))
+        ).withColumn("is_day", F.col("fact_date") == F.col("anomaly_date"))
+    paired = paired.select(
         "kpi_type", "anomaly_date", "is_day", "driver_type", "member_id", _kpi_value(kpis).alias("v")
     )
     per_member = paired.groupBy("kpi_type", "anomaly_date", "driver_type", "member_id").agg(
@@ -197,11 +237,7 @@ def member_changes(sums: DataFrame, daily: DataFrame, anomalies: DataFrame,
         impact_x = F.col("anomaly_value") * k - F.col("normal_sum")
         total_x = F.col("day_total") * k - F.col("baseline_total")
     cand = cand.withColumn("impact_x", impact_x).withColumn("total_x", total_x)
-    min_c = F.lit(str(config.min_contribution)).cast(DecimalType(10, 4))
-    passes = F.when(
-        F.col("total_x") == 0, F.lit(0) >= min_c
-    ).otherwise(F.abs(F.col("impact_x")) * F.lit(100) >= min_c * F.abs(F.col("total_x")))
-    return cand.where(passes)
+    return cand.where(_explains("impact_x", config))
 
 
 def strongest_members(changes: DataFrame, names: DataFrame, config: DetectionConfig = DetectionConfig(),

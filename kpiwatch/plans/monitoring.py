@@ -224,7 +224,8 @@ def repair_missing_drivers(warehouse: Warehouse, facts: DataFrame, stores: DataF
     """Append drivers for logged anomalies that have none; returns the appended rows.
 
     The facts around those anomalies are read once and reduced to sums per
-    member and day, which also give the days' totals.
+    member and day, which also give the days' totals.  Only members large
+    enough to explain an anomaly are compared with it.
     """
     log = warehouse.read("anomaly_log")
     drivers = warehouse.read("root_cause_drivers")
@@ -234,12 +235,15 @@ def repair_missing_drivers(warehouse: Warehouse, facts: DataFrame, stores: DataF
                                        with_totals=True)
     staged_sums = warehouse.replace("member_days", sums)
     sums = warehouse.read("member_days", sums.schema)
-    changes = attribution.member_changes(sums, attribution.day_totals(sums, config.kpis), todo, config)
+    daily = attribution.day_totals(sums, config.kpis)
+    staged_pairs = warehouse.replace("large_members", attribution.large_members(sums, daily, todo, config))
+    changes = attribution.member_changes(sums, daily, todo, config, among=warehouse.read("large_members"))
     found = attribution.strongest_members(changes, attribution.member_names(stores, products, regions), config)
     rows = driver_rows(found, todo, drivers)
     stamp = ntz_literal(now) if now is not None else F.localtimestamp()
     warehouse.replace("repair_drivers", rows.withColumn("created_at", stamp))
     warehouse.discard(staged_sums)
+    warehouse.discard(staged_pairs)
     staged = warehouse.read("repair_drivers")
     warehouse.append("root_cause_drivers", conform(staged, ROOT_CAUSE_DRIVERS))
     return staged.select(*DRIVER_COLUMNS)

@@ -138,3 +138,25 @@ def test_mean_baseline_contributions_sum_to_100(spark):
     assert set(sums) == {"store", "product", "region"}
     for v in sums.values():
         assert abs(v - 100.0) < 1e-6
+
+
+@pytest.mark.parametrize("min_contribution", [0.0, 2.0, 30.0])
+def test_only_large_members_are_compared_and_none_is_lost(spark, min_contribution):
+    config = DetectionConfig(min_contribution=min_contribution, lookback_days=6)
+    # Around a new year: a hot store, many small ones, and some with refunds.
+    sums = spark.range(60 * 40).selectExpr(
+        "date_add(date'2023-12-01', int(id % 60)) as metric_date", "'store' as driver_type", "id div 60 as member_id",
+        *[f"cast(case when id div 60 = 7 then 5000 when id % 11 = {i} then -3 else id % 5 end as decimal(25,2)) as {k}"
+          for i, k in enumerate(config.kpis)]).where(
+        "not (metric_date = date'2024-01-02' and member_id = 7)")
+    daily = sums.groupBy("metric_date").agg(*[F.sum(k).alias(k) for k in config.kpis]).unpivot(
+        "metric_date", list(config.kpis), "kpi_type", "value")
+    anomalies = spark.createDataFrame(
+        [(k, dt.date(2024, 1, d)) for k in config.kpis for d in (1, 2, 20)], "kpi_type string, metric_date date")
+    large = attribution.large_members(sums, daily, anomalies, config)
+    everyone = attribution.member_changes(sums, daily, anomalies, config)
+    chosen = attribution.member_changes(sums, daily, anomalies, config, among=large)
+    columns = everyone.columns
+    assert sorted(chosen.select(columns).collect()) == sorted(everyone.collect()) != []
+    if min_contribution == 2.0:
+        assert {r.member_id for r in large.collect()} == {7}
