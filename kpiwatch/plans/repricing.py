@@ -54,7 +54,8 @@ def add_pricing_drivers(warehouse: Warehouse, facts: DataFrame, price_changes: D
     repriced = repriced_products(price_changes, products, todo, config.lookback_days)
     sums = (product_days.withColumnRenamed("product_id", "member_id").withColumn("driver_type", F.lit("pricing"))
             .join(repriced.select("member_id").distinct(), "member_id", "left_semi"))
-    changes = attribution.member_changes(sums, daily, todo, config)
+    warehouse.replace("large_products", attribution.large_members(sums, daily, todo, config))
+    changes = attribution.member_changes(sums, daily, todo, config, among=warehouse.read("large_products"))
     found = rounded_drivers(attribution.strongest_members(changes, repriced, config), todo)
 
     last = drivers.agg(F.coalesce(F.max("driver_id"), F.lit(0)).alias("last_id"))
