@@ -110,7 +110,8 @@ def classify_facts(facts: DataFrame, regions: DataFrame, stores: DataFrame, prod
     unknown_store, unknown_product.  Refunds, zeros and a region other than
     the store's are accepted.
     """
-    once = facts.dropDuplicates(["metric_id"])
+    # Dealt out first: else each scan task would hold all rows that it reads, to find the few copies among them.
+    once = facts.repartition("metric_id").dropDuplicates(["metric_id"])
     flagged = _member_flags(once, regions, stores, products)
     reason = _first_reason([
         ("null_revenue", F.col("revenue").isNull()),

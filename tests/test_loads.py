@@ -25,6 +25,18 @@ def test_ingest_rerun_and_resume(spark, data_dir, scratch):
     assert fresh.where(F.col("reason").isNull()).count() == first
 
 
+def test_scans_of_facts_hold_no_rows_to_find_copies(spark):
+    facts = spark.range(1000).selectExpr(
+        "id % 900 as metric_id", "date'2024-01-01' as metric_date", "1L as store_id", "1L as product_id",
+        "1L as region_id", "1.00BD as revenue")
+    one = {k: spark.range(1, 2).withColumnRenamed("id", k) for k in ("region_id", "store_id", "product_id")}
+    found = loads.classify_facts(facts, one["region_id"], one["store_id"], one["product_id"])
+    assert found.where("reason is null").count() == 900
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the result down to the scans.
+    assert "hashpartitioning(metric_id" in plan[plan.rindex("Aggregate("):]
+
+
 def test_dimension_refresh_counts_add_up(spark, data_dir, scratch):
     t = Tables(spark, str(data_dir / "odd"))
     wh = Warehouse(spark, f"{scratch}/wh")
