@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -111,7 +111,9 @@ def classify_facts(facts: DataFrame, regions: DataFrame, stores: DataFrame, prod
     the store's are accepted.
     """
     # Dealt out first: else each scan task would hold all rows that it reads, to find the few copies among them.
-    once = facts.repartition("metric_id").dropDuplicates(["metric_id"])
+    # Then sorted: dropDuplicates would hold each row twice in hash tables, of about three times the memory.
+    copy = F.row_number().over(Window.partitionBy("metric_id").orderBy("metric_id"))
+    once = facts.repartition("metric_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
     flagged = _member_flags(once, regions, stores, products)
     reason = _first_reason([
         ("null_revenue", F.col("revenue").isNull()),

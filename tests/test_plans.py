@@ -115,3 +115,8 @@ def test_attribution_job_count_does_not_grow_with_anomalies(spark, data_dir):
     # Adaptive execution may add or drop a stage; a loop per anomaly would
     # launch at least one job per anomaly.
     assert 0 < jobs_few and jobs_many <= jobs_few + 3 and jobs_many < many // 3
+
+
+def test_landed_facts_are_not_held_in_hash_tables(spark, data_dir):
+    """Copies are found by sorting; hash tables of whole facts took three times the memory of a task."""
+    assert "HashAggregate" not in _plan(jobs.fact_rejects(spark, str(data_dir / "sf0.001")))
